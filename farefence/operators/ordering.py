@@ -20,7 +20,7 @@ from farefence.sources.workspace import materialize
 Order = Sequence[str | Column]
 
 _SLICE = "_slice"
-_MAX_SLICES = 20_000
+_MAX_SLICES = 10_000
 _SAMPLES_PER_SLICE = 20
 _EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
@@ -51,11 +51,13 @@ def _slice_in_order(table: DataFrame, order: Order) -> tuple[DataFrame, int]:
     cut_type = ArrayType(keys.schema["key"].dataType)
     cuts = F.from_json(F.lit(f"[{','.join(chosen)}]"), cut_type, _EXACT_JSON)
 
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, passed + step - 1) <= key, passed + step).otherwise(passed)
-
-    halving_steps = [2**power for power in reversed(range(slices.bit_length()))]
-    return table.withColumn(_SLICE, F.aggregate(F.lit(halving_steps), F.lit(0), advance)), slices
+    # A binary search, one step per projection, counts the cut points at or before each row.
+    sliced = table.withColumns({"_key": key, _SLICE: F.lit(0)})
+    for power in reversed(range(len(chosen).bit_length())):
+        further = F.col(_SLICE) + 2**power
+        is_passed = F.get(cuts, further - 1) <= F.col("_key")
+        sliced = sliced.withColumn(_SLICE, F.when(is_passed, further).otherwise(F.col(_SLICE)))
+    return sliced.drop("_key"), slices
 
 
 def number_rows(table: DataFrame, order: Order, name: str, start: int = 1) -> DataFrame:
@@ -108,7 +110,7 @@ def running_totals(
 def _sliced_running_totals(
     table: DataFrame, keys: Sequence[str], order: Order, amounts: Mapping[str, Column]
 ) -> DataFrame:
-    sliced, _ = _slice_in_order(table, [*keys, *order])
+    sliced, _ = _slice_in_order(table, [F.xxhash64(*keys), *order])
     sliced = sliced.withColumn("_group", F.struct(*keys))
     piece = ["_group", _SLICE]
 

@@ -54,7 +54,7 @@ class HotKeys:
     @property
     def is_hot(self) -> Column:
         """True for every row whose key may be hot."""
-        return F.lit(True) if self.more else self._is_listed
+        return F.expr(self._is_listed) if self.pieces_by_hash and not self.more else F.lit(self.more)
 
     @property
     def pieces(self) -> Column:
@@ -62,13 +62,15 @@ class HotKeys:
         if not self.pieces_by_hash:
             return F.lit(1)
         entries = ", ".join(f"{code}L, {count}" for code, count in self.pieces_by_hash.items())
-        listed = F.expr(f"map({entries})")[F.xxhash64(*self.key)]
-        return F.when(self._is_listed, listed).otherwise(1)
+        return F.expr(f"if({self._is_listed}, map({entries})[{self._hash}], 1)")
 
     @property
-    def _is_listed(self) -> Column:
-        codes = list(self.pieces_by_hash)
-        return F.xxhash64(*self.key).isin(codes) if codes else F.lit(False)
+    def _hash(self) -> str:
+        return f"xxhash64({', '.join(self.key)})"
+
+    @property
+    def _is_listed(self) -> str:
+        return f"{self._hash} IN ({', '.join(f'{code}L' for code in self.pieces_by_hash)})"
 
 
 NO_HOT_KEYS = HotKeys()

@@ -115,9 +115,17 @@ class _Ledger:
         recorded = self.tables.get(table, {}).get("made_from") == made_from
         return recorded and FileSystem(self._folder.spark, path).exists(path)
 
+    def version_of(self, table: str) -> str:
+        """What identifies a table's content. One that no run has written goes by its files."""
+        if table not in self.tables:
+            return fingerprint_files(self._folder.spark, self._folder.path_of(f"{table}.parquet"))
+        if "version" not in self.tables[table]:
+            raise RuntimeError(f"The table {table} was begun and never completed")
+        return self.tables[table]["version"]
+
     def begin(self, table: str) -> None:
         """Withdraw a table before touching it, so that a half-written one is never trusted."""
-        self.tables.pop(table, None)
+        self.tables[table] = {"attempt": self.attempt}
         self._save()
 
     def complete(self, table: str, made_from: str) -> None:
@@ -146,19 +154,38 @@ def run_pricing(
     """
     raw = read_scrape(spark, input_path, file_format, multi_line)
     check_columns(raw)
-    raw_version = fingerprint_files(spark, input_path)
-    folder = OutputFolder(spark, output_dir)
+    version = fingerprint_files(spark, input_path)
+    return _run(OutputFolder(spark, output_dir), config, stages, raw, version)
+
+
+def run_stage(
+    spark: SparkSession, output_dir: str, table: str, config: PricingConfig = DEFAULTS
+) -> RunReport:
+    """Run one stage after ingestion by itself, from the stored table that it reads."""
+    stages = [stage for stage in STAGES if stage.table == table and stage.reads]
+    if not stages:
+        raise ValueError(f"No stage makes {table!r} from a stored table")
+    return _run(OutputFolder(spark, output_dir), config, stages)
+
+
+def _run(
+    folder: OutputFolder,
+    config: PricingConfig,
+    stages: Sequence[Stage],
+    raw: DataFrame | None = None,
+    raw_version: str | None = None,
+) -> RunReport:
     ledger, report = _Ledger(folder), RunReport(folder, [])
 
     def note(table: str, status: str, started: float) -> None:
-        attempt = ledger.tables.get(table, {}).get("attempt", ledger.attempt)
+        attempt = ledger.tables[table]["attempt"]
         report.stages.append(StageOutcome(table, status, attempt, time.monotonic() - started))
         log.info("%s: %s in attempt %d, %.1f s", *report.stages[-1])
 
     for stage in stages:
         started = time.monotonic()
-        source_version = ledger.tables[stage.reads]["version"] if stage.reads else raw_version
-        made_from = repr((source_version, {name: getattr(config, name) for name in stage.settings}))
+        settings = {name: getattr(config, name) for name in stage.settings}
+        made_from = repr((ledger.version_of(stage.reads) if stage.reads else raw_version, settings))
         if ledger.is_complete(stage.table, made_from):
             note(stage.table, "reused", started)
             continue

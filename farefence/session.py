@@ -10,6 +10,9 @@ _SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the call site of every column expression quadruples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Incremental jobs repeat their plans, so generated code is worth keeping and sharing.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
 }
 _METHOD_SIZE_SETTING = "spark.sql.codegen.hugeMethodLimit"

@@ -7,6 +7,7 @@ from farefence.schema import listing_ddl
 from farefence.session import prepare
 
 HISTORY_SCHEMA = f"listing_id bigint, {listing_ddl()}, loaded_at timestamp"
+LEGEND_SCHEMA = "label_name string, label_kind string, meaning string"
 MAX_CONFIGS = 1000
 
 
@@ -51,8 +52,7 @@ def drop_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report's legend of flags and urgency labels."""
-    schema = "label_name string, label_kind string, meaning string"
-    return _read(spark, data_dir, "report_labels", schema)
+    return _read(spark, data_dir, "report_labels", LEGEND_SCHEMA)
 
 
 def pricing_configs(spark: SparkSession, data_dir: str) -> dict[str, PricingConfig]:
