@@ -129,7 +129,7 @@ def match_across_midnight(featured: DataFrame, config: PricingConfig = DEFAULTS)
         minute="departs_at",
     )
     benchmarks = benchmark_listings(
-        markets,
+        replace(markets, banded=True),
         own_columns=["day"],
         peer_columns=["peer_day"],
         peer_measures={"other_date_peers": F.expr("sum(if(peer_day = day, 0, weight))")},
@@ -171,7 +171,8 @@ def widen_as_needed(markets: Markets, step_mins: int = 60) -> DataFrame:
     config = markets.config
     start, needed = config.departure_window_mins, max(config.min_peer_group, 1)
     most_steps = max(-((start - MINUTES_PER_DAY) // step_mins), 0)
-    steps = F.when(F.col("reach") <= start, 0).otherwise(F.ceil((F.col("reach") - start) / step_mins))
+    beyond_start = F.col("reach") - start
+    steps = F.when(beyond_start <= 0, 0).otherwise(F.ceil(beyond_start / step_mins))
     slots = _reach_of_nearest(markets, needed).select(
         *SLOT, (start + step_mins * F.least(steps, F.lit(most_steps))).alias("window_used_mins")
     )

@@ -56,6 +56,12 @@ def explain_thin_groups(markets: Markets) -> DataFrame:
     )
 
 
+def find_unmatched(markets: Markets) -> DataFrame:
+    """The own listings without a single peer, whose fares nothing checks."""
+    unmatched = with_peer_counts(markets).where("peer_count = 0")
+    return unmatched.selectExpr("listing_id", "market.*", "departure_time", "price AS own_price")
+
+
 def _own_listings_by(column: str, values: Sequence[str]) -> Column:
     counts = ", ".join(f"'{value}', count_if(is_own AND {column} = '{value}')" for value in values)
     return F.expr(f"map({counts}) AS own_by_{column}")

@@ -227,6 +227,5 @@ def sample_for_verification(scored: DataFrame, per_stratum: int = 10, seed: int
     # Spark applies a limit on a row number before the shuffle too, so no stratum piles up.
     lots = Window.partitionBy(*stratum).orderBy(F.xxhash64(F.lit(seed), "listing_id"), "listing_id")
     drawn = eligible.withColumn("lot", F.row_number().over(lots)).where(F.col("lot") <= per_stratum)
-    return drawn.join(sizes, stratum).selectExpr(
-        *shown, "stratum_size", f"stratum_size / least(stratum_size, {per_stratum}) AS sample_weight"
-    )
+    weight = f"stratum_size / least(stratum_size, {per_stratum}) AS sample_weight"
+    return drawn.join(sizes, stratum).selectExpr(*shown, "stratum_size", weight)

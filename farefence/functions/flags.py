@@ -1,4 +1,4 @@
-"""Expressions that judge a price against its peers.
+"""Expressions that hold a price against its peers.
 
 Thresholds may be plain numbers or columns, so that many of them can be tried in one pass.
 """

@@ -29,7 +29,7 @@ URGENCIES = {
     "INVESTIGATE_EARLY": Urgency(1, "Look again nearer departure: booking has barely begun"),
     "CONSIDER_RAISE": Urgency(1, "Try a higher fare on the last seats"),
     "OPTIMAL": Urgency(0, "Leave the fare as it is"),
-    "SKIP": Urgency(0, "Nothing comparable to judge the fare by"),
+    "SKIP": Urgency(0, "Set the fare by hand: there is nothing to compare it with"),
     "UNKNOWN": Urgency(0, "Check the input: its price flag is not recognised"),
 }
 

@@ -33,7 +33,8 @@ class DeliveredFiles:
         check_columns(raw)
         known = self.notices.read()
         announced = known.unionByName(notices).distinct()
-        current = announced.groupBy("file_name").agg(F.max(arrival_order()).drop_id.alias("drop_id"))
+        latest = F.max_by("drop_id", arrival_order()).alias("drop_id")
+        current = announced.groupBy("file_name").agg(latest)
         due = materialize(current.join(known, "drop_id", "left_anti"))
 
         rows = join_lookup(raw, due, ["drop_id"], spread_by=["listing_id"])

@@ -12,6 +12,7 @@ from farefence.operators.relational import keep_first, select_existing
 from farefence.schema import LISTING_KEY, SNAPSHOT, STAGE_INPUTS, listing_ddl
 from farefence.sources.outputs import OutputFolder
 from farefence.sources.partitioned import by_day
+from farefence.sources.workspace import materialize
 from farefence.stages.ingest import check_columns, coerce_types, usable
 from farefence.stages.urgency import score_listings
 
@@ -31,22 +32,23 @@ class PublishedFlags:
         self.validated = folder.partitioned("validated", retained, by_day(SNAPSHOT))
         self.flags = folder.partitioned("published_flags", _PUBLISHED, by_day("extraction_day"))
 
-    def apply_drop(self, raw: DataFrame, drop_id: int) -> None:
-        """Take in the rows of one drop. Drops come in ascending order; a repeat is ignored."""
-        if self.flags.has_applied(drop_id):
-            return
+    def apply(self, raw: DataFrame) -> None:
+        """Take in scraped rows one ``drop_id`` at a time, going on from the first unfinished one.
+
+        The text is read and typed in one pass, however many drops it holds.
+        """
         check_columns(raw)
-        arrived = usable(coerce_types(select_existing(raw, self.validated.columns)))
-        days = self.validated.partitions_of(arrived)
+        if self.flags.position is not None:
+            raw = raw.where(F.col("drop_id") > self.flags.position)
+        typed = usable(coerce_types(select_existing(raw, ["drop_id", *self.validated.columns])))
+        arrived = materialize(typed, partition_by="drop_id")
+        for drop_id, days in sorted(self.validated.partitions_by(arrived, "drop_id").items()):
+            rows = arrived.where(F.col("drop_id") == drop_id).drop("drop_id")
+            self._apply_drop(rows, drop_id, days)
+
+    def _apply_drop(self, arrived: DataFrame, drop_id: int, days: list[str]) -> None:
         merged = self.validated.read(days).unionByName(arrived)
         self.validated.replace(keep_first(merged, LISTING_KEY, "listing_id"), position=drop_id)
-
         scored = score_listings(self.validated.read(days), self._config)
         stamps = {"extraction_day": F.to_date(SNAPSHOT), "last_drop_id": F.lit(drop_id)}
         self.flags.replace(scored.withColumns(stamps), days, position=drop_id)
-
-    def catch_up(self, raw: DataFrame) -> None:
-        """Apply the drops of ``raw`` one at a time, going on from the first unfinished one."""
-        drops = raw.select("drop_id").distinct().orderBy("drop_id")
-        for (drop_id,) in drops.toLocalIterator():
-            self.apply_drop(raw.where(F.col("drop_id") == drop_id), drop_id)

@@ -26,13 +26,8 @@ def fit_occupancy(scored: DataFrame) -> DataFrame:
     With two predictors the solution follows from the covariances, so one aggregate does it.
     """
     known = ["occupancy_pct", "price_deviation_pct", "dtd_bucket"]
-    rows = (
-        scored.where("own_price > 0")
-        .dropna(subset=known)
-        .selectExpr(
-            "route_number", "occupancy_pct AS y", "price_deviation_pct AS p", "days_to_departure AS d"
-        )
-    )
+    variables = {"occupancy_pct": "y", "price_deviation_pct": "p", "days_to_departure": "d"}
+    rows = scored.where("own_price > 0").dropna(subset=known).withColumnsRenamed(variables)
     covariances = ("pp", "dd", "pd", "py", "dy", "yy")
     moments = rows.groupBy("route_number").agg(
         F.count("*").alias("listings"),

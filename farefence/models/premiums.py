@@ -12,6 +12,7 @@ from farefence.operators.skew import (
     with_group_totals,
 )
 from farefence.schema import LISTING_KEY, MARKET_KEY, PRICE, SNAPSHOT
+from farefence.session import shuffle_partitions
 from farefence.sources.workspace import materialize
 
 
@@ -42,19 +43,30 @@ def fit_premiums(featured: DataFrame, passes: int = 10) -> DataFrame:
             F.sum("n").alias("observations"), F.count("*").alias("markets")
         )
     )
-    small = fits_broadcast(operators)
+    premiums = _alternate(cells, operators.selectExpr("operator_name", "0d AS premium"), passes)
+    factors = premiums.selectExpr("operator_name", "exp(premium) AS price_factor")
+    return operators.join(factors, "operator_name")
+
+
+def _alternate(cells: DataFrame, premiums: DataFrame, passes: int) -> DataFrame:
+    small = fits_broadcast(premiums)
     big_operators = Salt() if small else Salt(find_hot_keys(cells, ["operator_name"]), ["market"])
     big_markets = Salt(find_hot_keys(cells, ["market"]), ["operator_name"])
-    market_totals = {"net_sum": F.expr("sum(log_sum - n * premium)"), "market_n": F.sum("n")}
+    if small and not big_markets.hot:
+        # Laid out by market once, the cells need no further shuffle in any pass.
+        tasks = shuffle_partitions(cells.sparkSession)
+        cells = cells.repartition(tasks, "market").sortWithinPartitions("market").persist()
 
-    premiums = operators.selectExpr("operator_name", "0d AS premium")
-    for _ in range(passes):
-        lookup = F.broadcast(premiums) if small else premiums
-        adjusted = salted_join(cells, lookup, ["operator_name"], big_operators)
-        premiums = materialize(
-            with_group_totals(adjusted, ["market"], market_totals, big_markets)
-            .groupBy("operator_name")
-            .agg(F.expr("sum(log_sum - n * net_sum / market_n) / sum(n) AS premium"))
-        )
-    factors = premiums.selectExpr("operator_name", "exp(premium) AS price_factor")
-    return operators.join(factors, "operator_name")
+    market_totals = {"net_sum": F.expr("sum(log_sum - n * premium)"), "market_n": F.sum("n")}
+    try:
+        for _ in range(passes):
+            lookup = F.broadcast(premiums) if small else premiums
+            adjusted = salted_join(cells, lookup, ["operator_name"], big_operators)
+            premiums = materialize(
+                with_group_totals(adjusted, ["market"], market_totals, big_markets)
+                .groupBy("operator_name")
+                .agg(F.expr("sum(log_sum - n * net_sum / market_n) / sum(n) AS premium"))
+            )
+        return premiums
+    finally:
+        cells.unpersist()

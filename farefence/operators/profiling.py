@@ -107,10 +107,11 @@ def describe(weighted: DataFrame, measure_names: Sequence[str], decimals: int =
     )
     count, total = F.sum("weight"), F.expr("sum(weight * value)")
     squared_deviations = F.expr("sum(weight * value * value)") - total * total / count
+    variance = F.try_divide(F.greatest(squared_deviations, F.lit(0)), count - 1)
     moments = [
         count.alias("value_count"),
         (total / count).alias("mean_value"),
-        F.sqrt(F.try_divide(F.greatest(squared_deviations, F.lit(0)), count - 1)).alias("std_value"),
+        F.sqrt(variance).alias("std_value"),
     ]
     described = exact_quantiles(
         histogram, ["measure_name"], "value", _DESCRIBED_QUANTILES, weight="weight", also=moments

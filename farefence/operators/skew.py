@@ -54,7 +54,9 @@ class HotKeys:
     @property
     def is_hot(self) -> Column:
         """True for every row whose key may be hot."""
-        return F.expr(self._is_listed) if self.pieces_by_hash and not self.more else F.lit(self.more)
+        if self.more or not self.pieces_by_hash:
+            return F.lit(self.more)
+        return F.expr(self._is_listed)
 
     @property
     def pieces(self) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farefence.config import PricingConfig
 from farefence.sources import tables
-from farefence.stages.features import with_row_features
+from farefence.stages.features import with_operator_size, with_row_features
 from farefence.stages.markets import Markets
 from farefence.stages.peers import benchmark_listings
 from farefence.stages.urgency import score_markets
@@ -22,6 +22,11 @@ def markets(spark: SparkSession, data_dir: str, config: PricingConfig) -> Market
     return Markets.of(featured(spark, data_dir, config), config)
 
 
+def sized_markets(spark: SparkSession, data_dir: str, config: PricingConfig) -> Markets:
+    """The archived listings by market, with the operator sizes that the pair table shows."""
+    return Markets.of(with_operator_size(featured(spark, data_dir, config), config), config)
+
+
 def benchmarks(spark: SparkSession, data_dir: str, config: PricingConfig) -> DataFrame:
     """The archived own listings with their peer benchmarks."""
     return benchmark_listings(markets(spark, data_dir, config))

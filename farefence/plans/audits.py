@@ -11,7 +11,7 @@ from farefence.schema import FLAG_COLUMNS, LISTING_COLUMNS, NULLABLE_COLUMNS, PR
 from farefence.sources import tables
 from farefence.sources.outputs import OutputFolder
 from farefence.sources.workspace import materialize
-from farefence.stages import features, ingest
+from farefence.stages import features, ingest, peers
 
 
 def parse_listing_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +78,9 @@ def ingest_summary(
     return ingestion.account_for_rows(tables.raw_listings(spark, data_dir), config)
 
 
-def top_operators(spark: SparkSession, data_dir: str, config: PricingConfig = DEFAULTS) -> DataFrame:
+def top_operators(
+    spark: SparkSession, data_dir: str, config: PricingConfig = DEFAULTS
+) -> DataFrame:
     """List the five operators with the most validated listings."""
     validated = ingest.validate_listings(tables.raw_listings(spark, data_dir), columns=())
     return ingestion.busiest_operators(validated, config)
@@ -108,6 +110,14 @@ def feature_null_profile(
     return profiling.count_nulls(featured, features.FEATURE_COLUMNS)
 
 
+def peer_table_null_audit(
+    spark: SparkSession, data_dir: str, config: PricingConfig = DEFAULTS
+) -> DataFrame:
+    """Report the columns of the pair table that hold nulls, and so show up blank in the report."""
+    pairs = peers.pair_with_peers(archive.sized_markets(spark, data_dir, config))
+    return profiling.audit_nulls(pairs, peers.PAIR_COLUMNS)
+
+
 def snapshot_coverage(
     spark: SparkSession, data_dir: str, config: PricingConfig = DEFAULTS
 ) -> DataFrame:

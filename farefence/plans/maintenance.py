@@ -24,7 +24,7 @@ def refresh_touched_snapshots(
 ) -> DataFrame:
     """Feed the daily files in one by one, pricing again only the days that each one touches."""
     published = PublishedFlags(OutputFolder.for_job(spark, "refresh", output_dir), config)
-    published.catch_up(tables.raw_listings(spark, data_dir))
+    published.apply(tables.raw_listings(spark, data_dir))
     return published.flags.read()
 
 

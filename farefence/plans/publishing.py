@@ -79,7 +79,8 @@ def _log_row_counts(
     journal.add(", ".join(f"{counts[name]} {name}" for name in ingestion.DISTINCT_COUNTS))
     if not kept.own:
         names = [row.operator_name for row in ingestion.busiest_operators(validated).collect()]
-        journal.add(f"No listing of {config.our_operator!r} remains; most are of {names}", warn=True)
+        message = f"No listing of {config.our_operator!r} remains; most are of {names}"
+        journal.add(message, warn=True)
 
 
 def _log_column_profile(validated: DataFrame, journal: IngestionLog) -> None:
@@ -91,7 +92,9 @@ def _log_column_profile(validated: DataFrame, journal: IngestionLog) -> None:
         journal.add(f"{name} is null in {nulls} kept rows ({percent:.1f}%)", warn=level == "WARN")
 
 
-def publish_featured(validated: DataFrame, folder: OutputFolder, config: PricingConfig) -> DataFrame:
+def publish_featured(
+    validated: DataFrame, folder: OutputFolder, config: PricingConfig
+) -> DataFrame:
     """Write the listings with all their features."""
     return folder.write_table("featured", with_features(validated, config))
 
@@ -121,7 +124,9 @@ def publish_flags(summary: DataFrame, folder: OutputFolder, config: PricingConfi
     return folder.publish("flags", with_flags(summary, config))
 
 
-def publish_final_output(flags: DataFrame, folder: OutputFolder, config: PricingConfig) -> DataFrame:
+def publish_final_output(
+    flags: DataFrame, folder: OutputFolder, config: PricingConfig
+) -> DataFrame:
     """Write the final table in rank order."""
     final = urgency.rank_by_priority(urgency.with_urgency(flags, config))
     return folder.publish("final_output", final, order_by="priority_rank")

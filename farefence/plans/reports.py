@@ -9,8 +9,6 @@ from farefence.plans import archive, publishing
 from farefence.sources import tables
 from farefence.sources.outputs import OutputFolder
 from farefence.sources.workspace import materialize
-from farefence.stages.features import with_operator_size
-from farefence.stages.markets import Markets
 from farefence.stages.peers import pair_with_peers
 from farefence.stages.urgency import rank_by_priority
 
@@ -21,7 +19,7 @@ def publish_report(folder: OutputFolder, legend: DataFrame) -> DataFrame:
     figures = folder.publish("report_kpis", reports.headline_figures(final))
     summarised = folder.read_csv("executive_summary").first().total_listings
     if int(summarised) != figures.first().total_listings:
-        raise RuntimeError(f"The summary and the final table in {folder.path} are of different runs")
+        raise RuntimeError(f"The summary and final table in {folder.path} are of different runs")
     folder.write_csv("label_distribution_report", reports.count_labels(final, legend))
     folder.write_csv("peer_detail_sample", reports.first_pairs(folder.read_table("peer_groups")))
 
@@ -41,10 +39,6 @@ def publish_dashboard(
     return facts
 
 
-def _sized_markets(spark: SparkSession, data_dir: str, config: PricingConfig) -> Markets:
-    return Markets.of(with_operator_size(archive.featured(spark, data_dir, config), config), config)
-
-
 def export_flagging_report(
     spark: SparkSession,
     data_dir: str,
@@ -55,7 +49,8 @@ def export_flagging_report(
     folder = OutputFolder.for_job(spark, "report", output_dir)
     scored = materialize(archive.scored(spark, data_dir, config))
     folder.write_table("final_output", rank_by_priority(scored))
-    folder.write_table("peer_groups", pair_with_peers(_sized_markets(spark, data_dir, config)))
+    pairs = pair_with_peers(archive.sized_markets(spark, data_dir, config))
+    folder.write_table("peer_groups", pairs)
     publishing.publish_executive_summary(scored, folder)
     return publish_report(folder, tables.report_labels(spark, data_dir))
 
@@ -89,7 +84,7 @@ def peer_detail_sample(
     spark: SparkSession, data_dir: str, config: PricingConfig = DEFAULTS
 ) -> DataFrame:
     """Give the first 5,000 peer pairs for the report's detail page."""
-    return reports.first_pairs_of(_sized_markets(spark, data_dir, config))
+    return reports.first_pairs_of(archive.sized_markets(spark, data_dir, config))
 
 
 def actionable_worklist(
@@ -134,6 +129,13 @@ def thin_peer_listings(
     return matching.explain_thin_groups(archive.markets(spark, data_dir, config))
 
 
+def unmatched_own_listings(
+    spark: SparkSession, data_dir: str, config: PricingConfig = DEFAULTS
+) -> DataFrame:
+    """List the own listings without any peer, whose fares have to be set by hand."""
+    return matching.find_unmatched(archive.markets(spark, data_dir, config))
+
+
 def closest_competitors(
     spark: SparkSession, data_dir: str, config: PricingConfig = DEFAULTS
 ) -> DataFrame:

@@ -13,6 +13,7 @@ from farefence.config import DEFAULTS, PricingConfig
 from farefence.plans import publishing
 from farefence.sources.files import fingerprint_files, read_scrape
 from farefence.sources.filesystem import FileSystem, Journal
+from farefence.sources.literals import literal_frame
 from farefence.sources.outputs import OutputFolder
 from farefence.stages.ingest import check_columns
 
@@ -92,6 +93,12 @@ class RunReport:
     folder: OutputFolder
     stages: list[StageOutcome]
 
+    def write(self) -> None:
+        """Store the outcomes beside the tables, as ``run_report.csv``."""
+        schema = "stage string, status string, attempt int, seconds double"
+        outcomes = literal_frame(self.folder.spark, self.stages, schema)
+        self.folder.write_csv("run_report", outcomes.coalesce(1))
+
 
 class StageError(RuntimeError):
     """A stage failed. ``report`` lists the stages up to and including that one."""
@@ -194,7 +201,9 @@ def _run(
             stage.publish(folder.read_table(stage.reads) if stage.reads else raw, folder, config)
         except Exception as error:
             note(stage.table, "failed", started)
+            report.write()
             raise StageError(report) from error
         ledger.complete(stage.table, made_from)
         note(stage.table, "written", started)
+    report.write()
     return report

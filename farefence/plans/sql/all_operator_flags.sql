@@ -12,5 +12,6 @@ SELECT operator_name, count(*) AS listings, count(*) FILTER (final_flag = 'NO_DA
        count(*) FILTER (final_flag = 'OVERPRICED') AS overpriced,
        count(*) FILTER (final_flag = 'OVERPRICED_JUSTIFIED') AS quality_justified,
        count(*) FILTER (final_flag = 'UNDERPRICED') AS underpriced,
-       sum(peer_count)::BIGINT AS peer_pairs, round(avg(price_deviation_pct), 9) AS avg_deviation_pct
+       sum(peer_count)::BIGINT AS peer_pairs,
+       round(avg(price_deviation_pct), 9) AS avg_deviation_pct
 FROM {{flags_from_pairs}} JOIN listing_history USING (listing_id) GROUP BY operator_name

@@ -9,6 +9,7 @@ WITH drops AS (
     GROUP BY drop_id
 )
 SELECT drop_id, check_name, row_count,
-       CASE WHEN check_name IN ('bad_doj', 'missing_price', 'duplicate') AND row_count > 0 THEN 'WARN'
+       CASE WHEN check_name IN ('bad_doj', 'missing_price', 'duplicate') AND row_count > 0
+           THEN 'WARN'
             WHEN check_name = 'own' AND row_count = 0 THEN 'WARN' ELSE 'INFO' END AS level
 FROM drops UNPIVOT (row_count FOR check_name IN (COLUMNS(* EXCLUDE (drop_id))))

@@ -1,6 +1,7 @@
 SELECT route_number, doj, operator_name, departure_time, bus_type, date_of_extraction,
        count(*) - 1 AS surplus_rows, count(DISTINCT drop_id) AS drops,
-       min(listing_id) AS kept_listing_id, arg_min(weighted_average_price, listing_id) AS kept_price,
+       min(listing_id) AS kept_listing_id,
+       arg_min(weighted_average_price, listing_id) AS kept_price,
        min(weighted_average_price) AS min_price, max(weighted_average_price) AS max_price,
        count(DISTINCT weighted_average_price) > 1 AS prices_conflict
 FROM {{coerce_listing_types}}

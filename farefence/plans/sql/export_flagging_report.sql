@@ -1,6 +1,7 @@
 SELECT listing_id,
        row_number() OVER (
-           ORDER BY list_position(['URGENT', 'HIGH', 'OPPORTUNITY', 'MONITOR', 'REVIEW', 'INVESTIGATE',
+           ORDER BY list_position(['URGENT', 'HIGH', 'OPPORTUNITY', 'MONITOR', 'REVIEW',
+               'INVESTIGATE',
                                    'INVESTIGATE_EARLY', 'CONSIDER_RAISE', 'OPTIMAL', 'SKIP'],
                                   urgency_label), revenue_impact_est DESC, listing_id
        ) AS report_position,

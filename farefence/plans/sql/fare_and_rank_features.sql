@@ -1,6 +1,7 @@
 WITH pieces AS (
     SELECT listing_id,
-           [[regexp_replace(piece, '^[\pZ\t-\r\x{85}]+|[\pZ\t-\r\x{85}]+$', '', 'g') FOR piece IN cut]
+           [[regexp_replace(piece, '^[\pZ\t-\r\x{85}]+|[\pZ\t-\r\x{85}]+$', '', 'g')
+               FOR piece IN cut]
             FOR cut IN [string_split(srp_rank, '/'), string_split(fare_list, '-'),
                         string_split(discounted_prices, '-')]] AS texts
     FROM listing_history

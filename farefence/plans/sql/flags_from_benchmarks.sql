@@ -15,5 +15,6 @@ SELECT *, round(peer_q3_price - peer_q1_price, 9) AS iqr,
             WHEN stage1_flag = 'OVERPRICED' AND score_diff > quality THEN 'Quality_Justified'
             WHEN stage1_flag = 'UNDERPRICED' AND score_diff < -quality THEN 'Quality_Consistent'
             ELSE 'Not_Justified' END AS quality_adjustment,
-       if(quality_adjustment = 'Quality_Justified', 'OVERPRICED_JUSTIFIED', stage1_flag) AS final_flag
+       if(quality_adjustment = 'Quality_Justified', 'OVERPRICED_JUSTIFIED', stage1_flag)
+           AS final_flag
 FROM benchmarks

@@ -8,7 +8,8 @@ WITH months AS (
 SELECT this.*,
        CASE WHEN this.competitor_median > 0 THEN this.own_median / this.competitor_median END
            AS price_index,
-       CASE WHEN prior.competitor_median > 0 THEN this.competitor_median / prior.competitor_median END
+       CASE WHEN prior.competitor_median > 0
+           THEN this.competitor_median / prior.competitor_median END
            AS market_month_ratio
 FROM months AS this LEFT JOIN months AS prior
   ON prior.route_number = this.route_number AND prior.bus_category = this.bus_category

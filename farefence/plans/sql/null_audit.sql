@@ -1,8 +1,2 @@
-SELECT column_name, null_rows, 100 * null_rows / total AS null_pct,
-       if(10 * null_rows > total, 'WARN', 'INFO') AS level,
-       row_number() OVER (ORDER BY null_rows DESC, column_name)::INT AS audit_rank
-FROM (
-    SELECT count(*) AS total, count(*) - count(COLUMNS(*))
-    FROM {{coerce_listing_types}} WHERE doj IS NOT NULL
-) UNPIVOT (null_rows FOR column_name IN (COLUMNS(* EXCLUDE (total))))
-WHERE null_rows > 0
+WITH audited AS (SELECT * FROM {{coerce_listing_types}} WHERE doj IS NOT NULL)
+SELECT * FROM {{nulls_of_audited}}

@@ -9,7 +9,8 @@ SELECT operator_name, count(*) AS observations, round(avg(level), 9) AS price_le
        avg((discount_amount > 0)::INT) AS discount_share,
        round(avg(level) FILTER (day_type = 'Weekend') - avg(level) FILTER (day_type = 'Weekday'), 9)
            AS weekend_lift,
-       round(avg(level) FILTER (days_to_departure <= 7) - avg(level) FILTER (days_to_departure > 7), 9)
+       round(avg(level) FILTER (days_to_departure <= 7)
+           - avg(level) FILTER (days_to_departure > 7), 9)
            AS late_lift,
        change_share
 FROM levelled LEFT JOIN changes USING (operator_name)

@@ -20,7 +20,7 @@ SELECT listing_id,
            WHEN 'INVESTIGATE_EARLY' THEN 'Look again nearer departure: booking has barely begun'
            WHEN 'CONSIDER_RAISE' THEN 'Try a higher fare on the last seats'
            WHEN 'OPTIMAL' THEN 'Leave the fare as it is'
-           WHEN 'SKIP' THEN 'Nothing comparable to judge the fare by'
+           WHEN 'SKIP' THEN 'Set the fare by hand: there is nothing to compare it with'
        END AS urgency_action,
        revenue_impact_est, days_to_departure, dtd_bucket
 FROM {{urgency_from_flags}}

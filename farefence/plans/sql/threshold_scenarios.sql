@@ -1,8 +1,10 @@
 WITH configs AS (
     SELECT config_name, coalesce(our_operator, 'Ownline') AS us,
            coalesce(departure_window_mins, 90) AS tight,
-           coalesce(departure_window_relaxed_mins, 150) AS wide, coalesce(min_peer_group, 3) AS enough,
-           coalesce(weekend_days, [4, 5, 6]) AS weekend, coalesce(iqr_multiplier, 1.5) AS multiplier,
+           coalesce(departure_window_relaxed_mins, 150) AS wide,
+           coalesce(min_peer_group, 3) AS enough,
+           coalesce(weekend_days, [4, 5, 6]) AS weekend,
+           coalesce(iqr_multiplier, 1.5) AS multiplier,
            coalesce(quality_score_threshold, 0.3) AS quality, coalesce(occupancy_low, 0.5) AS low,
            coalesce(occupancy_high, 0.75) AS high,
            coalesce(occupancy_consider_raise, 0.85) AS nearly_full

@@ -10,7 +10,8 @@ WITH grid AS (
 ), per_verdict AS (
     SELECT multiplier, quality, count(*) AS n,
            count(*) FILTER (verdict = CASE final_flag WHEN 'OVERPRICED' THEN 'too_high'
-                                           WHEN 'UNDERPRICED' THEN 'too_low' ELSE 'fair' END) AS hits
+                                           WHEN 'UNDERPRICED' THEN 'too_low' ELSE 'fair' END)
+                                               AS hits
     FROM {{flags_from_benchmarks}} GROUP BY multiplier, quality, verdict
 )
 SELECT multiplier AS iqr_multiplier, quality AS quality_score_threshold,

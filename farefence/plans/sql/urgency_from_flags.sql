@@ -11,7 +11,8 @@ SELECT *,
             WHEN final_flag = 'UNDERPRICED' THEN 'REVIEW'
             WHEN occupancy_pct > nearly_full THEN 'CONSIDER_RAISE'
             ELSE 'OPTIMAL' END AS urgency_label,
-       CASE WHEN urgency_label IN ('URGENT', 'OPPORTUNITY') THEN 4 WHEN urgency_label = 'HIGH' THEN 3
+       CASE WHEN urgency_label IN ('URGENT', 'OPPORTUNITY') THEN 4
+           WHEN urgency_label = 'HIGH' THEN 3
             WHEN urgency_label IN ('MONITOR', 'REVIEW') THEN 2
             WHEN urgency_label IN ('OPTIMAL', 'SKIP') THEN 0 ELSE 1 END AS urgency_score,
        if(final_flag IN ('OK', 'NO_DATA'), 0,

@@ -48,8 +48,8 @@ def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
     Spark does not list files of zero bytes.
     """
     prepare(spark)
-    files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.csv", recursiveFileLookup=True)
-    return files.selectExpr(
+    reader = spark.read.options(pathGlobFilter="*.csv", recursiveFileLookup=True)
+    return reader.text(folder, wholetext=True).selectExpr(
         "xxhash64(_metadata.file_path) AS upload_id",
         "_metadata.file_name AS file_name",
         "_metadata.file_modification_time AS uploaded_at",

@@ -7,6 +7,7 @@ journal points to it. Replaced files stay where they are, so running readers are
 
 import uuid
 from collections.abc import Collection
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pyspark.sql.types import StructType
 from farefence.session import prepare
 from farefence.sources.filesystem import FileSystem, Journal
 
-MAX_PARTITIONS_PER_CHANGE = 100_000
+MAX_TOUCHED_PARTITIONS = 100_000
 _PARTITION = "partition"
 
 
@@ -59,18 +60,29 @@ class PartitionedTable:
         """For each partition, the folders under the table's path that hold its current rows."""
         return self._journal.content.get("folders", {})
 
+    @property
+    def position(self) -> int | None:
+        """The position in the source of the last change that had one."""
+        return self._journal.content.get("position")
+
     def has_applied(self, position: int | None) -> bool:
         """Whether the change at that position of the source is already in the table."""
-        last = self._journal.content.get("position")
-        return position is not None and last is not None and position <= last
+        return None not in (position, self.position) and position <= self.position
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` fall into."""
-        labels = rows.select(self._partition).distinct().orderBy(_PARTITION)
-        found = labels.take(MAX_PARTITIONS_PER_CHANGE + 1)
-        if len(found) > MAX_PARTITIONS_PER_CHANGE:
-            raise ValueError(f"One change touches too many partitions of {self._path}")
-        return [label for (label,) in found]
+        return self.partitions_by(rows, F.lit(0)).get(0, [])
+
+    def partitions_by(self, rows: DataFrame, change: str | Column) -> dict[Any, list[str]]:
+        """For each value of ``change``, the partitions that its rows fall into."""
+        touched = rows.select(self._partition, change).distinct().orderBy(_PARTITION)
+        found = touched.take(MAX_TOUCHED_PARTITIONS + 1)
+        if len(found) > MAX_TOUCHED_PARTITIONS:
+            raise ValueError(f"These rows touch too many partitions of {self._path} at once")
+        partitions = {}
+        for label, value in found:
+            partitions.setdefault(value, []).append(label)
+        return partitions
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows of the given partitions, or of all."""
@@ -105,6 +117,5 @@ class PartitionedTable:
         return {name.removeprefix(f"{_PARTITION}="): f"{change}/{name}" for name in names}
 
     def _commit(self, folders: dict[str, list[str]], position: int | None) -> None:
-        if position is None:
-            position = self._journal.content.get("position")
-        self._journal.save({"folders": folders, "position": position})
+        reached = self.position if position is None else position
+        self._journal.save({"folders": folders, "position": reached})

@@ -1,12 +1,11 @@
 """The input tables. Each is a Parquet file or folder named ``<table>.parquet`` in ``data_dir``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
 
 from farefence.config import DEFAULTS, PricingConfig
-from farefence.schema import listing_ddl
 from farefence.session import prepare
 
-HISTORY_SCHEMA = f"listing_id bigint, {listing_ddl()}, loaded_at timestamp"
 LEGEND_SCHEMA = "label_name string, label_kind string, meaning string"
 MAX_CONFIGS = 1000
 
@@ -16,10 +15,18 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"
 
 
-def _read(spark: SparkSession, data_dir: str, table: str, schema: str | None = None) -> DataFrame:
+def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    return read_parquet(spark, table_path(data_dir, table))
+
+
+def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet table, with timestamps that carry no zone taken as UTC."""
     prepare(spark)
-    reader = spark.read.schema(schema) if schema else spark.read
-    return reader.parquet(table_path(data_dir, table))
+    fields = [
+        StructField(field.name, TimestampType()) if field.dataType == TimestampNTZType() else field
+        for field in spark.read.parquet(path).schema
+    ]
+    return spark.read.schema(StructType(fields)).parquet(path)
 
 
 def raw_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,31 +35,28 @@ def raw_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listing_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed archive of earlier ingestions. A listing key may occur more than once."""
-    return _read(spark, data_dir, "listing_history", HISTORY_SCHEMA)
+    """The typed archive, with ``listing_id`` and ``loaded_at``. A listing key may repeat."""
+    return _read(spark, data_dir, "listing_history")
 
 
 def csv_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Files uploaded by hand, one row per file."""
-    schema = "upload_id bigint, file_name string, uploaded_at timestamp, csv_text string"
-    return _read(spark, data_dir, "csv_uploads", schema)
+    """Files uploaded by hand: ``upload_id``, ``file_name`` and the whole ``csv_text``."""
+    return _read(spark, data_dir, "csv_uploads")
 
 
 def price_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Analysts' verdicts on archived fares."""
-    schema = "review_id bigint, listing_id bigint, reviewed_at timestamp, verdict string"
-    return _read(spark, data_dir, "price_reviews", schema)
+    """Analysts' checks of fares: ``review_id``, ``listing_id``, ``reviewed_at`` and ``verdict``."""
+    return _read(spark, data_dir, "price_reviews")
 
 
 def drop_notices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Notices of arrived daily files. A notice may be delivered twice."""
-    schema = "drop_id bigint, file_name string, arrived_at timestamp"
-    return _read(spark, data_dir, "drop_notices", schema)
+    """Arrived daily files: ``drop_id``, ``file_name`` and ``arrived_at``. A notice may repeat."""
+    return _read(spark, data_dir, "drop_notices")
 
 
 def report_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report's legend of flags and urgency labels."""
-    return _read(spark, data_dir, "report_labels", LEGEND_SCHEMA)
+    """The report's legend: ``label_name``, ``label_kind`` and ``meaning``."""
+    return _read(spark, data_dir, "report_labels")
 
 
 def pricing_configs(spark: SparkSession, data_dir: str) -> dict[str, PricingConfig]:

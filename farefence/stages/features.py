@@ -119,15 +119,16 @@ def size_operators(listings: DataFrame, config: PricingConfig = DEFAULTS) -> Dat
     )
 
 
-def with_operator_size(listings: DataFrame, config: PricingConfig = DEFAULTS) -> DataFrame:
-    """Add ``op_listing_count`` and ``operator_size``, judged over all of ``listings``."""
-    sizes = size_operators(listings, config).drop("large_threshold", "small_threshold")
+def with_operator_size(
+    listings: DataFrame, config: PricingConfig = DEFAULTS, counted: DataFrame | None = None
+) -> DataFrame:
+    """Add ``op_listing_count`` and ``operator_size``, going by ``counted`` if that is given."""
+    sizes = size_operators(listings if counted is None else counted, config)
+    sizes = sizes.drop("large_threshold", "small_threshold")
     return join_lookup(listings, sizes, ["operator_name"], spread_by=["listing_id"], how="left")
 
 
 def with_features(listings: DataFrame, config: PricingConfig = DEFAULTS) -> DataFrame:
     """Add all features to a stored table, including those that depend on the other rows."""
     numbered = number_rows(listings, ["listing_id"], "row_id", start=0)
-    sizes = size_operators(listings, config).drop("large_threshold", "small_threshold")
-    sized = join_lookup(numbered, sizes, ["operator_name"], spread_by=["listing_id"], how="left")
-    return with_row_features(sized, config)
+    return with_row_features(with_operator_size(numbered, config, counted=listings), config)

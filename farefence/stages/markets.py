@@ -54,12 +54,14 @@ class Markets:
 
     ``market`` is a struct, so that listings without a snapshot still meet each other in a join.
     ``many_own`` and ``many_competitors`` are the markets in which that side needs splitting.
+    ``banded`` cuts all markets by departure band, which pays if they span much more than a day.
     """
 
     listings: DataFrame
     config: PricingConfig
     many_own: HotKeys = NO_HOT_KEYS
     many_competitors: HotKeys = NO_HOT_KEYS
+    banded: bool = False
 
     @classmethod
     def of(
@@ -78,7 +80,8 @@ class Markets:
                 "price": F.col(config.price_column),
             }
         )
-        return cls(listings, config, *find_hot_sides(listings, ["market"], F.col("is_own"), fan_out))
+        many_own, many_competitors = find_hot_sides(listings, ["market"], F.col("is_own"), fan_out)
+        return cls(listings, config, many_own, many_competitors)
 
     @property
     def own(self) -> DataFrame:
@@ -96,8 +99,8 @@ class Markets:
         return self.many_own | self.many_competitors
 
     def laid_out(self, rows: DataFrame) -> DataFrame:
-        """Send each market to one task, unless some are too crowded for that."""
-        return rows if self.crowded else rows.repartition("market")
+        """Send each market to one task, unless markets are going to be cut up."""
+        return rows if self.crowded or self.banded else rows.repartition("market")
 
     def per_minute(self, rows: DataFrame, by: Sequence[str], *aggregates: Column) -> DataFrame:
         """Aggregate listings by market, departure minute and the columns in ``by``."""
@@ -152,7 +155,7 @@ class Markets:
         """
         spread_by = [name for name in offers.columns if name not in SLOT]
         offers = offers.withColumnRenamed("minute", "peer_minute")
-        if self.crowded:
+        if self.crowded or self.banded:
             minute, window = F.col("minute"), F.greatest("window_used_mins", F.lit(0))
             bands = F.sequence(self._band(minute - window), self._band(minute + window))
             joined = salted_join(
@@ -170,7 +173,8 @@ class Markets:
     def _band(self, minute: Column) -> Column:
         config = self.config
         width = max(config.departure_window_mins, config.departure_window_relaxed_mins, 1)
-        return F.when(self.crowded.is_hot, F.floor(minute / width)).otherwise(0)
+        band = F.floor(minute / width)
+        return band if self.banded else F.when(self.crowded.is_hot, band).otherwise(0)
 
     def onto_own(self, per_slot: DataFrame, on: Sequence[str] = SLOT) -> DataFrame:
         """Every own listing, with the columns of its slot's row or nulls if it has none."""

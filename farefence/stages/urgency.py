@@ -101,7 +101,7 @@ def with_urgency(flagged: DataFrame, config: PricingConfig = DEFAULTS) -> DataFr
     """Add the urgency label, score and advice, and the revenue at stake.
 
     Without ``available_seats`` the revenue is per seat, and without ``days_to_departure`` no
-    listing counts as too early to judge.
+    listing counts as too early to tell.
     """
     columns = flagged.columns
     steps = _scoring_steps(config, "available_seats" in columns, "days_to_departure" in columns)

@@ -5,6 +5,7 @@ a batch that is replayed after a stop takes effect once. Rows may come arbitrari
 is no watermark, and whatever must be remembered per listing lives in a table, not on executors.
 """
 
+import uuid
 from abc import ABC, abstractmethod
 from typing import ClassVar
 
@@ -63,16 +64,19 @@ class ListingStream(ABC):
         """
         files = FileSystem(self.folder.spark, self.folder.path)
         waiting, inbox = self.folder.path_of("backfill"), self.folder.path_of("inbox")
-        if not files.exists(inbox):
-            fractions = [n / batches for n in range(1, batches + 1)]
-            cuts = archive.select(F.percentile_approx(arrival, fractions)).scalar()
-            batch = f"size(filter(cuts, cut -> cut < {arrival})) AS batch"
-            columns = StructType.fromDDL(self.input_schema).names
-            batched = archive.withColumn("cuts", cuts).selectExpr(*columns, batch)
-            batched.write.mode("overwrite").partitionBy("batch").parquet(waiting)
-            files.make_folder(inbox)
-        else:
+        if not files.exists(waiting):
+            draft = self.folder.path_of(f"_backfill-{uuid.uuid4().hex}")
+            self._in_batches(archive, arrival, batches).write.partitionBy("batch").parquet(draft)
+            files.move(draft, waiting)
+        if files.exists(inbox):
             self.catch_up(inbox)
         for name in sorted(files.names_in(waiting), key=lambda name: int(name.split("=")[1])):
             files.move(f"{waiting}/{name}", f"{inbox}/{name}")
             self.catch_up(inbox)
+
+    def _in_batches(self, archive: DataFrame, arrival: str, batches: int) -> DataFrame:
+        fractions = [n / batches for n in range(1, batches + 1)]
+        cuts = archive.select(F.percentile_approx(arrival, fractions)).scalar()
+        batch = f"size(filter(cuts, cut -> cut < {arrival})) AS batch"
+        columns = StructType.fromDDL(self.input_schema).names
+        return archive.withColumn("cuts", cuts).selectExpr(*columns, batch)

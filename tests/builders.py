@@ -11,16 +11,23 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from farefence.schema import LISTING_COLUMNS, LISTING_TITLES, LISTING_TYPES, PRICE, SNAPSHOT
+from farefence.schema import (
+    LISTING_COLUMNS,
+    LISTING_TITLES,
+    LISTING_TYPES,
+    PRICE,
+    SNAPSHOT,
+    listing_ddl,
+)
 from farefence.sources.literals import literal_frame
-from farefence.sources.tables import HISTORY_SCHEMA, LEGEND_SCHEMA
+from farefence.sources.tables import LEGEND_SCHEMA
 
 RAW_SCHEMA = ", ".join(
     ["listing_id bigint", "drop_id bigint", *(f"{name} string" for name in LISTING_COLUMNS)]
 )
 SCHEMAS = {
     "raw_listings": RAW_SCHEMA,
-    "listing_history": HISTORY_SCHEMA,
+    "listing_history": f"listing_id bigint, {listing_ddl()}, loaded_at timestamp",
     "csv_uploads": "upload_id bigint, file_name string, uploaded_at timestamp, csv_text string",
     "price_reviews": "review_id bigint, listing_id bigint, reviewed_at timestamp, verdict string",
     "drop_notices": "drop_id bigint, file_name string, arrived_at timestamp",
@@ -195,7 +202,7 @@ def odd_tables() -> dict[str, list[dict]]:
             {"config_name": "nobody", "our_operator": "Own line", "weekend_days": []},
             {"config_name": "backward", "departure_window_mins": 200, "min_peer_group": 9},
             {"config_name": "negative", "departure_window_mins": -1, "iqr_multiplier": -0.5},
-            {"config_name": "unnamed", "our_operator": "", "min_peer_group": 0, "occupancy_low": 0.9},
+            {"config_name": "blank", "our_operator": "", "min_peer_group": 0, "occupancy_low": 0.9},
         ],
         "report_labels": [
             {"label_name": "OK", "label_kind": "flag", "meaning": "Inside the fence"},

@@ -57,7 +57,11 @@ READINGS = {
     ),
     "month_first": (
         lambda cell: cells.parse_timestamp(cell, day_first=False),
-        {"04/03/2025": datetime(2025, 4, 3), "2025-04-03": datetime(2025, 4, 3), "13/03/2025": None},
+        {
+            "04/03/2025": datetime(2025, 4, 3),
+            "2025-04-03": datetime(2025, 4, 3),
+            "13/03/2025": None,
+        },
     ),
     "clock": (
         features.clock_minutes,

@@ -24,4 +24,5 @@ def test_dashboard_tables_add_up_to_the_executive_summary(spark, odd_dir, folder
         assert row["flag_colour"] == LABEL_COLOURS.get(row["final_flag"], "#757575")
         assert (row["occupancy_band"] == "Unknown") == (row["occupancy_pct"] is None)
         deviation = row["price_deviation_pct"]
-        assert (row["deviation_band"] == "In line") == (deviation is not None and -5 <= deviation < 5)
+        is_close = deviation is not None and -5 <= deviation < 5
+        assert (row["deviation_band"] == "In line") == is_close

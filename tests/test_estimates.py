@@ -51,7 +51,8 @@ def test_occupancy_thresholds(spark, data):
 def test_distinct_counts(spark, data):
     data_dir, listings = data
     dated = listings.dropna(subset="date_of_extraction")
-    periods = {"all": dated, **dict(list(dated.groupby(dated.date_of_extraction.dt.strftime("%Y-%m"))))}
+    months = dated.groupby(dated.date_of_extraction.dt.strftime("%Y-%m"))
+    periods = dict([("all", dated), *months])
     estimates = by_key(history.approx_distinct_profile(spark, data_dir), "period_name")
     assert estimates.keys() == periods.keys()
     counted = {"operators": ["operator_name"], "routes": ["route_number"], "trips": list(TRIP_KEY)}
@@ -68,10 +69,8 @@ def test_distinct_counts_of_nothing(spark, empty_dir):
 def test_frequent_operators(spark, data):
     data_dir, listings = data
     shares = listings.groupby("bus_category").operator_name.value_counts(normalize=True)
-    found = {
-        (row["bus_category"], row["operator_name"]): row["estimated_listings"] / row["category_listings"]
-        for row in rows_of(history.approx_frequent_operators(spark, data_dir))
-    }
+    frequent = history.approx_frequent_operators(spark, data_dir).collect()
+    found = {(category, name): estimate / total for category, name, total, estimate in frequent}
     assert set(shares[shares >= 0.01].index) <= found.keys() <= set(shares[shares >= 0.005].index)
     assert found == pytest.approx(shares[list(found)].to_dict(), abs=0.001)
 

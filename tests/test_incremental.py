@@ -66,13 +66,13 @@ def test_a_late_competitor_reprices_only_its_own_day(spark, folder):
     ]
     raw = frame(spark, "raw_listings", rows)
     published = PublishedFlags(folder)
-    published.apply_drop(raw.where("drop_id = 1"), 1)
+    published.apply(raw.where("drop_id = 1"))
     untouched = published.flags.folders["undated"]
     with pytest.raises(Stopped), stop_at(published.flags):
-        published.catch_up(raw)
+        published.apply(raw)
 
     restarted = PublishedFlags(folder)
-    restarted.catch_up(raw)
+    restarted.apply(raw)
     flags = restarted.flags.read().select("listing_id", "last_drop_id", "peer_count", "final_flag")
     assert sorted(flags.collect()) == [(1, 2, 1, "OVERPRICED"), (2, 1, 0, "NO_DATA")]
     assert restarted.flags.folders["undated"] == untouched

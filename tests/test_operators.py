@@ -79,7 +79,8 @@ def test_broadcasts_only_what_measures_small(spark, splitting):
 def test_numbers_rows_in_order_across_tasks(either):
     numbered = number_rows(table(either), [-F.col("value"), "id"], "place")
     expected = sorted(ROWS, key=lambda row: (row[2] is not None, -(row[2] or 0), row[0]))
-    assert numbered.select("place", "id").collect() == [(n, r[0]) for n, r in enumerate(expected, 1)]
+    places = [(place, row[0]) for place, row in enumerate(expected, start=1)]
+    assert numbered.select("place", "id").collect() == places
     assert largest_task(numbered) < len(ROWS) / 3
 
 
@@ -103,13 +104,13 @@ def test_running_totals_and_neighbours(either):
 
 def test_quantiles_equal_numpy(either):
     fractions = {"low": 0.0, "third": 1 / 3, "middle": 0.5, "upper": 0.9, "high": 1.0}
-    count = F.count("*").alias("rows")
-    actual = exact_quantiles(table(either), ["key"], "value", fractions, weight="weight", also=[count])
+    also = [F.count("*").alias("rows")]
+    actual = exact_quantiles(table(either), ["key"], "value", fractions, weight="weight", also=also)
     expected = []
     for key, group in GROUPS.items():
-        values = [value for _, _, value, weight in group if value is not None for _ in range(weight)]
-        quantiles = {n: float(np.quantile(values, p)) if values else None for n, p in fractions.items()}
-        expected.append({"key": key, "rows": len(group), **quantiles})
+        values = [value for *_, value, weight in group if value is not None for _ in range(weight)]
+        quantiles = np.quantile(values, [*fractions.values()]).tolist() if values else [None] * 5
+        expected.append({"key": key, "rows": len(group), **dict(zip(fractions, quantiles))})
     assert_same_rows(rows_of(actual), expected)
 
 
@@ -127,5 +128,5 @@ def test_components_of_a_chain_a_hub_and_a_cycle(request, session, chain_length)
     hub = [(150, n) for n in range(100, 150)]
     links = [*chain, *hub, (201, 202), (202, 200), (200, 201), (201, 200), (300, 300)]
     graph = literal_frame(request.getfixturevalue(session), links, "a int, b int")
-    nodes = {node for a, b in links if a != b for node in (a, b)}
-    assert sorted(connected_components(graph).collect()) == [(n, n - n % 100) for n in sorted(nodes)]
+    nodes = sorted({node for a, b in links if a != b for node in (a, b)})
+    assert sorted(connected_components(graph).collect()) == [(n, n - n % 100) for n in nodes]

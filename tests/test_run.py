@@ -29,7 +29,8 @@ LISTINGS = [
     *rivals(680, 710, 750),
 ]
 SCRAPE = csv_text(
-    (scraped(row, remark=f"note {n}") for n, row in enumerate(LISTINGS)), [*LISTING_COLUMNS, "remark"]
+    (scraped(row, remark=f"note {n}") for n, row in enumerate(LISTINGS)),
+    [*LISTING_COLUMNS, "remark"],
 )
 
 
@@ -68,6 +69,8 @@ def test_stores_every_table(scrape, folder):
     sizes = {"peer_groups": 12, "peer_summary": 4, "flags": 4, "executive_summary": 1}
     assert {name: len(read_csv(folder.path, name)) for name in sizes} == sizes
 
+    assert [row["status"] for row in read_csv(folder.path, "run_report")] == ["written"] * 7
+
     stored = folder.read_table("validated").columns
     assert {"remark", "doj", "is_seater"} <= set(stored) and "bp_count" not in stored
     log = read_csv(folder.path, "ingestion_log")

@@ -94,7 +94,7 @@ def test_dropped_optional_columns_have_stand_ins(spark):
 def test_operator_sizes_interpolate_between_counts(spark):
     listings = history(spark, (listing(name) for name in "abbcccddddeeeee"))
     sizes = size_operators(listings).orderBy("operator_name")
-    assert [size for (size,) in values(sizes, "operator_size")] == ["Small", *["Medium"] * 3, "Large"]
+    assert [row.operator_size for row in sizes.collect()] == ["Small", *["Medium"] * 3, "Large"]
     assert set(values(sizes, "small_threshold", "large_threshold")) == {(1.8, 4.2)}
 
 
@@ -172,7 +172,8 @@ def test_flags_around_the_fence(spark):
         "720d AS peer_q3_price",
         "4d AS peer_avg_bus_score",
     )
-    assert values(with_flags(benchmarks), "quality_adjustment", "final_flag") == [*expected.values()]
+    flagged = with_flags(benchmarks)
+    assert values(flagged, "quality_adjustment", "final_flag") == [*expected.values()]
     boxed = with_flags(benchmarks, replace(DEFAULTS, fence_anchor="quartiles"))
     assert set(values(boxed, "iqr_lower_bound", "iqr_upper_bound")) == {(620, 780)}
 

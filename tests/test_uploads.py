@@ -16,9 +16,8 @@ TITLES = set(LISTING_TITLES.values())
 # The damage in these files is made up for the test.
 AWKWARD = scraped(ours(), bus_type='Sleeper, "2+1"\r\n\nlong', seat_prices='"' * 30_000)
 ROWS = [AWKWARD, *map(scraped, rivals(600, 800))]
-MIXED = (
-    csv_text([*ROWS, AWKWARD, scraped(ours("1:00"), doj="xx")]) + "\n\nshort\n" + "long," * 40 + "\n"
-)
+MISSHAPEN = "\n\nshort\n" + "long," * 40 + "\n"
+MIXED = csv_text([*ROWS, AWKWARD, scraped(ours("1:00"), doj="xx")]) + MISSHAPEN
 FILES = [
     MIXED,
     "\N{BYTE ORDER MARK}" + csv_text(ROWS, lineterminator="\r\n", quoting=csv.QUOTE_ALL).rstrip(),
