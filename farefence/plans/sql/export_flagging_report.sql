@@ -1,9 +1,9 @@
 SELECT listing_id,
        row_number() OVER (
-           ORDER BY list_position(['URGENT', 'HIGH', 'OPPORTUNITY', 'MONITOR', 'REVIEW',
-               'INVESTIGATE',
-                                   'INVESTIGATE_EARLY', 'CONSIDER_RAISE', 'OPTIMAL', 'SKIP'],
-                                  urgency_label), revenue_impact_est DESC, listing_id
+           ORDER BY list_position(
+                        ['URGENT', 'HIGH', 'OPPORTUNITY', 'MONITOR', 'REVIEW', 'INVESTIGATE',
+                         'INVESTIGATE_EARLY', 'CONSIDER_RAISE', 'OPTIMAL', 'SKIP'], urgency_label),
+                    revenue_impact_est DESC, listing_id
        ) AS report_position,
        route_number, doj, day_type, bus_category, departure_time, own_price, peer_median_price,
        peer_q1_price, peer_q3_price, iqr_lower_bound, iqr_upper_bound, price_deviation_abs,

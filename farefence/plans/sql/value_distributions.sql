@@ -16,6 +16,6 @@ SELECT column_name, column_value, sum(n)::BIGINT AS row_count,
        row_number() OVER (
            PARTITION BY column_name
            ORDER BY list_position((SELECT names FROM buckets), column_value), sum(n) DESC,
-           column_value
+                    column_value
        )::INT AS value_rank
 FROM cells GROUP BY column_name, column_value
