@@ -1,8 +1,8 @@
-"""Learn what competitors charge for a listing like this one, so that even one without peers has a
-market price.
+"""Learn what competitors charge, so that even a listing without peers has a market price.
 
-The log price is a sum of effects of route, coach, operator, season and lead time. Categories are
-hashed, so the model has a fixed size and an unseen route or operator simply adds no effect.
+The log price is a sum of effects: of the route and coach, of the weekday and lead time, of the
+operator and its habits, and of the single service. Categories are hashed, so the model has a fixed
+size and copes with routes and operators that it has never seen.
 """
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -20,13 +20,14 @@ EFFECTS = {
     "route": "route_number",
     "category": "bus_category",
     "route_category": "concat(route_number, '/', bus_category)",
-    "operator": "operator_name",
-    "coach": "bus_type",
     "journey_weekday": "weekday(doj)",
     "lead_time": "dtd_bucket",
-    "time_of_day": "floor(departure_mins / 180)",
-    "rating": "rating_band",
     "fill_level": "floor(occupancy_pct * 5)",
+    "rating": "rating_band",
+    "operator": "operator_name",
+    "operator_by_day": "concat(operator_name, '/', day_type)",
+    "operator_last_minute": "concat(operator_name, '/', days_to_departure <= 7)",
+    "service": "concat_ws('/', route_number, operator_name, departure_time, bus_type)",
 }
 
 
@@ -34,7 +35,7 @@ def _with_effects(featured: DataFrame) -> DataFrame:
     return featured.withColumns({name: F.expr(f"string({sql})") for name, sql in EFFECTS.items()})
 
 
-def train_price_model(featured: DataFrame, hash_bits: int = 16) -> PipelineModel:
+def train_price_model(featured: DataFrame, hash_bits: int = 17) -> PipelineModel:
     """Fit the model to the competitors with a positive price. Without any, it predicts null."""
     priced = featured.where(f"NOT is_own AND {PRICE} > 0")
     examples = materialize(spread(_with_effects(priced).select(*EFFECTS, F.log(PRICE).alias("y"))))

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from farefence.operators.skew import HotKeys, max_group_rows
-from farefence.session import shuffle_partitions
 from farefence.sources.workspace import materialize
 
 # Ascending sort keys. Negate a number to sort by it in descending order.
@@ -37,7 +36,8 @@ def _slice_in_order(table: DataFrame, order: Order) -> tuple[DataFrame, int]:
     them, which a range shuffle does not promise.
     """
     spark, size = table.sparkSession, table.count()
-    slices = min(max(shuffle_partitions(spark), size // max_group_rows(spark)), _MAX_SLICES)
+    busy_cores = min(spark.sparkContext.defaultParallelism, size // _SAMPLES_PER_SLICE)
+    slices = min(max(busy_cores, size // max_group_rows(spark) + 1), _MAX_SLICES)
     key, wanted = _sort_key(order), slices * _SAMPLES_PER_SLICE
     keys = table.select(key.alias("key"))
     sample = (

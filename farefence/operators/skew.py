@@ -26,6 +26,8 @@ MAX_LISTED_KEYS = 1000
 _SAMPLED_ROWS_AT_LIMIT = 400
 # Several pieces per task even out the collisions of hash partitioning.
 _PIECES_PER_TASK = 4
+# No row takes less, so a row count is enough to rule out broadcasting a large table.
+_SMALLEST_ROW_BYTES = 16
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -178,9 +180,10 @@ def with_group_totals(
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure a stored table against the broadcast limit."""
-    limit = table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
-    size = table.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0]
-    return (size or 0) < int(limit)
+    limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    if table.count() * _SMALLEST_ROW_BYTES >= limit:
+        return False
+    return (table.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0) < limit
 
 
 def join_lookup(
