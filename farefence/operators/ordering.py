@@ -51,13 +51,15 @@ def _slice_in_order(table: DataFrame, order: Order) -> tuple[DataFrame, int]:
     cut_type = ArrayType(keys.schema["key"].dataType)
     cuts = F.from_json(F.lit(f"[{','.join(chosen)}]"), cut_type, _EXACT_JSON)
 
-    # A binary search, one step per projection, counts the cut points at or before each row.
-    sliced = table.withColumns({"_key": key, _SLICE: F.lit(0)})
-    for power in reversed(range(len(chosen).bit_length())):
-        further = F.col(_SLICE) + 2**power
-        is_passed = F.get(cuts, further - 1) <= F.col("_key")
-        sliced = sliced.withColumn(_SLICE, F.when(is_passed, further).otherwise(F.col(_SLICE)))
-    return sliced.drop("_key"), slices
+    def advance(passed: Column, step: Column) -> Column:
+        is_passed = F.get(cuts, passed + step - 1) <= F.col("_key")
+        return F.when(is_passed, passed + step).otherwise(passed)
+
+    # A binary search counts the cut points at or before each row. It is marked as never null, or
+    # a join on it would run it a second time as a filter.
+    steps = F.lit([2**power for power in reversed(range(slices.bit_length()))])
+    number = F.coalesce(F.aggregate(steps, F.lit(0), advance), F.lit(0))
+    return table.withColumn("_key", key).withColumn(_SLICE, number).drop("_key"), slices
 
 
 def number_rows(table: DataFrame, order: Order, name: str, start: int = 1) -> DataFrame:
@@ -128,7 +130,8 @@ def _sliced_running_totals(
         f"running_{name}": F.coalesce(f"running_{name}", F.lit(0)) + F.sum(amount).over(so_far)
         for name, amount in amounts.items()
     }
-    return sliced.join(carried, piece).withColumns(running).drop(*piece)
+    # The window needs the rows shuffled by piece anyway, so the join shares that shuffle.
+    return sliced.join(carried.hint("merge"), piece).withColumns(running).drop(*piece)
 
 
 def rank_within(

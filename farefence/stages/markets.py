@@ -112,6 +112,9 @@ class Markets:
         The counts are ``own_listings``, ``candidates``, ``within_tight``, ``within_wide`` and
         ``peer_count``. ``by`` splits slots by further columns of the own listings. ``also`` adds
         aggregates over both sides' listings of that minute.
+
+        The windows run over a market's timetable, which has one row per departure minute however
+        many listings there are.
         """
         counted = self.listings.where("is_own OR price IS NOT NULL")
         timetable = self.per_minute(

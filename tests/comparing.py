@@ -27,6 +27,11 @@ def rows_of(result: DataFrame | pa.Table) -> list[dict]:
     ]
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan, as it stands before the first task runs."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def by_key(result: DataFrame, key: str = "listing_id") -> dict[object, dict]:
     """The rows by the value of a unique column."""
     rows = rows_of(result)

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from farefence.catalog import JOBS
 from farefence.definitions import sql_definitions
-from tests.comparing import assert_same_rows, rows_of, run_sql
+from tests.comparing import assert_same_rows, plan_of, rows_of, run_sql
 
 SQL = sql_definitions()
 
@@ -54,7 +54,7 @@ def check(spark: SparkSession, name: str, data_dir: str) -> None:
     expected = run_sql(SQL[PARTIAL.get(name, name)], data_dir)
     if name in PARTIAL:
         result = result.select(*expected.column_names)
-    plan = result._jdf.queryExecution().executedPlan().toString()
+    plan = plan_of(result)
     assert not [step for step in UNSCALABLE_STEPS if step in plan]
     assert result.columns == expected.column_names
     assert_same_rows(rows_of(result), rows_of(expected))
