@@ -19,7 +19,7 @@ from farefence.operators.skew import NO_HOT_KEYS, Salt, find_hot_keys, salted_jo
 from farefence.sources.workspace import materialize
 from farefence.stages.flags import with_flags
 from farefence.stages.markets import SLOT, Markets, choose_window, listings_within
-from farefence.stages.peers import PEER_QUARTILES, scored_offers
+from farefence.stages.peers import PEER_QUARTILES, mean_peer_score, scored_offers
 
 # A listing meets about this many others in the largest market that is still paired directly.
 _PEERS_PER_LISTING = 200
@@ -91,7 +91,7 @@ def _benchmark_by_pairing(markets: Markets) -> DataFrame:
         "price",
         PEER_QUARTILES,
         weight="weight",
-        also=[F.expr("try_divide(sum(score_sum), sum(scored)) AS peer_avg_bus_score")],
+        also=[mean_peer_score()],
         hot=NO_HOT_KEYS,
     )
 

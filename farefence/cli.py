@@ -17,6 +17,7 @@ from farefence.session import build_session
 from farefence.sources.literals import literal_frame
 from farefence.sources.outputs import OutputFolder
 from farefence.sources.tables import LEGEND_SCHEMA
+from farefence.stages.ingest import MissingColumnsError
 from farefence.streaming.drop_folder import DropFolder
 
 log = logging.getLogger(__name__)
@@ -48,7 +49,7 @@ def _report(args: argparse.Namespace) -> None:
 def _watch(args: argparse.Namespace) -> None:
     """Price each file that has arrived in a folder."""
     folder = OutputFolder(build_session(), args.output_dir)
-    drops = DropFolder(args.inbox, folder, args.config or DEFAULTS)
+    drops = DropFolder(args.inbox, folder, args.config or DEFAULTS, args.multi_line)
     drops.catch_up()
     while args.every:
         time.sleep(args.every)
@@ -100,13 +101,14 @@ def _parser() -> argparse.ArgumentParser:
 
     run = command("run", _run, "input", "output_dir")
     run.add_argument("--format", choices=["csv", "parquet"], help="default: by the input's ending")
-    run.add_argument("--multi-line", action="store_true", help="CSV cells may hold line breaks")
     stage = command("stage", _stage, "output_dir")
     stage.add_argument("table", choices=[stage.table for stage in STAGES if stage.reads])
     report = command("report", _report, "output_dir")
     report.add_argument("--legend", help="a Parquet table with the meaning of each label")
     watch = command("watch", _watch, "inbox", "output_dir")
     watch.add_argument("--every", type=float, metavar="SECONDS", help="keep looking this often")
+    for reader in (run, watch):
+        reader.add_argument("--multi-line", action="store_true", help="CSV cells hold line breaks")
     command("uploads", _uploads, "csv_dir", "output_dir")
     command("show", _show, "output_dir", "table").add_argument("--rows", type=int, default=3)
     job = command("job", _job)
@@ -127,4 +129,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     except StageError as error:
         log.error("%s: %s", error, error.__cause__)
         return 1
+    except MissingColumnsError as error:
+        log.error("%s", error)
+        return 1
     return 0

@@ -29,7 +29,7 @@ def ingest_csv_folder(spark: SparkSession, csv_dir: str, output_dir: str) -> Dat
 
 def publish_uploads(files: DataFrame, folder: OutputFolder) -> DataFrame:
     """Write the kept listings, the refused files and the dropped records; return the first."""
-    refused = uploads.inspect_uploads(files).where("NOT accepted")
+    refused = uploads.check_headers(files).where("NOT accepted")
     folder.write_table("refused_files", refused.select("upload_id", "file_name", "missing_columns"))
     parsed = materialize(uploads.parse_uploads(files))
     kept = folder.write_table("uploaded_listings", uploads.kept_records(parsed))

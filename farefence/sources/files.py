@@ -26,20 +26,23 @@ def read_scrape(
     else:
         scraped = spark.read.parquet(path)
     if "listing_id" not in scraped.columns:
-        scraped = _number_in_file_order(scraped)
+        numbered = number_in_file_order(with_place_in_file(scraped), "listing_id")
+        scraped = numbered.drop("_file", "_block")
     scraped = scraped.withColumnsRenamed({title: name for name, title in LISTING_TITLES.items()})
     typed = [name for name, kind in scraped.dtypes if name in LISTING_COLUMNS and kind != "string"]
     return scraped.withColumns({name: F.col(name).cast("string") for name in typed})
 
 
-def _number_in_file_order(scraped: DataFrame) -> DataFrame:
-    place = {
-        "_file": F.col("_metadata.file_path"),
-        "_block": F.col("_metadata.file_block_start"),
-        "_line": F.monotonically_increasing_id(),
-    }
-    placed = materialize(scraped.withColumns(place))
-    return materialize(number_rows(placed, list(place), "listing_id").drop(*place))
+def with_place_in_file(scanned: DataFrame) -> DataFrame:
+    """Add the ``_file`` that each row of a scan comes from, and the start of its ``_block``."""
+    place = {"_file": F.col("_metadata.file_path"), "_block": F.col("_metadata.file_block_start")}
+    return scanned.withColumns(place)
+
+
+def number_in_file_order(placed: DataFrame, name: str) -> DataFrame:
+    """Store the rows of ``with_place_in_file``, numbered from 1 as they stand in their files."""
+    lines = materialize(placed.withColumn("_line", F.monotonically_increasing_id()))
+    return materialize(number_rows(lines, ["_file", "_block", "_line"], name).drop("_line"))
 
 
 def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:

@@ -87,6 +87,11 @@ def scored_offers(markets: Markets, by: Sequence[str] = ()) -> DataFrame:
     return markets.offers(["price", *by], also=scores)
 
 
+def mean_peer_score() -> Column:
+    """Aggregate over scored offers, rounded just enough that the order of the sum never shows."""
+    return F.expr("round(try_divide(sum(score_sum), sum(scored)), 12) AS peer_avg_bus_score")
+
+
 def benchmark_listings(
     markets: Markets,
     carry: Sequence[str] = (),
@@ -107,10 +112,7 @@ def benchmark_listings(
         "price",
         {"peer_min_price": 0.0, **PEER_QUARTILES, "peer_max_price": 1.0},
         weight="weight",
-        also=[
-            F.expr("try_divide(sum(score_sum), sum(scored)) AS peer_avg_bus_score"),
-            *named(measures),
-        ],
+        also=[mean_peer_score(), *named(measures)],
         hot=markets.many_competitors,
     )
     context = CONTEXT_COLUMNS if config.carry_context else ()

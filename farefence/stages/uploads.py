@@ -12,61 +12,58 @@ from farefence.stages.ingest import coerce_types, defect
 RECORD_KEY = ("upload_id", "record_no")
 
 
-def _with_headers(uploads: DataFrame) -> DataFrame:
+def check_headers(uploads: DataFrame) -> DataFrame:
+    """Add each file's ``header``, what it lacks and has to spare, and whether it is accepted."""
     header, titles = F.col("header"), LISTING_TITLES.values()
-    first_record = csv_text.split_fields(F.get("records", 0))
     return (
-        uploads.withColumn("records", csv_text.split_records(F.col("csv_text")))
-        .withColumn("header", F.coalesce(first_record, F.array()))
+        uploads.withColumn("header", csv_text.first_record(F.col("csv_text")))
+        .withColumn("header", F.coalesce(csv_text.split_fields(header), F.array()))
         .withColumn("missing_columns", csv_text.missing_titles(header, titles))
         .withColumn("extra_columns", csv_text.extra_titles(header, titles))
         .withColumn("accepted", F.size("missing_columns") == 0)
     )
 
 
-def inspect_uploads(uploads: DataFrame) -> DataFrame:
-    """One row per file: whether its header will do, and how many records fit that header."""
-    malformed = F.filter(
-        "records", lambda record: F.size(csv_text.split_fields(record)) != F.size("header")
+def _split_into_fields(files: DataFrame, *carry: str) -> DataFrame:
+    """One row per record after the header, with its ``fields`` and whether they fit the header.
+
+    Records are dealt out before they are split, so a large file does not hold up a task.
+    """
+    records = F.posexplode(csv_text.split_records(F.col("csv_text"))).alias("line", "record")
+    return (
+        files.withColumn("width", F.size("header"))
+        .select("upload_id", "width", *carry, records)
+        .where("line > 0")
+        .repartition(shuffle_partitions(files.sparkSession), "upload_id", "line")
+        .withColumn("fields", csv_text.split_fields(F.col("record")))
+        .withColumn("malformed", F.size("fields") != F.col("width"))
     )
-    return _with_headers(uploads).select(
-        "upload_id",
-        "file_name",
-        "accepted",
-        "missing_columns",
-        "extra_columns",
-        F.expr("bigint(greatest(size(records) - 1, 0)) AS record_count"),
-        F.size(malformed).cast("bigint").alias("malformed_records"),
+
+
+def inspect_uploads(uploads: DataFrame) -> DataFrame:
+    """One row per file: whether its header will do, and how many records do not fit it."""
+    files = check_headers(uploads)
+    counts = (
+        _split_into_fields(files)
+        .groupBy("upload_id")
+        .agg(F.count("*").alias("record_count"), F.count_if("malformed").alias("malformed_records"))
     )
+    shown = ("upload_id", "file_name", "accepted", "missing_columns", "extra_columns")
+    return files.select(*shown).join(counts, "upload_id", "left").fillna(0)
 
 
 def parse_uploads(uploads: DataFrame) -> DataFrame:
-    """Every record of the accepted files, typed, with the ``reason`` if it is unusable.
-
-    Records are dealt out before their cells are parsed, so a large file does not hold up a task.
-    """
+    """Every record of the accepted files, typed, with the ``reason`` if it is unusable."""
     positions = csv_text.title_positions(F.col("header"), LISTING_TITLES.values())
-    records = (
-        _with_headers(uploads)
-        .withColumns({"positions": positions, "width": F.size("header")})
-        .selectExpr(
-            "upload_id",
-            "file_name",
-            "positions",
-            "width",
-            "posexplode(if(accepted, records, NULL)) AS (line, record)",
-        )
-        .where("line > 0")
-        .repartition(shuffle_partitions(uploads.sparkSession), "upload_id", "line")
-        .withColumn("fields", csv_text.split_fields(F.col("record")))
-    )
+    accepted = check_headers(uploads).where("accepted").withColumn("positions", positions)
+    records = _split_into_fields(accepted, "file_name", "positions")
     raw = records.selectExpr(
         "upload_id",
         "bigint(line) AS record_no",
         *(f"get(fields, positions[{n}]) AS {name}" for n, name in enumerate(LISTING_COLUMNS)),
         "file_name",
         "record",
-        "if(size(fields) <> width, 'malformed', NULL) AS reason",
+        "if(malformed, 'malformed', NULL) AS reason",
     )
     return coerce_types(raw).withColumn("reason", F.coalesce("reason", defect()))
 

@@ -1,9 +1,9 @@
 """Watch a folder, and give every daily file that arrives a pricing run of its own.
 
-A *delivery* is a CSV file, or for a large scrape a folder of CSV parts, that is moved into the
-inbox when it is complete. It is named ``<drop id>__<file name>``, with characters that a path
-cannot hold percent-encoded; one without an id is given one. Deliveries that arrive together are
-priced in one plan, kept apart by their drop id.
+A *delivery* is a CSV file, or a folder of CSV parts, that is moved into the inbox when it is
+complete. It is named ``<drop id>__<file name>``, with characters that a path cannot hold
+percent-encoded; one without an id is given one. Deliveries that arrive together are priced in one
+plan, kept apart by their drop id.
 """
 
 import re
@@ -19,6 +19,7 @@ from farefence.functions import csv_text
 from farefence.operators.ordering import rank_within
 from farefence.operators.skew import find_hot_keys, join_lookup
 from farefence.schema import LISTING_TITLES, STAGE_INPUTS
+from farefence.sources.files import number_in_file_order, with_place_in_file
 from farefence.sources.filesystem import FileSystem
 from farefence.sources.literals import literal_frame
 from farefence.sources.outputs import CSV_DIALECT, OutputFolder
@@ -46,10 +47,21 @@ def _percent_decoded(text: Column) -> Column:
 
 
 class DropFolder:
-    """Publishes a final table, an executive summary and a completion notice for each delivery."""
-
-    def __init__(self, inbox: str, folder: OutputFolder, config: PricingConfig = DEFAULTS) -> None:
+    """Publishes a final table, an executive summary and a completion notice for each delivery.
+
+    Set ``multi_line`` if cells hold line breaks. A file can then no longer be split over tasks, so
+    a large delivery has to come in parts.
+    """
+
+    def __init__(
+        self,
+        inbox: str,
+        folder: OutputFolder,
+        config: PricingConfig = DEFAULTS,
+        multi_line: bool = False,
+    ) -> None:
         self._inbox = inbox
+        self._multi_line = multi_line
         self._folder = folder
         self._config = config
         self._files = FileSystem(folder.spark, inbox)
@@ -65,9 +77,10 @@ class DropFolder:
             return
         cells = ", ".join(f"field_{index} string" for index in range(MAX_FIELDS))
         reader = self._folder.spark.readStream.schema(cells).options(**CSV_DIALECT, **ANY_FILE_AGE)
+        lines = reader.csv(f"{self._inbox}/*[0-9]__*", header=False, multiLine=self._multi_line)
         (
-            reader.csv(f"{self._inbox}/*[0-9]__*", header=False, multiLine=True)
-            .select(F.array("*").alias("fields"), F.col("_metadata.file_path").alias("part"))
+            with_place_in_file(lines)
+            .select(F.array(*lines.columns).alias("fields"), "_file", "_block")
             .writeStream.foreachBatch(self._apply_batch)
             .trigger(availableNow=True)
             .start(checkpointLocation=self._folder.path_of("checkpoint"))
@@ -99,7 +112,7 @@ class DropFolder:
     def _apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         if self.notices.has_applied(batch_id):
             return
-        lines = materialize(batch.withColumn("line", F.monotonically_increasing_id()))
+        lines = self._number_lines(batch).withColumnRenamed("_file", "part")
         parts = materialize(self._new_parts(lines))
         files = parts.groupBy("drop_id").agg(
             F.min("file_name").alias("file_name"), F.max("missing").alias("missing_columns")
@@ -114,6 +127,12 @@ class DropFolder:
         status = "if(size(missing_columns) = 0, 'completed', 'refused') AS status"
         self.notices.append(files.selectExpr("*", status, "now() AS finished_at"), batch_id)
 
+    def _number_lines(self, batch: DataFrame) -> DataFrame:
+        if self._multi_line:
+            # One task reads a whole file, so the order of reading is the order in the file.
+            return materialize(batch.withColumn("line", F.monotonically_increasing_id()))
+        return number_in_file_order(batch, "line")
+
     def _new_parts(self, lines: DataFrame) -> DataFrame:
         """Each CSV file of a delivery that has no notice yet, and what its header says."""
         drop_id, name = (F.regexp_extract("part", rf".*/{_DELIVERY}", group) for group in (1, 2))

@@ -18,7 +18,7 @@ from farefence.sources.files import read_scrape
 from farefence.sources.outputs import OutputFolder
 from farefence.stages.ingest import MissingColumnsError
 from tests.builders import csv_text, frame, ours, rivals, scraped
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import by_key
 
 LISTINGS = [
     ours("20:00", 710),
@@ -83,6 +83,7 @@ def test_missing_columns_fail_before_anything_is_written(spark, tmp_path, folder
     scrape.write_text(csv_text([scraped(ours())], LISTING_COLUMNS[1:]))
     with pytest.raises(MissingColumnsError, match="route_number"):
         run_pricing(spark, str(scrape), folder.path)
+    assert main(["run", str(scrape), folder.path]) == 1
     assert not Path(folder.path).exists()
 
 
@@ -126,7 +127,7 @@ def test_a_half_written_table_is_never_trusted(spark, scrape, folder, first_run)
     report = run_pricing(spark, scrape, folder.path)
     assert [stage.attempt for stage in report.stages] == [1, 1, 1, 1, 3, 3, 3]
     uninterrupted = first_run[1].read_table("final_output")
-    assert_same_rows(rows_of(folder.read_table("final_output")), rows_of(uninterrupted))
+    assert by_key(folder.read_table("final_output")) == by_key(uninterrupted)
 
 
 def test_a_stage_runs_alone_from_a_table_without_context(first_run, folder):

@@ -6,6 +6,8 @@ import pytest
 
 from farefence.config import DEFAULTS
 from farefence.sources.literals import literal_frame
+from farefence.sources.tables import listing_history
+from farefence.sources.workspace import materialize
 from farefence.stages import ingest, peers
 from farefence.stages.features import size_operators, with_features, with_row_features
 from farefence.stages.flags import with_flags
@@ -142,6 +144,12 @@ def test_copies_of_listings_add_no_rows_to_the_peer_join(splitting):
     assert values(joined, "own_listings", "weight", "peer_count") == [(200, 200, 400)] * 2
 
 
+def test_scores_do_not_depend_on_the_order_of_the_rows(spark, sample_dir):
+    listings = listing_history(spark, sample_dir)
+    shuffled = materialize(listings.repartition(7, "srp_rank").sortWithinPartitions("bus_score"))
+    assert by_key(score_listings(shuffled)) == by_key(score_listings(listings))
+
+
 def test_can_require_that_something_is_comparable(spark):
     def markets(*rows):
         return Markets.of(with_row_features(history(spark, rows)))

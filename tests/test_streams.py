@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from farefence.definitions import sql_definitions
 from farefence.schema import LISTING_COLUMNS
+from farefence.sources.outputs import OutputFolder
 from farefence.streaming.alerts import UrgentAlerts
 from farefence.streaming.drop_folder import DropFolder
 from farefence.streaming.listings import FirstListings, LatestPrices, RouteDayStats
@@ -87,7 +88,11 @@ def test_alerts_on_a_change_and_ignores_stale_rows(spark, folder):
     }
 
 
-def test_every_dropped_file_gets_its_own_run_and_one_notice(folder, tmp_path):
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_every_dropped_file_gets_its_own_run_and_one_notice(spark, tmp_path, multi_line):
+    small_splits = spark.newSession()
+    small_splits.conf.set("spark.sql.files.maxPartitionBytes", 600)
+    folder = OutputFolder(small_splits, str(tmp_path / "out"))
     market = [scraped(row) for row in (ours(price=900), ours("21:10", 2000), *rivals(700, 700))]
     inbox = tmp_path / "inbox"
 
@@ -106,11 +111,11 @@ def test_every_dropped_file_gets_its_own_run_and_one_notice(folder, tmp_path):
             "5__blank.csv": "",
         }
     )
-    drops = DropFolder(str(inbox), folder)
+    drops = DropFolder(str(inbox), folder, multi_line=multi_line)
     with pytest.raises(StreamingQueryException), stop_at(drops.notices):
         drops.catch_up()
     deliver({"alone.csv": csv_text(market[:1]), "1__announced again.csv": csv_text(market[:1])})
-    drops = DropFolder(str(inbox), folder)
+    drops = DropFolder(str(inbox), folder, multi_line=multi_line)
     drops.catch_up()
 
     final = drops.final.read().select("file_name", "priority_rank", "own_price", "urgency_label")
