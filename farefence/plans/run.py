@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farefence.config import DEFAULTS, PricingConfig
 from farefence.plans import publishing
-from farefence.sources.files import fingerprint_files, read_scrape
+from farefence.sources.files import fingerprint_files, read_scrape, with_listing_ids
 from farefence.sources.filesystem import FileSystem, Journal
 from farefence.sources.literals import literal_frame
 from farefence.sources.outputs import OutputFolder
@@ -198,7 +198,8 @@ def _run(
             continue
         ledger.begin(stage.table)
         try:
-            stage.publish(folder.read_table(stage.reads) if stage.reads else raw, folder, config)
+            source = folder.read_table(stage.reads) if stage.reads else with_listing_ids(raw)
+            stage.publish(source, folder, config)
         except Exception as error:
             note(stage.table, "failed", started)
             report.write()

@@ -3,20 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farefence.operators.ordering import number_rows
+from farefence.operators.ordering import running_totals
+from farefence.operators.skew import find_hot_keys, join_lookup
 from farefence.schema import LISTING_COLUMNS, LISTING_TITLES
 from farefence.session import prepare
 from farefence.sources.outputs import CSV_DIALECT
 from farefence.sources.workspace import materialize
 
+_PLACE = {"_file": "_metadata.file_path", "_block": "_metadata.file_block_start"}
+
 
 def read_scrape(
     spark: SparkSession, path: str, file_format: str | None = None, multi_line: bool = False
 ) -> DataFrame:
     """Scraped listings as text, from a CSV or Parquet file or a folder of alike ones.
 
-    The format defaults to the path's ending. Columns may bear names or titles. Rows without a
-    ``listing_id`` are numbered in file order, which decides between duplicates. Set
+    The format defaults to the path's ending, and columns may bear names or titles. Set
     ``multi_line`` if cells hold line breaks; a CSV file then can no longer be split over tasks.
     """
     prepare(spark)
@@ -25,24 +27,39 @@ def read_scrape(
         scraped = reader.csv(path, enforceSchema=False, multiLine=multi_line)
     else:
         scraped = spark.read.parquet(path)
-    if "listing_id" not in scraped.columns:
-        numbered = number_in_file_order(with_place_in_file(scraped), "listing_id")
-        scraped = numbered.drop("_file", "_block")
     scraped = scraped.withColumnsRenamed({title: name for name, title in LISTING_TITLES.items()})
     typed = [name for name, kind in scraped.dtypes if name in LISTING_COLUMNS and kind != "string"]
     return scraped.withColumns({name: F.col(name).cast("string") for name in typed})
 
 
+def with_listing_ids(scraped: DataFrame) -> DataFrame:
+    """Number a scrape that brings no ``listing_id``; file order then decides between duplicates."""
+    if "listing_id" in scraped.columns:
+        return scraped
+    return number_in_file_order(with_place_in_file(scraped), "listing_id").drop(*_PLACE)
+
+
 def with_place_in_file(scanned: DataFrame) -> DataFrame:
     """Add the ``_file`` that each row of a scan comes from, and the start of its ``_block``."""
-    place = {"_file": F.col("_metadata.file_path"), "_block": F.col("_metadata.file_block_start")}
-    return scanned.withColumns(place)
+    return scanned.withColumns({name: F.col(source) for name, source in _PLACE.items()})
 
 
 def number_in_file_order(placed: DataFrame, name: str) -> DataFrame:
-    """Store the rows of ``with_place_in_file``, numbered from 1 as they stand in their files."""
-    lines = materialize(placed.withColumn("_line", F.monotonically_increasing_id()))
-    return materialize(number_rows(lines, ["_file", "_block", "_line"], name).drop("_line"))
+    """Store the rows of ``with_place_in_file``, and number them from 1 as they stand in the files.
+
+    A block is read in one go, so its rows are in order already and only the blocks need sorting.
+    """
+    lines = materialize(placed.withColumn(name, F.monotonically_increasing_id()))
+    blocks = materialize(
+        lines.groupBy(*_PLACE).agg(
+            F.lit("all").alias("scope"), F.count("*").alias("rows"), F.max(name).alias("last_read")
+        )
+    )
+    many = find_hot_keys(blocks, ["scope"])
+    ends = running_totals(blocks, ["scope"], list(_PLACE), {"rows": F.col("rows")}, many)
+    shifts = materialize(ends.selectExpr(*_PLACE, "running_rows - last_read AS _shift"))
+    shifted = join_lookup(lines, shifts, list(_PLACE), spread_by=[name])
+    return shifted.withColumn(name, F.col(name) + F.col("_shift")).drop("_shift")
 
 
 def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:

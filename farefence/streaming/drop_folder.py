@@ -112,7 +112,7 @@ class DropFolder:
     def _apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         if self.notices.has_applied(batch_id):
             return
-        lines = self._number_lines(batch).withColumnRenamed("_file", "part")
+        lines = number_in_file_order(batch, "line").withColumnRenamed("_file", "part")
         parts = materialize(self._new_parts(lines))
         files = parts.groupBy("drop_id").agg(
             F.min("file_name").alias("file_name"), F.max("missing").alias("missing_columns")
@@ -127,22 +127,18 @@ class DropFolder:
         status = "if(size(missing_columns) = 0, 'completed', 'refused') AS status"
         self.notices.append(files.selectExpr("*", status, "now() AS finished_at"), batch_id)
 
-    def _number_lines(self, batch: DataFrame) -> DataFrame:
-        if self._multi_line:
-            # One task reads a whole file, so the order of reading is the order in the file.
-            return materialize(batch.withColumn("line", F.monotonically_increasing_id()))
-        return number_in_file_order(batch, "line")
-
     def _new_parts(self, lines: DataFrame) -> DataFrame:
         """Each CSV file of a delivery that has no notice yet, and what its header says."""
         drop_id, name = (F.regexp_extract("part", rf".*/{_DELIVERY}", group) for group in (1, 2))
+        # Spark reports a path as a URI, which encodes the already encoded name once more.
+        file_name = _percent_decoded(_percent_decoded(name))
         header = F.transform(F.min_by("fields", "line"), csv_text.without_byte_order_mark)
         headers = lines.groupBy("part").agg(header.alias("header"), F.min("line").alias("top"))
         return headers.select(
             "part",
             "top",
             drop_id.cast("bigint").alias("drop_id"),
-            _percent_decoded(_percent_decoded(name)).alias("file_name"),
+            file_name.alias("file_name"),
             csv_text.missing_titles(F.col("header"), LISTING_TITLES.values()).alias("missing"),
             csv_text.title_positions(F.col("header"), _READ_TITLES.values()).alias("positions"),
         ).join(self.notices.read(), "drop_id", "left_anti")

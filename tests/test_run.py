@@ -14,7 +14,7 @@ from farefence.config import PricingConfig
 from farefence.plans import publishing
 from farefence.plans.run import STAGES, StageError, run_pricing, run_stage
 from farefence.schema import LISTING_COLUMNS
-from farefence.sources.files import read_scrape
+from farefence.sources.files import read_scrape, with_listing_ids
 from farefence.sources.outputs import OutputFolder
 from farefence.stages.ingest import MissingColumnsError
 from tests.builders import csv_text, frame, ours, rivals, scraped
@@ -167,7 +167,7 @@ def test_lines_are_numbered_in_file_order_across_splits(spark, tmp_path):
         (tmp_path / name).write_text(csv_text(rows))
     small_splits = spark.newSession()
     small_splits.conf.set("spark.sql.files.maxPartitionBytes", 4000)
-    scrape = read_scrape(small_splits, str(tmp_path), "csv")
+    scrape = with_listing_ids(read_scrape(small_splits, str(tmp_path), "csv"))
     assert sorted(scrape.select("listing_id", "route_number").collect()) == [
         (n, str(n)) for n in range(1, 221)
     ]
