@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from farefence.analyses.reports import count_labels
 from farefence.config import DEFAULTS, PricingConfig
 from farefence.functions.flags import ACTIONABLE_FLAGS
+from farefence.functions.labels import translate
 from farefence.functions.numeric import share_of
-from farefence.functions.urgency import report_order, translate
+from farefence.functions.urgency import report_order
 from farefence.stages.urgency import summary_metrics
 
 _RED, _AMBER, _BLUE, _GREEN, _GREY = "#C62828", "#EF8F00", "#1565C0", "#2E7D32", "#757575"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farefence.config import DEFAULTS, PricingConfig
-from farefence.functions.urgency import translate
+from farefence.functions.labels import translate
 from farefence.operators.ordering import first_rows
 from farefence.operators.profiling import value_ranges
 from farefence.schema import FLAG_COLUMNS, LISTING_KEY, PRICE, SNAPSHOT

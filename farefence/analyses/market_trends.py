@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farefence.analyses.trips import Trips
+from farefence.analyses.trips import Trips, recency
 from farefence.config import DEFAULTS, PricingConfig
 from farefence.functions.numeric import denoise, ratio, share_of
 from farefence.operators.quantiles import exact_quantiles
@@ -16,11 +16,6 @@ _THURSDAY = 3
 _MEDIAN_PRICE = {"median_price": 0.5}
 
 
-def recency() -> Column:
-    """Greatest for a trip's latest listing: the newest snapshot, and in it the lowest id."""
-    return F.struct(F.col(SNAPSHOT), F.bitwise_not("listing_id"))
-
-
 def trend_by_month(featured: DataFrame) -> DataFrame:
     """Our median price against the competitors', per route, coach category and month."""
     series, month = ["route_number", "bus_category"], F.col("month_start")

@@ -20,7 +20,7 @@ from farefence.stages.urgency import priority_order, score_markets, summary_metr
 PEER_DETAIL_ROWS = 5000
 
 # The report's main table: column and display title.
-LISTING_TITLES = {
+REPORT_TITLES = {
     "route_number": "Route",
     "doj": "Journey date",
     "day_type": "Day type",
@@ -116,7 +116,7 @@ def list_for_report(scored: DataFrame) -> DataFrame:
     return (
         number_rows(scored, order, "report_position")
         .withColumn("deviation_fraction", F.col("price_deviation_pct") / 100)
-        .selectExpr("listing_id", "report_position", *LISTING_TITLES)
+        .selectExpr("listing_id", "report_position", *REPORT_TITLES)
     )
 
 

@@ -19,7 +19,10 @@ LEAD_TIME_BUCKETS = (
 RATING_BANDS = ("A", "B", "C", "D", "Unknown")
 REVIEW_TIERS = ("Tier1", "Tier2", "Tier3")
 
+# Nearly all cells have their usual form, which can be read without trimming and checking pieces.
 _USUAL_CLOCK = r"^\d\d:\d\d(?::|\z)"
+_USUAL_FARES = r"^\d{1,9}+(?:-\d{1,9}+)*+\z"
+
 _CLOCK_PIECE = r"\p{IsWhite_Space}*+[+-]?\d{1,6}\p{IsWhite_Space}*+"
 _CLOCK = rf"^{_CLOCK_PIECE}:{_CLOCK_PIECE}(:|\z)"
 
@@ -64,9 +67,12 @@ def rank_piece(search_rank: Column, number: int) -> Column:
 
 def lowest_fare(fares: Column) -> Column:
     """The lowest of ``690-730``; null if there is no fare or one of them is unreadable."""
-    pieces = F.array_remove(F.transform(F.split(fares, "-"), strip), "")
+    cut = F.split(fares, "-")
+    pieces = F.array_remove(F.transform(cut, strip), "")
     # An unreadable piece is null and sorts first, which makes the whole list null.
-    return F.get(F.sort_array(F.transform(pieces, parse_number)), 0)
+    lowest = F.get(F.sort_array(F.transform(pieces, parse_number)), 0)
+    usual = F.array_min(cut.try_cast("array<double>"))
+    return F.when(fares.rlike(_USUAL_FARES), usual).when(fares != "", lowest)
 
 
 def discount_amount(fare: Column, discounted_fare: Column) -> Column:

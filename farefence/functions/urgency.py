@@ -1,6 +1,5 @@
 """Expressions that turn a price flag and seat sales into something to act on."""
 
-from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -8,6 +7,7 @@ from pyspark.sql import functions as F
 
 from farefence.config import PricingConfig
 from farefence.functions.flags import ACTIONABLE_FLAGS
+from farefence.functions.labels import translate
 from farefence.functions.numeric import whole_amount
 
 
@@ -34,12 +34,6 @@ URGENCIES = {
 }
 
 
-def translate(label: Column, meanings: Mapping[str, str | int]) -> Column:
-    """Look a label up in a short list; null if it is not there."""
-    keys, values = F.lit(list(meanings)), F.lit(list(meanings.values()))
-    return F.try_element_at(F.map_from_arrays(keys, values), label)
-
-
 def urgency_label(
     flag: Column, occupancy: Column, days_to_departure: Column, config: PricingConfig
 ) -> Column:

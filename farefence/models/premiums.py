@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farefence.operators.relational import keep_first, select_existing
+from farefence.analyses.trips import market_prices
 from farefence.operators.skew import (
     Salt,
     find_hot_keys,
@@ -11,22 +11,10 @@ from farefence.operators.skew import (
     salted_join,
     with_group_totals,
 )
-from farefence.schema import LISTING_KEY, MARKET_KEY, PRICE, SNAPSHOT
 from farefence.session import shuffle_partitions
 from farefence.sources.workspace import materialize
 
 
-def market_prices(featured: DataFrame) -> DataFrame:
-    """The ``market``, ``operator_name`` and ``price`` of each observation with a positive price."""
-    dated = featured.where(F.isnotnull(SNAPSHOT))
-    rows = select_existing(dated, ["listing_id", *LISTING_KEY, *MARKET_KEY, PRICE])
-    return (
-        keep_first(rows, LISTING_KEY, "listing_id")
-        .where(F.col(PRICE) > 0)
-        .select(F.struct(*MARKET_KEY).alias("market"), "operator_name", F.col(PRICE).alias("price"))
-    )
-
-
 def fit_premiums(featured: DataFrame, passes: int = 10) -> DataFrame:
     """Each operator's ``price_factor``: 1.1 means a tenth dearer than its markets.
 

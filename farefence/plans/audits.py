@@ -7,7 +7,14 @@ from farefence.config import DEFAULTS, PricingConfig
 from farefence.operators import profiling
 from farefence.operators.skew import spread
 from farefence.plans import archive
-from farefence.schema import FLAG_COLUMNS, LISTING_COLUMNS, NULLABLE_COLUMNS, PRICE, SNAPSHOT
+from farefence.schema import (
+    FLAG_COLUMNS,
+    LISTING_COLUMNS,
+    LISTING_KEY,
+    NULLABLE_COLUMNS,
+    PRICE,
+    SNAPSHOT,
+)
 from farefence.sources import tables
 from farefence.sources.outputs import OutputFolder
 from farefence.sources.workspace import materialize
@@ -82,8 +89,8 @@ def top_operators(
     spark: SparkSession, data_dir: str, config: PricingConfig = DEFAULTS
 ) -> DataFrame:
     """List the five operators with the most validated listings."""
-    validated = ingest.validate_listings(tables.raw_listings(spark, data_dir), columns=())
-    return ingestion.busiest_operators(validated, config)
+    usable = ingest.usable(ingest.coerce_types(tables.raw_listings(spark, data_dir)))
+    return ingestion.busiest_operators(usable.select(*LISTING_KEY).distinct(), config)
 
 
 def ingestion_log(

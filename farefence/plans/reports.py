@@ -24,7 +24,7 @@ def publish_report(folder: OutputFolder, legend: DataFrame) -> DataFrame:
     folder.write_csv("peer_detail_sample", reports.first_pairs(folder.read_table("peer_groups")))
 
     listing = folder.write_table("flagging_report", reports.list_for_report(final))
-    titled = (F.col(name).alias(title) for name, title in reports.LISTING_TITLES.items())
+    titled = (F.col(name).alias(title) for name, title in reports.REPORT_TITLES.items())
     folder.write_csv("flagging_report", listing.orderBy("report_position").select(*titled))
     return listing
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farefence.analyses.market_trends import recency
+from farefence.analyses.trips import recency
 from farefence.config import DEFAULTS, PricingConfig
 from farefence.schema import SNAPSHOT, STAGE_INPUTS, listing_ddl
 from farefence.sources import tables

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from farefence.analyses.reports import LISTING_TITLES
+from farefence.analyses.reports import REPORT_TITLES
 from farefence.cli import main
 from farefence.config import PricingConfig
 from farefence.plans import publishing
@@ -142,7 +142,7 @@ def test_a_stage_runs_alone_from_a_table_without_context(first_run, folder):
 def test_report_lists_high_before_opportunity_under_titles(scrape, folder, capsys):
     assert main(["report", folder.path]) == 0
     listing = read_csv(folder.path, "flagging_report")
-    assert list(listing[0]) == list(LISTING_TITLES.values()) and len(listing[0]) == 27
+    assert list(listing[0]) == list(REPORT_TITLES.values()) and len(listing[0]) == 27
     assert [row["Urgency"] for row in listing] == ["URGENT", "HIGH", "OPPORTUNITY", "OPTIMAL"]
     assert read_csv(folder.path, "report_kpis")[0]["market_stance"] == "dearer"
     assert len(read_csv(folder.path, "peer_detail_sample")) == 12
