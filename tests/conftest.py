@@ -17,6 +17,7 @@ def spark() -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.host": "127.0.0.1",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn1g",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
     }

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -52,6 +53,14 @@ def test_features_are_added_to_whatever_columns_the_archive_has(spark, odd_dir,
     assert derived.where("rating_band <> 'Unknown' OR bus_category LIKE 'Non_AC%'").isEmpty()
 
 
+def test_final_table_is_in_rank_order_across_its_files(spark, sample_dir, folder):
+    final = pricing.score_urgency(spark, sample_dir, output_dir=folder.path)
+    ranks = list(range(1, final.count() + 1))
+    for ending, read in (("parquet", pd.read_parquet), ("csv", pd.read_csv)):
+        parts = sorted(Path(folder.path_of(f"final_output.{ending}")).glob("part-*"))
+        assert [rank for part in parts for rank in read(part).priority_rank] == ranks
+
+
 def test_no_pair_table_is_written_if_required_candidates_are_missing(spark, odd_dir, folder):
     config = PricingConfig(our_operator="Own line", require_candidates=True)
     with pytest.raises(NoCandidatesError):
