@@ -66,6 +66,12 @@ def _show(args: argparse.Namespace) -> None:
     _preview(OutputFolder(build_session(), args.output_dir).read_table(args.table), args.rows)
 
 
+def _export(args: argparse.Namespace) -> None:
+    """Write a stored table as CSV beside it."""
+    folder = OutputFolder(build_session(), args.output_dir)
+    folder.write_csv(args.table, folder.read_table(args.table))
+
+
 def _job(args: argparse.Namespace) -> None:
     """Run a job over the tables of a data folder, and store its result under the job's name."""
     spark, job = build_session(), JOBS[args.name]
@@ -111,6 +117,7 @@ def _parser() -> argparse.ArgumentParser:
         reader.add_argument("--multi-line", action="store_true", help="CSV cells hold line breaks")
     command("uploads", _uploads, "csv_dir", "output_dir")
     command("show", _show, "output_dir", "table").add_argument("--rows", type=int, default=3)
+    command("export", _export, "output_dir", "table")
     job = command("job", _job)
     job.add_argument("name", choices=JOBS, metavar="name")
     job.add_argument("data_dir")

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farefence.session import prepare
 from farefence.sources.partitioned import PartitionedTable
@@ -43,7 +44,9 @@ class OutputFolder:
 
     def write_csv(self, name: str, rows: DataFrame) -> None:
         """Overwrite a CSV table. Sorted rows stay sorted across the numbered part files."""
-        rows.write.mode("overwrite").options(**CSV_DIALECT).csv(self.path_of(f"{name}.csv"))
+        lists = [column for column, kind in rows.dtypes if kind == "array<string>"]
+        flat = rows.withColumns({column: F.array_join(column, "; ") for column in lists})
+        flat.write.mode("overwrite").options(**CSV_DIALECT).csv(self.path_of(f"{name}.csv"))
 
     def publish(self, name: str, rows: DataFrame, order_by: str | None = None) -> DataFrame:
         """Overwrite a table as Parquet and as CSV, computing it once, and return it."""
@@ -56,8 +59,10 @@ class OutputFolder:
         return PartitionedTable(self.spark, self.path_of(name), schema, by)
 
     def read_table(self, name: str) -> DataFrame:
-        """A stored Parquet table."""
+        """The current rows of a stored table, plain or partitioned."""
         prepare(self.spark)
+        if PartitionedTable.exists(self.spark, self.path_of(name)):
+            return PartitionedTable(self.spark, self.path_of(name)).read()
         return self.spark.read.parquet(self.path_of(f"{name}.parquet"))
 
     def read_csv(self, name: str, schema: str | None = None) -> DataFrame:

@@ -34,21 +34,32 @@ class PartitionedTable:
     """A table with one writer. ``partition`` gives each row a label that is safe in a path.
 
     A change may carry a ``position`` in its source, such as a batch number. A change at or before
-    the last applied position is skipped, which makes replays harmless.
+    the last applied position is skipped, which makes replays harmless. Reading a table that has
+    been written to takes only its path.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, partition: Column | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | None = None,
+        partition: Column | None = None,
     ) -> None:
         prepare(spark)
         self._spark = spark
         self._path = path
-        self._schema = StructType.fromDDL(schema)
+        self._files = FileSystem(spark, path)
+        self._journal = Journal(spark, f"{path}/journal")
+        self._ddl = schema or self._journal.content["schema"]
+        self._schema = StructType.fromDDL(self._ddl)
         self._balance_by = [] if partition is None else [_PARTITION]
         label = F.lit("all") if partition is None else partition.cast("string")
         self._partition = label.alias(_PARTITION)
-        self._files = FileSystem(spark, path)
-        self._journal = Journal(spark, f"{path}/journal")
+
+    @staticmethod
+    def exists(spark: SparkSession, path: str) -> bool:
+        """Whether a table of this kind is stored at ``path``."""
+        return FileSystem(spark, path).exists(f"{path}/journal")
 
     @property
     def columns(self) -> list[str]:
@@ -118,4 +129,4 @@ class PartitionedTable:
 
     def _commit(self, folders: dict[str, list[str]], position: int | None) -> None:
         reached = self.position if position is None else position
-        self._journal.save({"folders": folders, "position": reached})
+        self._journal.save({"schema": self._ddl, "folders": folders, "position": reached})

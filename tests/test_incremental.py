@@ -46,7 +46,7 @@ def test_a_failed_write_and_a_second_writer_change_nothing(spark, folder):
         table.replace(table.read().withColumn("value", F.expr("int(raise_error('broken'))")))
     with pytest.raises(FileExistsError):
         stale.append(rows)
-    assert folder.partitioned("table", SCHEMA).read().collect() == [("a", 1)]
+    assert folder.read_table("table").collect() == [("a", 1)]
 
 
 def test_a_cluster_must_name_a_shared_folder():

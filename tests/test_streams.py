@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from farefence.cli import main
 from farefence.definitions import sql_definitions
 from farefence.schema import LISTING_COLUMNS
 from farefence.sources.outputs import OutputFolder
@@ -72,7 +73,18 @@ def test_resumes_after_a_stop_without_losing_or_repeating(name, folder, tmp_path
         assert by_key(restarted.quarantine.read()).keys() == defective
 
 
-def test_alerts_on_a_change_and_ignores_stale_rows(spark, folder):
+def test_a_stopped_backfill_carries_on(spark, folder):
+    sightings = history(spark, (ours(price=n, date_of_extraction=day(n)) for n in range(1, 7)))
+    stream = LatestPrices(folder)
+    with pytest.raises(StreamingQueryException), stop_at(stream.prices):
+        stream.backfill(sightings, "listing_id")
+    LatestPrices(folder).backfill(sightings, "listing_id")
+    latest = folder.read_table("latest_prices").select("weighted_average_price", "sightings")
+    assert latest.collect() == [(6, 6)]
+
+
+@pytest.mark.parametrize("batches", [1, 6], ids=["all loads at once", "load by load"])
+def test_alerts_on_a_change_and_ignores_stale_rows(spark, folder, batches):
     def load(number, snapshot, price):
         when = {"loaded_at": day(number), "date_of_extraction": day(snapshot)}
         return [ours(price=price, available_seats=39, **when), *rivals(700, **when)]
@@ -80,7 +92,7 @@ def test_alerts_on_a_change_and_ignores_stale_rows(spark, folder):
     loads = [load(11, 2, 900), load(12, 3, 900), load(13, 1, 700), load(14, 4, 900)]
     loads += [load(15, 5, 700), load(16, 6, 900)]
     stream = UrgentAlerts(folder)
-    stream.backfill(history(spark, sum(loads, [])), "loaded_at", batches=2)
+    stream.backfill(history(spark, sum(loads, [])), "loaded_at", batches)
     alerts = by_key(stream.alerts.read(), "loaded_at")
     assert {when: row["previous_label"] for when, row in alerts.items()} == {
         day(11): None,
@@ -135,5 +147,8 @@ def test_every_dropped_file_gets_its_own_run_and_one_notice(spark, tmp_path, mul
     notices = by_key(drops.notices.read(), "drop_id")
     assert len(notices) == 6 and notices[3]["missing_columns"] == ["Route Number"]
     assert {drop_id for drop_id, row in notices.items() if row["status"] == "refused"} == {3, 5}
+    assert main(["export", folder.path, "completion_notices"]) == 0
+    exported = by_key(folder.read_csv("completion_notices"), "drop_id")
+    assert exported["3"]["missing_columns"] == "Route Number"
     assert [path.name for path in inbox.iterdir()] == ["_archive"]
     assert len(list(inbox.glob("_archive/*/*"))) == 7
