@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from farefence.config import DEFAULTS, PricingConfig
 from farefence.functions.labels import translate
 from farefence.operators.ordering import first_rows
-from farefence.operators.profiling import value_ranges
+from farefence.operators.profiling import constant_among, value_ranges
 from farefence.schema import FLAG_COLUMNS, LISTING_KEY, PRICE, SNAPSHOT
 from farefence.stages.ingest import (
     LINEAGE_COLUMNS,
@@ -35,8 +35,6 @@ CHECKS = {
     "own": "kept rows are our own listings",
 }
 
-_SCREENED_ROWS = 1000
-
 
 def with_journey_date(raw: DataFrame) -> DataFrame:
     """The typed rows that have a journey date, which are the ones that the audits look at."""
@@ -64,18 +62,9 @@ def find_constant_columns(raw: DataFrame) -> DataFrame:
 
 
 def constant_column_names(raw: DataFrame, protect: Sequence[str] = ()) -> list[str]:
-    """The columns, other than those in ``protect``, that are constant over all of ``raw``.
-
-    A column that varies within a few rows varies for good, so the pass over the whole table
-    reads only the columns that survive that screening.
-    """
-    rows = _comparable(raw)
-    names = [name for name in raw.columns if name not in (*LINEAGE_COLUMNS, *protect)]
-    for part in (rows.limit(_SCREENED_ROWS), rows):
-        if names:
-            constant = value_ranges(part, names).where("lowest <=> highest")
-            names = [row.column_name for row in constant.collect()]
-    return names
+    """The columns, other than those in ``protect``, that are constant over all of ``raw``."""
+    tested = [name for name in raw.columns if name not in (*LINEAGE_COLUMNS, *protect)]
+    return constant_among(_comparable(raw), tested)
 
 
 def find_duplicate_keys(raw: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from farefence.operators.quantiles import exact_quantiles
 from farefence.operators.skew import Salt, find_hot_keys, salted_join
 from farefence.sources.workspace import materialize
 from farefence.stages.markets import SLOT, Markets
-from farefence.stages.peers import pair_with_peers, with_peer_counts
+from farefence.stages.peers import own_side_of_pairs, pair_with_peers
 from farefence.stages.urgency import priority_order, score_markets, summary_metrics
 
 PEER_DETAIL_ROWS = 5000
@@ -128,12 +128,12 @@ def first_pairs(pairs: DataFrame, count: int = PEER_DETAIL_ROWS) -> DataFrame:
 
 def first_pairs_of(markets: Markets, count: int = PEER_DETAIL_ROWS) -> DataFrame:
     """``first_pairs`` of all peer pairs, forming only those of the listings that make the page."""
-    matched = with_peer_counts(markets).where("peer_count > 0")
-    leading = materialize(matched.orderBy("listing_id").limit(count))
-    sizes = sorted(leading.select("listing_id", "peer_count").collect())
+    matched = own_side_of_pairs(markets).where("peer_group_size > 0")
+    leading = materialize(matched.orderBy("own_listing_id").limit(count))
+    sizes = sorted(leading.select("own_listing_id", "peer_group_size").collect())
     filled = itertools.accumulate(size for _, size in sizes)
-    needed = 1 + sum(pairs < count for pairs in filled)
-    return first_pairs(pair_with_peers(markets, leading.orderBy("listing_id").limit(needed)), count)
+    needed = leading.orderBy("own_listing_id").limit(1 + sum(pairs < count for pairs in filled))
+    return first_pairs(pair_with_peers(markets, needed), count)
 
 
 def work_lists(scored: DataFrame) -> DataFrame:

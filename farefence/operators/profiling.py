@@ -13,6 +13,8 @@ from farefence.sources.workspace import materialize
 
 NULL_WARNING_PERCENT = 10
 
+_HASHED = "if({0} IS NULL, NULL, xxhash64({0}))"
+_SCREENED_ROWS = 1000
 _DESCRIBED_QUANTILES = {
     "min_value": 0.0,
     "q1_value": 0.25,
@@ -75,15 +77,28 @@ def value_ranges(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()
     The two are equal, or both null, for a constant column. Unlike a distinct count they take no
     shuffle of the values, and the ranges of groups merge into that of the whole.
     """
-    hashed = "if({0} IS NULL, NULL, xxhash64({0}))"
     measures = {
-        "lowest": f"min({hashed})",
-        "highest": f"max({hashed})",
+        "lowest": f"min({_HASHED})",
+        "highest": f"max({_HASHED})",
         "null_rows": "count_if({0} IS NULL)",
     }
     return profile_columns(rows, columns, measures, by)
 
 
+def constant_among(rows: DataFrame, columns: Sequence[str]) -> list[str]:
+    """Those of the columns that have at most one distinct non-null value in the whole table.
+
+    A column that varies within a few rows varies for good, so the pass over all rows reads only
+    the columns that survive that screening.
+    """
+    screened = rows.selectExpr(*(_HASHED.format(quoted(c)) for c in columns)).take(_SCREENED_ROWS)
+    suspects = [c for n, c in enumerate(columns) if len({row[n] for row in screened} - {None}) < 2]
+    if not suspects:
+        return []
+    constant = value_ranges(rows, suspects).where("lowest <=> highest")
+    return [row.column_name for row in constant.collect()]
+
+
 def count_values(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """How often each non-null value occurs in each of several text columns."""
     cells = F.map_from_arrays(F.lit(list(columns)), F.array(*columns.values()))

@@ -132,13 +132,9 @@ def with_peer_counts(markets: Markets) -> DataFrame:
     return keyed.onto_own(slots, ["market", "departure"]).drop("departure")
 
 
-def pair_with_peers(markets: Markets, own: DataFrame | None = None) -> DataFrame:
-    """One row per own listing and peer. The listings need ``operator_size``.
-
-    ``own`` may be some of the rows of ``with_peer_counts``, to pair only these.
-    """
-    own = with_peer_counts(markets) if own is None else own
-    ours = own.selectExpr(
+def own_side_of_pairs(markets: Markets) -> DataFrame:
+    """What each own listing brings to its pairs, including how many there will be."""
+    return with_peer_counts(markets).selectExpr(
         *SLOT,
         "listing_id AS own_listing_id",
         "day_type",
@@ -148,6 +144,14 @@ def pair_with_peers(markets: Markets, own: DataFrame | None = None) -> DataFrame
         "window_used_mins",
         "peer_count AS peer_group_size",
     )
+
+
+def pair_with_peers(markets: Markets, ours: DataFrame | None = None) -> DataFrame:
+    """One row per own listing and peer. The listings need ``operator_size``.
+
+    ``ours`` may be some of the rows of ``own_side_of_pairs``, to pair only these.
+    """
+    ours = own_side_of_pairs(markets) if ours is None else ours
     theirs = markets.competitors.selectExpr(
         *SLOT,
         "listing_id AS competitor_listing_id",

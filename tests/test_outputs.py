@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from farefence.analyses import ingestion
 from farefence.analyses.calibration import compare_scenarios
 from farefence.config import PricingConfig
+from farefence.operators import profiling
 from farefence.plans import audits, pricing
 from farefence.schema import LISTING_COLUMNS, STAGE_INPUTS
 from farefence.stages.features import FEATURE_COLUMNS
@@ -18,7 +19,7 @@ from tests.builders import frame, history, ours, scraped
 
 
 def test_constant_columns_are_found_beyond_the_screened_rows_unless_protected(spark, monkeypatch):
-    monkeypatch.setattr(ingestion, "_SCREENED_ROWS", 2)
+    monkeypatch.setattr(profiling, "_SCREENED_ROWS", 2)
     rows = [
         scraped(ours()),
         scraped(ours(), is_ac="1", bus_type=None),
