@@ -2,6 +2,8 @@
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -47,11 +49,15 @@ class FileSystem:
             stream.close()
 
     def create_json(self, path: str, content: Any) -> None:
-        """Write a new JSON file, which appears whole or not at all."""
+        """Write a new JSON file."""
+        self.create(path, json.dumps(content).encode())
+
+    def create(self, path: str, content: bytes) -> None:
+        """Write a new small file, which appears whole or not at all."""
         draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
         stream = self._hadoop.create(self._path(draft))
         try:
-            stream.write(json.dumps(content).encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(draft, path)
@@ -63,6 +69,16 @@ class FileSystem:
         self._hadoop.deleteOnExit(self._path(folder))
         return folder
 
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """Create a uniquely named folder that is removed when the block ends."""
+        folder = f"{parent}/{uuid.uuid4().hex}"
+        self.make_folder(folder)
+        try:
+            yield folder
+        finally:
+            self._hadoop.delete(self._path(folder), True)
+
 
 class Journal:
     """A small JSON document kept as numbered versions, of which the newest counts.

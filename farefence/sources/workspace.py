@@ -2,14 +2,19 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from farefence.sources.filesystem import FileSystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scratch_folders: dict[tuple[str, str], str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,12 +38,29 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def scratch_path(spark: SparkSession) -> str:
-    """An unused path in the shared folder, which is removed when the application ends."""
+    """An unused path in the shared folder, removed when its scope or the application ends."""
+    return f"{_scope_folder.get() or application_folder(spark)}/{uuid.uuid4().hex}"
+
+
+def application_folder(spark: SparkSession) -> str:
+    """This application's part of the shared folder, which is removed when it ends."""
     application, parent = spark.sparkContext.applicationId, shared_folder(spark)
     if (application, parent) not in _scratch_folders:
         folder = FileSystem(spark, parent).new_temporary_folder(parent, "scratch")
         _scratch_folders[application, parent] = folder
-    return f"{_scratch_folders[application, parent]}/{uuid.uuid4().hex}"
+    return _scratch_folders[application, parent]
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables made inside the block when it ends, as after a micro-batch."""
+    parent = application_folder(spark)
+    with FileSystem(spark, parent).temporary_folder(parent) as folder:
+        outer = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
 
 
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
@@ -47,7 +69,23 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     This cuts the lineage, survives the loss of any executor, and lets each later pass read only
     the columns it needs.
     """
-    spark = rows.sparkSession
+    return _store(rows, scratch_path(rows.sparkSession), partition_by)
+
+
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``compute`` returns, and remove the scratch tables that it needed on the way."""
     path = scratch_path(spark)
-    rows.write.parquet(path, partitionBy=partition_by)
+    with scratch_scope(spark):
+        return _store(compute(), path)
+
+
+def _store(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Write a table. Nothing reads its shuffle files afterwards, so they are released at once."""
+    spark = rows.sparkSession
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        rows.write.parquet(path, partitionBy=partition_by)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
     return spark.read.schema(rows.schema).parquet(path)
