@@ -33,11 +33,11 @@ def flag_every_operator(featured: DataFrame, config: PricingConfig = DEFAULTS) -
     """Per operator, how many of its listings lie inside and outside the market's fence."""
     everyone = featured.withColumn("is_own", F.lit(False))
     markets = Markets.of(everyone, config, fan_out=_PEERS_PER_LISTING)
-    is_crowded = markets.crowded.is_hot
-    per_slot = _benchmark_by_pairing(Markets(markets.listings.where(~is_crowded), config))
+    small, crowded = markets.crowded.split(markets.listings)
+    per_slot = _benchmark_by_pairing(Markets(small, config))
     if markets.crowded:
-        crowded = replace(markets, listings=markets.listings.where(is_crowded))
-        per_slot = per_slot.unionByName(_benchmark_by_subtraction(crowded))
+        by_subtraction = _benchmark_by_subtraction(replace(markets, listings=crowded))
+        per_slot = per_slot.unionByName(by_subtraction)
 
     benchmarks = salted_join(
         markets.listings.withColumnsRenamed({"price": "own_price", "bus_score": "own_bus_score"}),

@@ -25,10 +25,10 @@ def trim_markets(featured: DataFrame, config: PricingConfig = DEFAULTS) -> DataF
         F.struct(*MARKET_KEY).alias("market"), F.col(PRICE).alias("price")
     )
     crowded = find_hot_keys(prices, ["market"])
-    trimmed = _trim_in_rows(prices.where(~crowded.is_hot), config.iqr_multiplier)
+    small, large = crowded.split(prices)
+    trimmed = _trim_in_rows(small, config.iqr_multiplier)
     if crowded:
-        large = _trim_across_tasks(prices.where(crowded.is_hot), config.iqr_multiplier)
-        trimmed = trimmed.unionByName(large)
+        trimmed = trimmed.unionByName(_trim_across_tasks(large, config.iqr_multiplier))
     return trimmed.selectExpr("market.*", "* EXCEPT (market)")
 
 

@@ -19,7 +19,8 @@ from farefence.sources.workspace import materialize
 Order = Sequence[str | Column]
 
 _SLICE = "_slice"
-_MAX_SLICES = 10_000
+# Up to this many cut points are written into the plan.
+INLINE_CUTS = 10_000
 _SAMPLES_PER_SLICE = 20
 _EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
@@ -32,12 +33,15 @@ def _sort_key(order: Order) -> Column:
 def _slice_in_order(table: DataFrame, order: Order) -> tuple[DataFrame, int]:
     """Add the number of each row's slice, and tell how many slices there are.
 
-    The cut points become constants of the plan, so every pass and every retried task agrees on
-    them, which a range shuffle does not promise.
+    Every pass must agree on the slices, which a range shuffle does not promise. So the cut points
+    become constants of the plan or, if they are too many for that, the sliced rows are stored.
     """
     spark, size = table.sparkSession, table.count()
     busy_cores = min(spark.sparkContext.defaultParallelism, size // _SAMPLES_PER_SLICE)
-    slices = min(max(busy_cores, size // max_group_rows(spark) + 1), _MAX_SLICES)
+    slices = max(busy_cores, size // max_group_rows(spark) + 1)
+    if slices > INLINE_CUTS:
+        ranges = table.repartitionByRange(slices, *order)
+        return materialize(ranges.withColumn(_SLICE, F.spark_partition_id())), slices
     key, wanted = _sort_key(order), slices * _SAMPLES_PER_SLICE
     keys = table.select(key.alias("key"))
     sample = (
@@ -105,8 +109,9 @@ def running_totals(
         columns[f"total_{name}"] = F.sum(amount).over(to_the_end)
     if not hot:
         return rows.withColumns(columns)
-    split = _sliced_running_totals(materialize(rows.where(hot.is_hot)), keys, order, amounts)
-    return rows.where(~hot.is_hot).withColumns(columns).unionByName(split)
+    small, large = hot.split(rows)
+    split = _sliced_running_totals(materialize(large), keys, order, amounts)
+    return small.withColumns(columns).unionByName(split)
 
 
 def _sliced_running_totals(
@@ -151,11 +156,11 @@ def with_neighbours(
     if not hot:
         return rows.withColumns(neighbours)
 
-    ranked = rank_within(materialize(rows.where(hot.is_hot)), keys, order, "_place", hot)
+    small, large = hot.split(rows)
+    ranked = rank_within(materialize(large), keys, order, "_place", hot)
     split = ranked = materialize(ranked.withColumn("_group", F.struct(*keys)))
     for name, step in (("previous", 1), ("next", -1)):
         place = (F.col("_place") + step).alias("_place")
         neighbour = ranked.select("_group", place, values.alias(name))
         split = split.join(neighbour, ["_group", "_place"], "left")
-    whole = rows.where(~hot.is_hot).withColumns(neighbours)
-    return whole.unionByName(split.drop("_group", "_place"))
+    return small.withColumns(neighbours).unionByName(split.drop("_group", "_place"))

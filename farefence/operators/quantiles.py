@@ -43,11 +43,13 @@ def exact_quantiles(
     """
     hot = find_hot_keys(rows, keys) if hot is None else hot
     frequency = F.col(weight) if weight else F.lit(1)
-    in_memory = F.when(~hot.is_hot, F.col(value)) if hot else F.col(value)
+    rows = hot.with_pieces(rows, "_group_pieces")
+    in_memory = F.when(F.col("_group_pieces") == 1, F.col(value))
     quantiles = F.percentile(in_memory, [float(p) for p in fractions.values()], frequency)
     groups = rows.groupBy(*keys).agg(quantiles.alias("_quantiles"), *also)
     if hot:
-        ranked = _ranked_quantiles(rows.where(hot.is_hot), keys, value, frequency, fractions)
+        large = rows.where("_group_pieces > 1")
+        ranked = _ranked_quantiles(large, keys, value, frequency, fractions)
         groups = (
             groups.join(ranked, F.struct(*keys) == F.col("_group"), "left")
             .withColumn("_quantiles", F.coalesce("_ranked", "_quantiles"))

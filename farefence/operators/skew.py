@@ -7,6 +7,7 @@ keys count as hot changes how work is laid out, never a result.
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -14,18 +15,17 @@ from pyspark.sql import functions as F
 
 from farefence.operators.relational import named
 from farefence.session import shuffle_partitions
+from farefence.sources.workspace import materialize
 
 GROUP_ROWS_SETTING = "spark.farefence.maxGroupRows"
 BROADCAST_BYTES_SETTING = "spark.farefence.maxBroadcastBytes"
 DEFAULT_GROUP_ROWS = 100_000
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 
-# A key beyond this many heaviest ones holds less than a thousandth of the rows.
-MAX_LISTED_KEYS = 1000
+# Up to this many hot keys are written into the plan. Further ones are looked up in a table.
+INLINE_KEYS = 1000
 # A key right at the limit shows up this often in the sample, which sizes it to a few percent.
 _SAMPLED_ROWS_AT_LIMIT = 400
-# Several pieces per task even out the collisions of hash partitioning.
-_PIECES_PER_TASK = 4
 # No row takes less, so a row count is enough to rule out broadcasting a large table.
 _SMALLEST_ROW_BYTES = 16
 
@@ -37,44 +37,57 @@ def max_group_rows(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The heaviest values of a key, by hash, with the number of pieces to cut each into.
+    """The hot values of a key, by hash, with the number of pieces to cut each into.
 
-    It is false if there are none. ``more`` tells that further keys may be hot but are not listed.
+    It is false if there are none. The ``heaviest`` become constants of the plan. If there are
+    more, all of them are in the stored table ``sizes``, as ``_hash`` and ``_pieces``.
     """
 
     key: Sequence[str] = ()
-    pieces_by_hash: Mapping[int, int] = field(default_factory=dict)
-    more: bool = False
+    heaviest: Mapping[int, int] = field(default_factory=dict)
+    sizes: DataFrame | None = None
 
     def __bool__(self) -> bool:
-        return bool(self.pieces_by_hash) or self.more
+        return bool(self.heaviest) or self.sizes is not None
 
     def __or__(self, other: Self) -> Self:
-        pieces = {**self.pieces_by_hash, **other.pieces_by_hash}
-        return HotKeys(self.key or other.key, pieces, self.more or other.more)
+        sizes = other.sizes if self.sizes is None else self.sizes
+        if self.sizes is not None and other.sizes is not None:
+            both = self.sizes.unionByName(other.sizes).groupBy("_hash")
+            sizes = materialize(both.agg(F.max("_pieces").alias("_pieces")))
+        return HotKeys(self.key or other.key, {**self.heaviest, **other.heaviest}, sizes)
+
+    def with_pieces(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the number of pieces of each row's key, which is 1 unless the key is hot."""
+        if self.sizes is None:
+            return rows.withColumn(name, self._inline_pieces)
+        # The heaviest keys need no lookup, so they are scattered and cannot skew this join.
+        code = F.when(F.col(name) > 1, F.spark_partition_id()).otherwise(F.xxhash64(*self.key))
+        return (
+            rows.withColumn(name, self._inline_pieces)
+            .withColumn("_hash", code)
+            .join(self._lookup, "_hash", "left")
+            .withColumn(name, F.expr(f"if({name} > 1, {name}, coalesce(_pieces, 1))"))
+            .drop("_hash", "_pieces")
+        )
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of the small keys, and those of the hot ones."""
+        sized = self.with_pieces(rows, "_split")
+        return sized.where("_split = 1").drop("_split"), sized.where("_split > 1").drop("_split")
 
     @property
-    def is_hot(self) -> Column:
-        """True for every row whose key may be hot."""
-        if self.more or not self.pieces_by_hash:
-            return F.lit(self.more)
-        return F.expr(self._is_listed)
-
-    @property
-    def pieces(self) -> Column:
-        """The number of pieces for a row's key; 1 unless it is listed."""
-        if not self.pieces_by_hash:
+    def _inline_pieces(self) -> Column:
+        if not self.heaviest:
             return F.lit(1)
-        entries = ", ".join(f"{code}L, {count}" for code, count in self.pieces_by_hash.items())
-        return F.expr(f"if({self._is_listed}, map({entries})[{self._hash}], 1)")
+        code = f"xxhash64({', '.join(self.key)})"
+        codes = ", ".join(f"{listed}L" for listed in self.heaviest)
+        entries = ", ".join(f"{listed}L, {count}" for listed, count in self.heaviest.items())
+        return F.expr(f"if({code} IN ({codes}), map({entries})[{code}], 1)")
 
-    @property
-    def _hash(self) -> str:
-        return f"xxhash64({', '.join(self.key)})"
-
-    @property
-    def _is_listed(self) -> str:
-        return f"{self._hash} IN ({', '.join(f'{code}L' for code in self.pieces_by_hash)})"
+    @cached_property
+    def _lookup(self) -> DataFrame:
+        return broadcast_if_small(self.sizes)
 
 
 NO_HOT_KEYS = HotKeys()
@@ -92,23 +105,23 @@ def find_hot_sides(
     rows: DataFrame, key: Sequence[str], side: Column, fan_out: int = 1
 ) -> tuple[HotKeys, HotKeys]:
     """The hot keys among the rows where ``side`` holds and among the others, in one pass."""
-    spark = rows.sparkSession
-    limit = max(max_group_rows(spark) // fan_out, 1)
+    limit = max(max_group_rows(rows.sparkSession) // fan_out, 1)
     fraction = min(_SAMPLED_ROWS_AT_LIMIT / limit, 1.0)
-    heaviest = (
+    sizes = (
         rows.sample(fraction=fraction, seed=0)
-        .groupBy(side.alias("side"), F.xxhash64(*key))
-        .count()
-        .where(f"count > {limit * fraction}")
-        .orderBy(F.desc("count"))
-        .take(MAX_LISTED_KEYS + 1)
+        .groupBy(side.alias("side"), F.xxhash64(*key).alias("_hash"))
+        .agg(F.ceil(F.count("*") / (limit * fraction)).cast("int").alias("_pieces"))
+        .where("_pieces > 1")
     )
-    most_pieces = _PIECES_PER_TASK * shuffle_partitions(spark)
-    pieces = {True: {}, False: {}}
-    for holds, code, count in heaviest[:MAX_LISTED_KEYS]:
-        pieces[holds][code] = min(math.ceil(count / fraction / limit), most_pieces)
-    more = len(heaviest) > MAX_LISTED_KEYS
-    return HotKeys(key, pieces[True], more), HotKeys(key, pieces[False], more)
+    heaviest = sizes.orderBy(F.desc("_pieces"), "_hash").take(INLINE_KEYS + 1)
+    stored = materialize(sizes) if len(heaviest) > INLINE_KEYS else None
+
+    def of_side(wanted: bool) -> HotKeys:
+        inline = {code: pieces for holds, code, pieces in heaviest[:INLINE_KEYS] if holds == wanted}
+        table = None if stored is None else stored.where(F.col("side") == wanted).drop("side")
+        return HotKeys(key, inline, table)
+
+    return of_side(True), of_side(False)
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -158,10 +171,10 @@ def salted_join(
 def _deal_out(
     crowded: DataFrame, other: DataFrame, salt: Salt, name: str
 ) -> tuple[DataFrame, DataFrame]:
-    pieces = salt.hot.pieces
+    crowded, other = salt.hot.with_pieces(crowded, name), salt.hot.with_pieces(other, name)
     return (
-        crowded.withColumn(name, F.pmod(F.hash(*salt.spread_by), pieces)),
-        other.withColumn(name, F.explode(F.sequence(F.lit(0), pieces - 1))),
+        crowded.withColumn(name, F.pmod(F.hash(*salt.spread_by), name)),
+        other.withColumn(name, F.explode(F.sequence(F.lit(0), F.col(name) - 1))),
     )
 
 
@@ -186,6 +199,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     return (table.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0) < limit
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a stored table for broadcasting if it measures small enough."""
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,

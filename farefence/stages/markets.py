@@ -12,6 +12,7 @@ departure band and salted.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
@@ -93,7 +94,7 @@ class Markets:
         """Everybody else's listings that have a price to compare."""
         return self.listings.where("NOT is_own AND price IS NOT NULL")
 
-    @property
+    @cached_property
     def crowded(self) -> HotKeys:
         """The markets in which either side needs splitting."""
         return self.many_own | self.many_competitors
@@ -162,8 +163,8 @@ class Markets:
             minute, window = F.col("minute"), F.greatest("window_used_mins", F.lit(0))
             bands = F.sequence(self._band(minute - window), self._band(minute + window))
             joined = salted_join(
-                slots.withColumn("band", F.explode(bands)),
-                offers.withColumn("band", self._band(F.col("peer_minute"))),
+                self._with_band(slots, F.explode(bands)),
+                self._with_band(offers, self._band(F.col("peer_minute"))),
                 ["market", "band", *same],
                 slot_salt,
                 Salt(self.many_competitors, spread_by),
@@ -177,7 +178,11 @@ class Markets:
         config = self.config
         width = max(config.departure_window_mins, config.departure_window_relaxed_mins, 1)
         band = F.floor(minute / width)
-        return band if self.banded else F.when(self.crowded.is_hot, band).otherwise(0)
+        return band if self.banded else F.when(F.col("market_pieces") > 1, band).otherwise(0)
+
+    def _with_band(self, rows: DataFrame, band: Column) -> DataFrame:
+        sized = rows if self.banded else self.crowded.with_pieces(rows, "market_pieces")
+        return sized.withColumn("band", band).drop("market_pieces")
 
     def onto_own(self, per_slot: DataFrame, on: Sequence[str] = SLOT) -> DataFrame:
         """Every own listing, with the columns of its slot's row or nulls if it has none."""

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from farefence.operators import skew
+from farefence.operators import ordering, skew
 from farefence.operators.components import connected_components
 from farefence.operators.ordering import first_rows, number_rows, running_totals, with_neighbours
 from farefence.operators.quantiles import exact_quantiles
@@ -37,15 +37,30 @@ def largest_task(rows) -> int:
 
 def test_finds_exactly_the_large_groups(spark, splitting):
     hot = find_hot_keys(table(splitting), ["key"])
-    assert {row.key for row in table(splitting).where(hot.is_hot).collect()} == {"hot", None}
+    assert {row.key for row in hot.split(table(splitting))[1].collect()} == {"hot", None}
     assert not find_hot_keys(table(spark), ["key"])
 
 
-def test_takes_all_keys_for_hot_when_there_are_too_many_to_list(splitting, monkeypatch):
-    monkeypatch.setattr(skew, "MAX_LISTED_KEYS", 1)
-    hot = find_hot_keys(table(splitting), ["key"])
-    assert len(hot.pieces_by_hash) == 1
-    assert table(splitting).where(hot.is_hot).count() == len(ROWS)
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
+def test_splits_every_hot_key_and_no_small_one_however_many_there_are(spark, broadcast_bytes):
+    session = spark.newSession()
+    session.conf.set(skew.GROUP_ROWS_SETTING, 10)
+    session.conf.set(skew.BROADCAST_BYTES_SETTING, broadcast_bytes)
+    rows = session.range(38_000).selectExpr("id", "if(id < 33000, id % 1100, id) AS key")
+    hot = find_hot_keys(rows, ["key"])
+    pieces = hot.with_pieces(rows, "pieces").groupBy("pieces").agg(F.count_distinct("key"))
+    assert dict(pieces.collect()) == {3: 1100, 1: 5000}
+    assert [part.count() for part in (hot | hot).split(rows)] == [5000, 33_000]
+
+    totals = running_totals(rows, ["key"], ["id"], {"n": F.lit(1)}, hot)
+    assert totals.where("running_n <> if(id < 33000, id DIV 1100 + 1, 1)").isEmpty()
+    keys = rows.select("key").distinct()
+    assert salted_join(rows, keys, ["key"], Salt(hot, ["id"])).count() == 38_000
+
+
+def test_a_key_gets_as_many_pieces_as_its_size_calls_for(splitting):
+    rows = splitting.range(8000).selectExpr("'all' AS key")
+    assert list(find_hot_keys(rows, ["key"]).heaviest.values()) == [8000 // 40]
 
 
 def test_salted_join_forms_each_pair_once_and_spreads_them(splitting):
@@ -76,7 +91,9 @@ def test_broadcasts_only_what_measures_small(spark, splitting):
     assert not skew.fits_broadcast(table(splitting))
 
 
-def test_numbers_rows_in_order_across_tasks(either):
+@pytest.mark.parametrize("inline_cuts", [2, ordering.INLINE_CUTS])
+def test_numbers_rows_in_order_across_tasks(either, monkeypatch, inline_cuts):
+    monkeypatch.setattr(ordering, "INLINE_CUTS", inline_cuts)
     numbered = number_rows(table(either), [-F.col("value"), "id"], "place")
     expected = sorted(ROWS, key=lambda row: (row[2] is not None, -(row[2] or 0), row[0]))
     places = [(place, row[0]) for place, row in enumerate(expected, start=1)]
