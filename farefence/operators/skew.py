@@ -26,8 +26,6 @@ DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 INLINE_KEYS = 1000
 # A key right at the limit shows up this often in the sample, which sizes it to a few percent.
 _SAMPLED_ROWS_AT_LIMIT = 400
-# No row takes less, so a row count is enough to rule out broadcasting a large table.
-_SMALLEST_ROW_BYTES = 16
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -192,9 +190,9 @@ def with_group_totals(
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a stored table against the broadcast limit."""
+    """Measure a stored table against the broadcast limit, unless its files already exceed it."""
     limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    if table.count() * _SMALLEST_ROW_BYTES >= limit:
+    if table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() >= limit:
         return False
     return (table.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0) < limit
 

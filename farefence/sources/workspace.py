@@ -80,12 +80,14 @@ def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) ->
 
 
 def _store(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Write a table. Nothing reads its shuffle files afterwards, so they are released at once."""
+    """Write a table, and have its shuffle files released unless the caller chose otherwise."""
     spark = rows.sparkSession
-    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
-    try:
+    if spark.conf.get(_SHUFFLE_CLEANUP_SETTING, None) is not None:
         rows.write.parquet(path, partitionBy=partition_by)
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+    else:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+        try:
+            rows.write.parquet(path, partitionBy=partition_by)
+        finally:
+            spark.conf.unset(_SHUFFLE_CLEANUP_SETTING)
     return spark.read.schema(rows.schema).parquet(path)
