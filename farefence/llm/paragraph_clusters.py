@@ -13,9 +13,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farefence.llm.clustering import cluster_links
 from farefence.llm.minhash import similar_groups
 from farefence.llm.tasks import map_batches
-from farefence.operators.components import connected_components
 from farefence.operators.skew import join_lookup
 from farefence.sources.workspace import materialize
 
@@ -45,8 +45,7 @@ def cluster_paragraphs(
     )
     placed = join_lookup(members, buckets, ["band"], ["digest"])
     tiles = placed.select("digest", F.struct("band", _block_among("blocks")).alias("tile"))
-    links = _verify(tiles.join(paragraphs, "digest"), threshold)
-    clusters = materialize(connected_components(links))
+    clusters = cluster_links(_verify(tiles.join(paragraphs, "digest"), threshold))
     if buckets.where("blocks > 1").isEmpty():
         return clusters
 
@@ -61,7 +60,7 @@ def cluster_paragraphs(
     further = materialize(_verify(tiles.join(known, "digest"), threshold).where("a <> b"))
     if further.isEmpty():
         return clusters
-    return materialize(connected_components(clusters.toDF("a", "b").unionByName(further)))
+    return cluster_links(clusters.toDF("a", "b").unionByName(further))
 
 
 def _places() -> Column:
