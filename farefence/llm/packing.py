@@ -79,9 +79,8 @@ def cut_pieces(docs: DataFrame, encoder: TextEncoder, capacity: Capacity = Capac
     step = capacity.longest_piece
 
     def cut(batch: pa.RecordBatch) -> list:
-        pieces = []
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), utf8(batch["text"]), strict=True):
-            ids = encoder(text)
+        pieces, encoded = [], encoder(utf8(batch["text"]))
+        for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded, strict=True):
             for number, start in enumerate(range(0, len(ids) // ID_BYTES, step)):
                 part = ids[start * ID_BYTES : (start + step) * ID_BYTES]
                 pieces.append((doc_id, number, start, len(part) // ID_BYTES, part))

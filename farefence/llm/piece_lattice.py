@@ -11,8 +11,6 @@ from typing import Self
 import numpy as np
 import sentencepiece
 
-from farefence.llm.tasks import ragged_range
-
 _BYTE_VALUES = 256
 
 
@@ -52,7 +50,7 @@ class Lattice:
 
     def __init__(self, vocabulary: Vocabulary, content: np.ndarray, lengths: np.ndarray) -> None:
         word_at = np.repeat(np.arange(len(lengths)), lengths)
-        bytes_before = ragged_range(lengths)
+        bytes_before = np.arange(len(content)) - (np.cumsum(lengths) - lengths)[word_at]
         bytes_left = lengths[word_at] - bytes_before
         starts, nodes = np.arange(len(content)), np.zeros(len(content), np.int64)
         edges, size = [np.zeros((3, 0), np.int64)], 0

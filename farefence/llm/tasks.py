@@ -3,7 +3,7 @@
 import io
 import uuid
 import zipfile
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
 from typing import Any
 
@@ -83,6 +83,14 @@ def map_batches(
     return rows.mapInArrow(apply, schema)
 
 
-def ragged_range(lengths: np.ndarray) -> np.ndarray:
-    """``arange(n)`` for each length ``n``, one after another."""
-    return np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+def in_chunks(items: Iterable, size_of: Callable[[Any], int], enough: int) -> Iterator[list]:
+    """Lists of consecutive items, each ending with the item that makes it large ``enough``."""
+    chunk, size = [], 0
+    for item in items:
+        chunk.append(item)
+        size += size_of(item)
+        if size >= enough:
+            yield chunk
+            chunk, size = [], 0
+    if chunk:
+        yield chunk

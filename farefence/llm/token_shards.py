@@ -10,7 +10,6 @@ import itertools
 import struct
 import uuid
 import zlib
-from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -21,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farefence.llm.simple8b import PackedIds
-from farefence.llm.tasks import Batches, map_batches, ship_library, utf8
+from farefence.llm.tasks import Batches, in_chunks, map_batches, ship_library, utf8
 from farefence.llm.tokenizing import ID_BYTES, ID_TYPE, TextEncoder
 from farefence.operators.ordering import running_totals
 from farefence.operators.skew import find_hot_keys
@@ -99,7 +98,7 @@ def read_token_shards(spark: SparkSession, folder: str) -> DataFrame:
 def format_shard(documents: list[_Document]) -> bytes:
     """The file for some documents' ids and tokens. Those without an id must come last."""
     doc_ids = [doc_id for doc_id, _ in documents if doc_id is not None]
-    lengths = [len(tokens) // ID_BYTES for _, tokens in documents]
+    lengths = list(map(_token_count, documents))
     ids = np.frombuffer(b"".join(tokens for _, tokens in documents), ID_TYPE)
     content = (
         _HEADER.pack(_MAGIC, len(documents), len(doc_ids))
@@ -133,10 +132,10 @@ def _write_range(batches: Batches, folder: str, encoder: TextEncoder, shard_toke
     files.create_dir(path)
     task, attempt = TaskContext.get().partitionId(), uuid.uuid4().hex[:12]
     documents = itertools.chain.from_iterable(
-        zip(batch["doc_id"].to_pylist(), map(encoder, utf8(batch["text"])), strict=True)
+        zip(batch["doc_id"].to_pylist(), encoder(utf8(batch["text"])), strict=True)
         for batch in batches
     )
-    for number, shard in enumerate(_fill_shards(documents, shard_tokens * ID_BYTES)):
+    for number, shard in enumerate(in_chunks(documents, _token_count, shard_tokens)):
         name = f"tokens-{task:07d}-{number:06d}-{attempt}.s8b"
         with files.open_output_stream(f"{path}/{name}") as stream:
             stream.write(format_shard(shard))
@@ -146,18 +145,10 @@ def _write_range(batches: Batches, folder: str, encoder: TextEncoder, shard_toke
                 "task": pa.array([task], pa.int32()),
                 "number": pa.array([number], pa.int32()),
                 "n_documents": [len(shard)],
-                "n_tokens": [sum(len(tokens) for _, tokens in shard) // ID_BYTES],
+                "n_tokens": [sum(map(_token_count, shard))],
             }
         )
 
 
-def _fill_shards(documents: Iterable[_Document], enough_bytes: int) -> Iterator[list[_Document]]:
-    shard, size = [], 0
-    for doc_id, tokens in documents:
-        shard.append((doc_id, tokens))
-        size += len(tokens)
-        if size >= enough_bytes:
-            yield shard
-            shard, size = [], 0
-    if shard:
-        yield shard
+def _token_count(document: _Document) -> int:
+    return len(document[1]) // ID_BYTES

@@ -1,25 +1,25 @@
 """Token ids of whole texts, from a vocabulary file of the ``tokenizers`` library."""
 
 import os
-import re
 import unicodedata
-from array import array
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from pathlib import Path
 from typing import Self
 
+import numpy as np
 from tokenizers import Tokenizer
 
+from farefence.llm.tasks import in_chunks
+
 # Ids travel as little-endian unsigned 32-bit integers.
 ID_TYPE = "<u4"
 ID_BYTES = 4
 
-_REMEMBERED_WORDS = 600_000
-_LONGEST_REMEMBERED_WORD = 40
+_CHUNK_BYTES = 2**17
 _LATIN_LETTERS = [c for c in map(chr, range(0x250)) if unicodedata.category(c) in ("Lu", "Ll")]
-_STOP_AFTER_LETTER = re.compile(rb"[.,](?<=[a-z].)")
-_PROBE = "It's  Über-size,\tsee.. a.b\x0bc\x0cd\r\n\n 12,5 naïve ß 中文 (x), A"
+_PROBE = "It's  Über-size,\tsee.. a.b\x0bc\x0cd\r\n\n 12,5 naïve ß. ×. 中文 (x), A"
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -29,7 +29,7 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
 
 @dataclass(frozen=True)
 class TextEncoder:
-    """Turns UTF-8 text into its ids, without special tokens, followed by ``end_id``.
+    """Turns each UTF-8 text into its ids, without special tokens, followed by ``end_id``.
 
     It carries the tokenizer's definition with it, so executors need no copy of the file.
     """
@@ -42,35 +42,49 @@ class TextEncoder:
         """Load a tokenizer's JSON file."""
         return cls(Path(path).read_text(encoding="utf-8"), end_id)
 
-    def __call__(self, text: bytes) -> bytes:
-        return _loaded(self.definition).encode(text) + self.end_id.to_bytes(ID_BYTES, "little")
+    def __call__(self, texts: Iterable[bytes]) -> Iterator[bytes]:
+        tokenizer, end = _loaded(self.definition), self.end_id.to_bytes(ID_BYTES, "little")
+        for chunk in in_chunks(texts, len, _CHUNK_BYTES):
+            yield from (ids.tobytes() + end for ids in tokenizer.encode(chunk))
 
 
-class _WordCache(dict[bytes, bytes]):
-    """The ids of the words seen so far.
+class _WordwiseTokenizer:
+    """Sends a word through the tokenizer only if its ids are not remembered.
 
-    A tokenizer that drops white space and parts letters from punctuation encodes each word on its
-    own, so a word has to go through it only once. Any other tokenizer is given whole texts.
+    That is exact for a tokenizer that drops white space and parts letters from punctuation, as it
+    encodes each word on its own. Any other is found out by a probe, and is given whole texts.
     """
 
     def __init__(self, definition: str) -> None:
-        super().__init__()
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._model = self._tokenizer.model
+        self._memory = _WordMemory()
         self._spelling = {ord(c): s[0] for c in _LATIN_LETTERS if len(s := self._spell(c)) == 1}
         self._is_plain = frozenset(map(chr, self._spelling)).issuperset
-        self._is_wordwise = self._by_word(_PROBE.encode()) == self._whole(_PROBE)
-
-    def encode(self, text: bytes) -> bytes:
-        return self._by_word(text) if self._is_wordwise else self._whole(_decode(text))
-
-    def _by_word(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, _STOP_AFTER_LETTER.sub(rb" \g<0>", text).split()))
+        self._is_wordwise = self._by_word([_PROBE.encode()])[0].tolist() == self._whole(_PROBE)
+
+    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
+        if self._is_wordwise:
+            return self._by_word(texts)
+        return [np.array(self._whole(text.decode(errors="replace")), ID_TYPE) for text in texts]
+
+    def _by_word(self, texts: list[bytes]) -> list[np.ndarray]:
+        content = b" ".join([b"", *texts, b" " * _WordMemory.KEY_BYTES])
+        starts, ends = _word_ranges(np.frombuffer(content, np.uint8))
+        ids, offsets = self._memory.look_up(content, starts, ends, self._word)
+        text_ends = np.cumsum([len(text) + 1 for text in texts[:-1]])
+        return np.split(ids, offsets[starts.searchsorted(text_ends)])
+
+    def _word(self, word: bytes) -> list[int]:
+        text = word.decode(errors="replace")
+        if self._is_plain(text):
+            return [token.id for token in self._model.tokenize(text.translate(self._spelling))]
+        return self._whole(text)
 
-    def _whole(self, text: str) -> bytes:
-        return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+    def _whole(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
 
     def _spell(self, letter: str) -> list[str]:
         """A letter as the tokenizer's model gets to see it."""
@@ -78,22 +92,79 @@ class _WordCache(dict[bytes, bytes]):
         letter = normalizer.normalize_str(letter) if normalizer else letter
         return [part for part, _ in splitter.pre_tokenize_str(letter)] if splitter else [letter]
 
-    def __missing__(self, word: bytes) -> bytes:
-        text = _decode(word)
-        if self._is_plain(text):
-            tokens = self._model.tokenize(text.translate(self._spelling))
-            ids = array("I", [token.id for token in tokens]).tobytes()
-        else:
-            ids = self._whole(text)
-        if len(self) < _REMEMBERED_WORDS and len(word) <= _LONGEST_REMEMBERED_WORD:
-            self[word] = ids
-        return ids
 
+def _word_ranges(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where words start and end. Common punctuation after a letter is a word of its own."""
+    is_space = (codes == 0x20) | ((codes >= 0x09) & (codes <= 0x0D))
+    lowered = codes | 0x20
+    is_letter = (lowered >= ord("a")) & (lowered <= ord("z"))
+    is_letter[1:] |= (codes[:-1] == 0xC3) & (lowered[1:] != 0xB7)  # À to ÿ, but for × and ÷
+    is_mark = (codes >= ord("!")) & (codes <= ord("/")) & (codes != ord("'"))
+    parts = is_letter[:-1] & is_mark[1:]
+    starts = (is_space[:-1] & ~is_space[1:]) | parts
+    ends = (~is_space[:-1] & is_space[1:]) | parts
+    return np.flatnonzero(starts) + 1, np.flatnonzero(ends) + 1
+
+
+class _WordMemory:
+    """The ids of recent words, in arrays of fixed size so that many are looked up at once.
+
+    A word has one slot, chosen by hash, which holds its bytes and the range of its ids in a pool.
+    """
 
-def _decode(text: bytes) -> str:
-    return text.decode(errors="replace")
+    KEY_BYTES = 24
+    _SLOT_BITS = 21
+    _POOL_IDS = 2**23
+    _MIX = np.random.default_rng(0).integers(2**64, size=KEY_BYTES // 8, dtype=np.uint64) | 1
+    # By length, what fills a key after the word with a byte that UTF-8 never uses.
+    _PADDING = np.triu(np.full((KEY_BYTES + 1, KEY_BYTES), 0xFF, np.uint8)).view(np.uint64)
+
+    def __init__(self) -> None:
+        self._forget()
+
+    def look_up(
+        self, content: bytes, starts: np.ndarray, ends: np.ndarray, encode: Callable
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words in a row, and the offsets between the words."""
+        if self._used > self._POOL_IDS:
+            self._forget()
+        lengths = np.minimum(ends - starts, self.KEY_BYTES)
+        windows = np.ndarray(len(content) - self.KEY_BYTES, f"V{self.KEY_BYTES}", content, 0, 1)
+        keys = windows[starts].view(np.uint64).reshape(-1, 3) | self._PADDING.take(lengths, axis=0)
+        slots = ((keys ^ keys >> 29) @ self._MIX >> 64 - self._SLOT_BITS).view(np.int64)
+        entries = self._slots.take(slots, axis=0)
+        differs = entries[:, :3] != keys
+        is_long = lengths == self.KEY_BYTES
+        new = np.flatnonzero(differs[:, 0] | differs[:, 1] | differs[:, 2] | is_long)
+
+        words = [content[word] for word in map(slice, starts[new].tolist(), ends[new].tolist())]
+        entries[new] = np.column_stack([keys[new], self._add(words, encode)])
+        self._slots[slots[new]] = entries[new]
+
+        firsts, counts = (entries[:, 3] >> 32).view(np.int64), entries[:, 3].astype(np.uint32)
+        offsets = np.append(0, np.cumsum(counts, dtype=np.int64))
+        places = np.repeat(firsts - offsets[:-1], counts) + np.arange(offsets[-1])
+        return self._pool[places], offsets
+
+    def _add(self, words: list[bytes], encode: Callable) -> np.ndarray:
+        """Put the words' ids in the pool, and give each word's start and count as one number."""
+        ranges, ids = {}, []
+        for word in dict.fromkeys(words):
+            encoded = encode(word)
+            ranges[word] = self._used + len(ids) << 32 | len(encoded)
+            ids += encoded
+        start, self._used = self._used, self._used + len(ids)
+        if self._used > len(self._pool):
+            self._pool = np.pad(self._pool, (0, len(ids)))
+        self._pool[start : self._used] = ids
+        return np.fromiter(map(ranges.get, words), np.uint64, len(words))
+
+    def _forget(self) -> None:
+        self._slots = np.zeros((2**self._SLOT_BITS, 4), np.uint64)
+        self._pool = np.zeros(self._POOL_IDS, ID_TYPE)
+        self._used = 0
 
 
 @lru_cache(maxsize=1)
-def _loaded(definition: str) -> _WordCache:
-    return _WordCache(definition)
+def _loaded(definition: str) -> _WordwiseTokenizer:
+    return _WordwiseTokenizer(definition)
