@@ -8,18 +8,29 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+_HIDDEN = ("_", ".")
+
 
 class FileSystem:
     """The Hadoop file system that holds a given path."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._hadoop = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._jvm, self._settings = spark._jvm, spark._jsc.hadoopConfiguration()
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._hadoop = self._path(path).getFileSystem(self._settings)
 
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at ``path``."""
         return self._hadoop.exists(self._path(path))
 
+    def uri_of(self, path: str) -> str:
+        """The absolute URI of a path, by which other libraries can reach it."""
+        return self._hadoop.makeQualified(self._path(path)).toUri().toASCIIString()
+
+    def is_folder(self, path: str) -> bool:
+        """Whether there is a folder at ``path``."""
+        return self._hadoop.isDirectory(self._path(path))
+
     def make_folder(self, path: str) -> None:
         """Create a folder and its parents, unless they exist."""
         self._hadoop.mkdirs(self._path(path))
@@ -30,7 +41,21 @@ class FileSystem:
             return []
         entries = self._hadoop.listStatus(self._path(folder))
         names = (entry.getPath().getName() for entry in entries)
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(name for name in names if not name.startswith(_HIDDEN))
+
+    def empty_files(self, folder: str) -> Iterator[tuple[str, float]]:
+        """The path and time of change of each visible file of zero bytes under a folder."""
+        entries = self._hadoop.listStatusIterator(self._path(folder))
+        while entries.hasNext():
+            entry = entries.next()
+            is_folder = entry.isDirectory()
+            if not is_folder and entry.getLen() or entry.getPath().getName().startswith(_HIDDEN):
+                continue
+            path = entry.getPath().toString()
+            if is_folder:
+                yield from self.empty_files(path)
+            else:
+                yield path, entry.getModificationTime() / 1000
 
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder. An existing target is never replaced."""
@@ -40,6 +65,18 @@ class FileSystem:
         if not self._hadoop.rename(self._path(source), self._path(target)):
             raise OSError(f"Could not move {source} to {target}")
 
+    @contextmanager
+    def lines(self, path: str) -> Iterator[Iterator[str]]:
+        """The lines of a plain or compressed UTF-8 file, read only as far as they are used."""
+        codecs = self._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(self._settings)
+        codec, io = codecs.getCodec(self._path(path)), self._jvm.java.io
+        stream = self._hadoop.open(self._path(path))
+        try:
+            stream = codec.createInputStream(stream) if codec else stream
+            yield iter(io.BufferedReader(io.InputStreamReader(stream, "UTF-8")).readLine, None)
+        finally:
+            stream.close()
+
     def read_json(self, path: str) -> Any:
         """Load a small JSON file."""
         stream = self._hadoop.open(self._path(path))
