@@ -142,7 +142,7 @@ def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
 
 
 def fit_cumulative_logit(
-    matrix: SparseRows, ranks: np.ndarray, penalty: float = 0.01
+    matrix: SparseRows, ranks: np.ndarray, penalty: float = 0.001
 ) -> tuple[np.ndarray, np.ndarray]:
     """Ridge-penalised weights and thresholds for the ranks 0, 1, ..., which must all occur."""
     width, cuts = matrix.shape[1], int(ranks.max())
