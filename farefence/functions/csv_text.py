@@ -9,7 +9,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # A quote is special only at the start of a field. The quantifiers are possessive so that long
 # fields need no backtracking.
@@ -21,12 +21,12 @@ _FIELD_AND_COMMA = rf"({_QUOTED}[^,]*+),"
 
 def without_byte_order_mark(text: Column) -> Column:
     """The text without the mark that some programs put at the start of a file."""
-    return F.regexp_replace(text, f"^{_BYTE_ORDER_MARK}", "")
+    return F.regexp_replace(text, f"^{BYTE_ORDER_MARK}", "")
 
 
 def first_record(text: Column) -> Column:
     """A file's first record, found without matching any further; null if it has none."""
-    first = F.regexp_extract(text, rf"^{_BYTE_ORDER_MARK}?+[\r\n]*+({_RECORD})", 1)
+    first = F.regexp_extract(text, rf"^{BYTE_ORDER_MARK}?+[\r\n]*+({_RECORD})", 1)
     return F.nullif(first, F.lit(""))
 
 

@@ -4,7 +4,6 @@ Operators take a ``HotKeys`` and give only those keys the more expensive, split
 keys count as hot changes how work is laid out, never a result.
 """
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property

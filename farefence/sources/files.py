@@ -1,28 +1,37 @@
 """Read scraped listings from files."""
 
+import csv
+import itertools
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farefence.functions.csv_text import BYTE_ORDER_MARK
 from farefence.operators.ordering import running_totals
 from farefence.operators.skew import find_hot_keys, join_lookup
 from farefence.schema import LISTING_COLUMNS, LISTING_TITLES
 from farefence.session import prepare
+from farefence.sources.filesystem import FileSystem
+from farefence.sources.literals import literal_frame
 from farefence.sources.outputs import CSV_DIALECT
-from farefence.sources.workspace import materialize
+from farefence.sources.workspace import materialize, scratch_path
 
 _PLACE = {"_file": "_metadata.file_path", "_block": "_metadata.file_block_start"}
+_UPLOAD = "path string, file_name string, uploaded_at timestamp, csv_text string"
+_NAMES_AT_A_TIME = 100_000
 
 
 def read_scrape(
-    spark: SparkSession, path: str, file_format: str | None = None, multi_line: bool = False
+    spark: SparkSession, path: str, file_format: str | None = None, multi_line: bool = True
 ) -> DataFrame:
     """Scraped listings as text, from a CSV or Parquet file or a folder of alike ones.
 
-    The format defaults to the path's ending, and columns may bear names or titles. Set
-    ``multi_line`` if cells hold line breaks; a CSV file then can no longer be split over tasks.
+    The format defaults to the path's ending, and columns may bear names or titles. Turn
+    ``multi_line`` off only if no cell holds a line break; a CSV file can then be split over tasks.
     """
     prepare(spark)
-    if (file_format or path.rstrip("/").rpartition(".")[2]) == "csv":
+    if (file_format or path.rstrip("/").rpartition(".")[2]).lower() == "csv":
         reader = spark.read.options(**CSV_DIALECT)
         scraped = reader.csv(path, enforceSchema=False, multiLine=multi_line)
     else:
@@ -36,7 +45,8 @@ def with_listing_ids(scraped: DataFrame) -> DataFrame:
     """Number a scrape that brings no ``listing_id``; file order then decides between duplicates."""
     if "listing_id" in scraped.columns:
         return scraped
-    return number_in_file_order(with_place_in_file(scraped), "listing_id").drop(*_PLACE)
+    lines = with_place_in_file(scraped).withColumn("listing_id", F.monotonically_increasing_id())
+    return number_in_file_order(materialize(lines), "listing_id").drop(*_PLACE)
 
 
 def with_place_in_file(scanned: DataFrame) -> DataFrame:
@@ -44,12 +54,12 @@ def with_place_in_file(scanned: DataFrame) -> DataFrame:
     return scanned.withColumns({name: F.col(source) for name, source in _PLACE.items()})
 
 
-def number_in_file_order(placed: DataFrame, name: str) -> DataFrame:
-    """Store the rows of ``with_place_in_file``, and number them from 1 as they stand in the files.
+def number_in_file_order(lines: DataFrame, name: str) -> DataFrame:
+    """Renumber stored rows of ``with_place_in_file`` from 1, as they stand in the files.
 
-    A block is read in one go, so its rows are in order already and only the blocks need sorting.
+    The column ``name`` counts the rows as they were read. A block is read in one go, so its rows
+    are in order already and only the blocks need sorting.
     """
-    lines = materialize(placed.withColumn(name, F.monotonically_increasing_id()))
     blocks = materialize(
         lines.groupBy(*_PLACE).agg(
             F.lit("all").alias("scope"), F.count("*").alias("rows"), F.max(name).alias("last_read")
@@ -62,19 +72,43 @@ def number_in_file_order(placed: DataFrame, name: str) -> DataFrame:
     return shifted.withColumn(name, F.col(name) + F.col("_shift")).drop("_shift")
 
 
-def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder of small CSV files in the shape of the ``csv_uploads`` table.
+def read_header(files: FileSystem, path: str) -> list[str]:
+    """The titles in a CSV file's first record, reading no further; none if the file is blank."""
+    with files.lines(path) as lines:
+        records = csv.reader(line.removeprefix(BYTE_ORDER_MARK) + "\n" for line in lines)
+        try:
+            return next(filter(None, records), [])
+        except csv.Error:
+            # A quote that is never closed makes one endless title, which is none of ours.
+            return [""]
 
-    Spark does not list files of zero bytes.
-    """
+
+def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """A folder of small files ending in ``.csv``, in any case, shaped like ``csv_uploads``."""
     prepare(spark)
-    reader = spark.read.options(pathGlobFilter="*.csv", recursiveFileLookup=True)
-    return reader.text(folder, wholetext=True).selectExpr(
-        "xxhash64(_metadata.file_path) AS upload_id",
+    reader = spark.read.options(pathGlobFilter="*.[cC][sS][vV]", recursiveFileLookup=True)
+    files = reader.text(folder, wholetext=True).selectExpr(
+        "_metadata.file_path AS path",
         "_metadata.file_name AS file_name",
         "_metadata.file_modification_time AS uploaded_at",
         "value AS csv_text",
     )
+    everything = files.unionByName(_empty_csv_files(spark, folder))
+    return everything.selectExpr("xxhash64(path) AS upload_id", "* EXCEPT (path)")
+
+
+def _empty_csv_files(spark: SparkSession, folder: str) -> DataFrame:
+    """A row for each CSV file of zero bytes, which Spark's readers pass over."""
+    found = (
+        (path, path.rpartition("/")[2], datetime.fromtimestamp(changed, UTC), "")
+        for path, changed in FileSystem(spark, folder).empty_files(folder)
+        if path.lower().endswith(".csv")
+    )
+    parts = []
+    for rows in iter(lambda: list(itertools.islice(found, _NAMES_AT_A_TIME)), []):
+        parts.append(scratch_path(spark))
+        literal_frame(spark, rows, _UPLOAD).write.parquet(parts[-1])
+    return spark.read.schema(_UPLOAD).parquet(*parts)
 
 
 def fingerprint_files(spark: SparkSession, path: str) -> str:

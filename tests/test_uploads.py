@@ -83,15 +83,19 @@ def test_ingestion(spark, data_dir, tmp_path):
 
 def test_a_folder_is_loaded_and_the_rest_quarantined(spark, tmp_path, folder):
     files = {"mixed.csv": MIXED, "narrow.csv": FILES[3], "torn.csv": '"never closed,\n'}
-    (tmp_path / "in").mkdir()
+    files |= {"empty.csv": "", "_hidden.csv": "", "deep/B.CSV": csv_text([scraped(ours("3:00"))])}
+    (tmp_path / "in" / "deep").mkdir(parents=True)
     for name, text in files.items():
         (tmp_path / "in" / name).write_bytes(text.encode())
 
-    kept = by_key(ingest_csv_folder(spark, str(tmp_path / "in"), folder.path), "record_no")
+    loaded = ingest_csv_folder(spark, str(tmp_path / "in"), folder.path)
 
+    assert loaded.where("departure_time = '3:00'").count() == 1
+    kept = by_key(loaded.where("departure_time <> '3:00'"), "record_no")
     assert kept.keys() == {1, 2, 3} and kept[1]["bus_type"] == AWKWARD["bus_type"]
     refused = by_key(folder.read_table("refused_files"), "file_name")
-    assert refused.keys() == {"narrow.csv", "torn.csv"}
+    assert refused.keys() == {"narrow.csv", "torn.csv", "empty.csv"}
+    assert refused["empty.csv"]["missing_columns"] == sorted(TITLES)
     assert refused["narrow.csv"]["missing_columns"] == ["Route Number"]
     dropped = dict(folder.read_table("dropped_records").select("record_no", "reason").collect())
     assert dropped == {4: "duplicate", 5: "bad_doj", 6: "malformed", 7: "malformed"}
