@@ -1,6 +1,6 @@
 """Checks on validated listings and on the classes and labels that the stages give them."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farefence.functions.features import LEAD_TIME_BUCKETS
@@ -13,6 +13,8 @@ from farefence.sources.workspace import materialize
 from farefence.stages.markets import Markets
 from farefence.stages.urgency import score_markets
 
+CLASS_COLUMNS = ("day_type", "bus_category", "dtd_bucket")
+
 # Values that pass typing and still cannot be right: issue and its condition.
 IMPLAUSIBILITIES = {
     "past_journey": "days_to_departure < 0",
@@ -72,15 +74,16 @@ def describe_inputs(markets: Markets) -> DataFrame:
     return describe(lead_times.unionByName(peer_counts), ["days_to_departure", "peer_count"])
 
 
+def label_columns() -> dict[str, Column]:
+    """The verdicts on an own listing. Quality counts only where the price is outside the fence."""
+    names = ("confidence", "stage1_flag", "final_flag", "urgency_label")
+    quality = F.when(F.col("stage1_flag").isin(*OUTSIDE_FENCE), F.col("quality_adjustment"))
+    return {**{name: F.col(name) for name in names}, "quality_adjustment": quality}
+
+
 def count_classes(markets: Markets) -> DataFrame:
     """How often each class, flag and label occurs. Lead-time buckets keep their natural order."""
-    classes = {name: F.col(name) for name in ("day_type", "bus_category", "dtd_bucket")}
-    labels = {
-        name: F.col(name) for name in ("confidence", "stage1_flag", "final_flag", "urgency_label")
-    }
-    labels["quality_adjustment"] = F.when(
-        F.col("stage1_flag").isin(*OUTSIDE_FENCE), F.col("quality_adjustment")
-    )
+    classes, labels = {name: F.col(name) for name in CLASS_COLUMNS}, label_columns()
     all_buckets = literal_frame(
         markets.listings.sparkSession,
         [("dtd_bucket", label, 0, first_day) for label, first_day, _ in LEAD_TIME_BUCKETS],

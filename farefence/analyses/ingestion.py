@@ -1,14 +1,16 @@
 """Audits of scraped input: what is constant, missing or repeated, and what ingestion keeps."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farefence.config import DEFAULTS, PricingConfig
+from farefence.functions import cells
 from farefence.functions.labels import translate
 from farefence.operators.ordering import first_rows
-from farefence.operators.profiling import constant_among, value_ranges
+from farefence.operators.profiling import hashed, may_be_constant, value_ranges
 from farefence.schema import FLAG_COLUMNS, LISTING_KEY, PRICE, SNAPSHOT
 from farefence.stages.ingest import (
     LINEAGE_COLUMNS,
@@ -41,6 +43,12 @@ def with_journey_date(raw: DataFrame) -> DataFrame:
     return coerce_types(raw).where("doj IS NOT NULL")
 
 
+def raw_with_journey_date(raw: DataFrame) -> DataFrame:
+    """The same rows, still as text."""
+    typed = coerce_types(raw.select(F.struct("*").alias("raw"), "doj"))
+    return typed.where("doj IS NOT NULL").select("raw.*")
+
+
 def _comparable(raw: DataFrame) -> DataFrame:
     """Rows as they are tested for constant columns: dates and flags typed, all else as it came."""
     return coerce_types(raw, ["doj", SNAPSHOT, *FLAG_COLUMNS]).where("doj IS NOT NULL")
@@ -61,10 +69,36 @@ def find_constant_columns(raw: DataFrame) -> DataFrame:
     return ranges.where("constant").select(*columns)
 
 
-def constant_column_names(raw: DataFrame, protect: Sequence[str] = ()) -> list[str]:
-    """The columns, other than those in ``protect``, that are constant over all of ``raw``."""
+class RawProfile(NamedTuple):
+    """A scrape's ``constant`` columns, those of them with both a value and nulls, and its rows."""
+
+    constant: list[str]
+    partly_null: list[str]
+    rows: dict[str, int]
+
+
+def profile_raw(raw: DataFrame, protect: Sequence[str] = ()) -> RawProfile:
+    """In one pass, find the constant columns outside ``protect`` and count the defective rows."""
     tested = [name for name in raw.columns if name not in (*LINEAGE_COLUMNS, *protect)]
-    return constant_among(_comparable(raw), tested)
+    suspects = may_be_constant(_comparable(raw), tested)
+    dated = F.isnotnull("doj")
+    values = [F.when(dated, hashed(name)) for name in suspects]
+    loaded, bad_doj, missing_price, *ranges = (
+        coerce_types(raw, ["doj", SNAPSHOT, *FLAG_COLUMNS])
+        .agg(
+            F.count("*"),
+            F.count_if(~dated),
+            F.count_if(dated & cells.parse_number(cells.trim(F.col(PRICE))).isNull()),
+            *(F.struct(F.min(v).eqNullSafe(F.max(v)), F.count(v)) for v in values),
+        )
+        .first()
+    )
+    filled = {name: count for name, (same, count) in zip(suspects, ranges, strict=True) if same}
+    return RawProfile(
+        list(filled),
+        [name for name, count in filled.items() if 0 < count < loaded - bad_doj],
+        {"loaded": loaded, "bad_doj": bad_doj, "missing_price": missing_price},
+    )
 
 
 def find_duplicate_keys(raw: DataFrame) -> DataFrame:
@@ -81,7 +115,7 @@ def find_duplicate_keys(raw: DataFrame) -> DataFrame:
     ).where("surplus_rows > 0")
 
 
-def _outcomes(raw: DataFrame, config: PricingConfig, scope: Sequence[str] = ()) -> DataFrame:
+def key_outcomes(raw: DataFrame, config: PricingConfig, scope: Sequence[str] = ()) -> DataFrame:
     """One row per listing key, with what it adds to each of the ``CHECKS``."""
     keys = coerce_types(raw).withColumn("defect", defect()).groupBy(*scope, *LISTING_KEY)
     sound = F.expr("count_if(defect IS NULL)")
@@ -107,7 +141,7 @@ def account_for_rows(raw: DataFrame, config: PricingConfig = DEFAULTS) -> DataFr
         "own_rows": "own",
         "competitor_rows": "kept - own",
     }
-    return _outcomes(raw, config).selectExpr(
+    return key_outcomes(raw, config).selectExpr(
         *(f"coalesce(sum({count}), 0) AS {name}" for name, count in totals.items()),
         *(
             f"count(DISTINCT if(kept = 1, {column}, NULL)) AS {name}"
@@ -118,7 +152,7 @@ def account_for_rows(raw: DataFrame, config: PricingConfig = DEFAULTS) -> DataFr
 
 def check_drops(raw: DataFrame, config: PricingConfig = DEFAULTS) -> DataFrame:
     """The outcome of every ingestion check, with each drop taken as an input of its own."""
-    per_drop = _outcomes(raw, config, ["drop_id"]).groupBy("drop_id")
+    per_drop = key_outcomes(raw, config, ["drop_id"]).groupBy("drop_id")
     counts = per_drop.agg(*(F.sum(name).alias(name) for name in CHECKS))
     check, rows = F.col("check_name"), F.col("row_count")
     alarming = (check.isin(*REJECTION_REASONS) & (rows > 0)) | ((check == "own") & (rows == 0))

@@ -12,6 +12,19 @@ from farefence.operators.skew import Salt, salted_join
 from farefence.stages.markets import SLOT, Markets
 from farefence.stages.peers import with_peer_counts
 
+# The columns of the pair table that can be null, and the listing column that each shows.
+_OWN_CELLS = {
+    "own_listing_id": "listing_id",
+    **{name: name for name in ("route_number", "doj", "date_of_extraction", "day_type")},
+}
+_PEER_CELLS = {
+    "competitor_listing_id": "listing_id",
+    "competitor_bus_score": "bus_score",
+    "competitor_rating": "total_ratings",
+    "competitor_operator": "operator_name",
+    "operator_size": "operator_size",
+}
+
 
 def match_funnel(markets: Markets) -> DataFrame:
     """Per route, the pairs that survive each matching step and the listings left unmatched."""
@@ -62,6 +75,23 @@ def find_unmatched(markets: Markets) -> DataFrame:
     return unmatched.selectExpr("listing_id", "market.*", "departure_time", "price AS own_price")
 
 
+def count_pair_nulls(markets: Markets) -> DataFrame:
+    """The ``null_rows`` and ``filled_rows`` that each column of the pair table would have."""
+
+    def nulls(cells: dict[str, str], side: str) -> list[Column]:
+        return [F.expr(f"count_if({side} AND {c} IS NULL) AS {name}") for name, c in cells.items()]
+
+    slots = markets.slots(also=nulls(_OWN_CELLS, "is_own"))
+    offers = markets.offers([], also=nulls(_PEER_CELLS, "NOT is_own"))
+    totals = markets.within_window(slots, offers).selectExpr(
+        "sum(own_listings * weight) AS pairs",
+        *(f"sum({name} * weight) AS {name}" for name in _OWN_CELLS),
+        *(f"sum(own_listings * {name}) AS {name}" for name in _PEER_CELLS),
+    )
+    counts = totals.unpivot("pairs", None, "column_name", "null_rows")
+    return counts.withColumn("filled_rows", F.expr("pairs - null_rows"))
+
+
 def _own_listings_by(column: str, values: Sequence[str]) -> Column:
     counts = ", ".join(f"'{value}', count_if(is_own AND {column} = '{value}')" for value in values)
     return F.expr(f"map({counts}) AS own_by_{column}")

@@ -57,18 +57,19 @@ def count_nulls(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def audit_nulls(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The columns that hold nulls, worst first, with a warning where many are missing."""
+    return rank_null_counts(count_nulls(rows, columns), len(columns))
+
+
+def rank_null_counts(counts: DataFrame, columns: int) -> DataFrame:
+    """``audit_nulls`` from the ``null_rows`` and ``filled_rows`` of each of so many columns."""
     total = "(null_rows + filled_rows)"
-    audit = (
-        count_nulls(rows, columns)
-        .where("null_rows > 0")
-        .selectExpr(
-            "column_name",
-            "null_rows",
-            f"100 * null_rows / {total} AS null_pct",
-            f"if(100 * null_rows > {NULL_WARNING_PERCENT} * {total}, 'WARN', 'INFO') AS level",
-        )
+    audit = counts.where("null_rows > 0").selectExpr(
+        "column_name",
+        "null_rows",
+        f"100 * null_rows / {total} AS null_pct",
+        f"if(100 * null_rows > {NULL_WARNING_PERCENT} * {total}, 'WARN', 'INFO') AS level",
     )
-    return first_rows(audit, [-F.col("null_rows"), "column_name"], len(columns), "audit_rank")
+    return first_rows(audit, [-F.col("null_rows"), "column_name"], columns, "audit_rank")
 
 
 def value_ranges(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -85,18 +86,18 @@ def value_ranges(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()
     return profile_columns(rows, columns, measures, by)
 
 
-def constant_among(rows: DataFrame, columns: Sequence[str]) -> list[str]:
-    """Those of the columns that have at most one distinct non-null value in the whole table.
+def hashed(column: str) -> Column:
+    """The 64-bit hash of a column's value, or null for null."""
+    return F.expr(_HASHED.format(quoted(column)))
+
+
+def may_be_constant(rows: DataFrame, columns: Sequence[str]) -> list[str]:
+    """Those of the columns that have at most one distinct non-null value in a few rows.
 
-    A column that varies within a few rows varies for good, so the pass over all rows reads only
-    the columns that survive that screening.
+    A column that varies there varies for good, so a pass over all rows need read only these.
     """
-    screened = rows.selectExpr(*(_HASHED.format(quoted(c)) for c in columns)).take(_SCREENED_ROWS)
-    suspects = [c for n, c in enumerate(columns) if len({row[n] for row in screened} - {None}) < 2]
-    if not suspects:
-        return []
-    constant = value_ranges(rows, suspects).where("lowest <=> highest")
-    return [row.column_name for row in constant.collect()]
+    screened = rows.select(*map(hashed, columns)).take(_SCREENED_ROWS)
+    return [c for n, c in enumerate(columns) if len({row[n] for row in screened} - {None}) < 2]
 
 
 def count_values(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:

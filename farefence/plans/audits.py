@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farefence.analyses import data_quality, ingestion
+from farefence.analyses import data_quality, ingestion, matching
 from farefence.config import DEFAULTS, PricingConfig
 from farefence.operators import profiling
 from farefence.operators.skew import spread
@@ -63,7 +63,7 @@ def constant_columns(
     constant = materialize(ingestion.find_constant_columns(raw))
     names = [row.column_name for row in constant.where("scope = 'all'").collect()]
     folder = OutputFolder.for_job(spark, "constant-columns", output_dir)
-    folder.write_table("informative_listings", raw.drop(*names))
+    folder.write_table("informative_listings", ingestion.raw_with_journey_date(raw).drop(*names))
     return constant
 
 
@@ -121,8 +121,8 @@ def peer_table_null_audit(
     spark: SparkSession, data_dir: str, config: PricingConfig = DEFAULTS
 ) -> DataFrame:
     """Report the columns of the pair table that hold nulls, and so show up blank in the report."""
-    pairs = peers.pair_with_peers(archive.sized_markets(spark, data_dir, config))
-    return profiling.audit_nulls(pairs, peers.PAIR_COLUMNS)
+    counts = matching.count_pair_nulls(archive.sized_markets(spark, data_dir, config))
+    return profiling.rank_null_counts(counts, len(peers.PAIR_COLUMNS))
 
 
 def snapshot_coverage(

@@ -1,6 +1,5 @@
 """Jobs for the pricing stages, one at a time and as a whole run."""
 
-import contextlib
 import functools
 from dataclasses import replace
 
@@ -14,7 +13,7 @@ from farefence.schema import LISTING_COLUMNS
 from farefence.sources import tables
 from farefence.sources.outputs import OutputFolder
 from farefence.sources.workspace import materialize
-from farefence.stages import features, ingest
+from farefence.stages import features
 from farefence.stages.flags import with_flags
 
 _FLAG_RESULT = (
@@ -44,12 +43,7 @@ def ingest_listings(
     """Turn scraped text into a typed table without duplicates, and log what was done."""
     raw, columns = tables.raw_listings(spark, data_dir), ["listing_id", *LISTING_COLUMNS]
     folder = OutputFolder.for_job(spark, "ingest", output_dir)
-    validated = publishing.publish_validated(raw, folder, config)
-    # The result has every listing column, also those that were too constant to be stored.
-    left_out = [name for name in columns if name not in validated.columns]
-    if left_out:
-        constants = ingest.coerce_types(raw.select("listing_id", *left_out))
-        validated = validated.join(constants, "listing_id")
+    validated = publishing.publish_validated(raw, folder, config, restore=LISTING_COLUMNS)
     return select_existing(validated, columns)
 
 
@@ -194,6 +188,18 @@ def full_pricing_run(
     return folder.read_table("final_output")
 
 
+def diagnose_pricing_run(
+    spark: SparkSession,
+    data_dir: str,
+    config: PricingConfig = DEFAULTS,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Run all stages, and return what the run found in its own data."""
+    folder = OutputFolder.for_job(spark, "diagnosed-run", output_dir)
+    run_pricing(spark, tables.table_path(data_dir, "raw_listings"), folder.path, config)
+    return folder.read_table("run_findings")
+
+
 def resume_pricing_run(
     spark: SparkSession,
     data_dir: str,
@@ -201,15 +207,19 @@ def resume_pricing_run(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Rehearse recovery: stop a run during flagging, restart it, and tell who wrote each table."""
+    planned_stop = InterruptedError("Stopped on purpose")
 
     def stop(*_: object) -> DataFrame:
-        raise InterruptedError("Stopped on purpose")
+        raise planned_stop
 
     folder = OutputFolder.for_job(spark, "recovery", output_dir)
     scrape = tables.table_path(data_dir, "raw_listings")
     stopping = [s._replace(publish=stop) if s.table == "flags" else s for s in STAGES]
-    with contextlib.suppress(StageError):
+    try:
         run_pricing(spark, scrape, folder.path, config, stages=stopping)
+    except StageError as error:
+        if error.__cause__ is not planned_stop:
+            raise
     report = run_pricing(spark, scrape, folder.path, config)
 
     counts = (

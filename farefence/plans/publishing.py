@@ -1,17 +1,19 @@
 """Each pricing stage as a step that writes its table, and returns what it stored."""
 
 import logging
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farefence.analyses import ingestion
+from farefence.analyses import diagnostics, ingestion
 from farefence.config import PricingConfig
-from farefence.operators.profiling import audit_nulls, count_flags
+from farefence.operators.profiling import NULL_WARNING_PERCENT
 from farefence.schema import FLAG_COLUMNS, NULLABLE_COLUMNS, STAGE_INPUTS
 from farefence.sources.literals import literal_frame
 from farefence.sources.outputs import OutputFolder
+from farefence.sources.workspace import materialize
 from farefence.stages import ingest, peers, urgency
 from farefence.stages.features import with_features
 from farefence.stages.flags import with_flags
@@ -38,58 +40,69 @@ class IngestionLog:
         folder.write_csv("ingestion_log", entries.coalesce(1))
 
 
-def publish_validated(raw: DataFrame, folder: OutputFolder, config: PricingConfig) -> DataFrame:
+def publish_validated(
+    raw: DataFrame, folder: OutputFolder, config: PricingConfig, restore: Sequence[str] = ()
+) -> DataFrame:
     """Write the validated listings and the ingestion log. Missing columns fail before any write.
 
     Extra columns are carried along. Constant columns are left out, unless a later stage reads them.
+    The returned rows have the columns in ``restore`` all the same.
     """
     extra, journal = ingest.check_columns(raw), IngestionLog()
     journal.add("All required columns are present")
     if extra:
         journal.add(f"Extra columns are carried along: {', '.join(extra)}", warn=True)
-    constant = ingestion.constant_column_names(raw, protect=[*STAGE_INPUTS, config.price_column])
+    constant, partly_null, rows = ingestion.profile_raw(raw, [*STAGE_INPUTS, config.price_column])
     if constant:
         journal.add(f"Constant columns are left out: {', '.join(constant)}", warn=True)
 
-    validated = folder.write_table("validated", ingest.validate_listings(raw.drop(*constant)))
-    _log_row_counts(raw, validated, config, journal)
-    _log_column_profile(validated, journal)
+    # A column with one value throughout is restored as a literal; one with gaps has to be carried.
+    carried = [name for name in restore if name in partly_null]
+    uniform = [name for name in restore if name in constant and name not in carried]
+    validated = ingest.validate_listings(raw.drop(*(set(constant) - set(carried))))
+    if carried:
+        validated = materialize(validated)
+    stored = folder.write_table("validated", validated.drop(*carried))
+    _log_kept_rows(stored, rows, config, journal)
     journal.write(folder)
-    return validated
+    return (validated if carried else stored).withColumns(_literals(raw, uniform))
+
+
+def _literals(raw: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
+    typed = ingestion.with_journey_date(raw.select("doj", *columns)).drop("doj")
+    row = typed.first() if columns else None
+    return {name: F.lit(row and row[name]).cast(kind) for name, kind in typed.dtypes}
 
 
-def _log_row_counts(
-    raw: DataFrame, validated: DataFrame, config: PricingConfig, journal: IngestionLog
+def _log_kept_rows(
+    validated: DataFrame, raw_rows: dict[str, int], config: PricingConfig, journal: IngestionLog
 ) -> None:
-    defects = dict(ingest.coerce_types(raw).groupBy(ingest.defect()).count().collect())
-    kept = validated.agg(
+    flags = [name for name in validated.columns if name in FLAG_COLUMNS]
+    nullable = [name for name in validated.columns if name in NULLABLE_COLUMNS]
+    found = validated.agg(
         F.count("*").alias("kept"),
         F.count_if(F.col("operator_name") == config.our_operator).alias("own"),
         *(F.count_distinct(c).alias(name) for name, c in ingestion.DISTINCT_COUNTS.items()),
+        *(F.count_if(name).alias(name) for name in flags),
+        *(F.count_if(F.isnull(name)).alias(name) for name in nullable),
     ).first()
-    counts = {
-        **defects,
-        **kept.asDict(),
-        "loaded": sum(defects.values()),
-        "duplicate": defects.get(None, 0) - kept.kept,
-    }
+    sound = raw_rows["loaded"] - raw_rows["bad_doj"] - raw_rows["missing_price"]
+    counts = {**raw_rows, **found.asDict(), "duplicate": sound - found.kept}
     for check, meaning in ingestion.CHECKS.items():
-        rows = counts.get(check, 0)
+        rows = counts[check]
         journal.add(f"{rows} {meaning}", warn=check in ingest.REJECTION_REASONS and rows > 0)
     journal.add(", ".join(f"{counts[name]} {name}" for name in ingestion.DISTINCT_COUNTS))
-    if not kept.own:
+    if not found.own:
         names = [row.operator_name for row in ingestion.busiest_operators(validated).collect()]
         message = f"No listing of {config.our_operator!r} remains; most are of {names}"
         journal.add(message, warn=True)
-
-
-def _log_column_profile(validated: DataFrame, journal: IngestionLog) -> None:
-    flags = [name for name in validated.columns if name in FLAG_COLUMNS]
-    for name, true_rows, false_rows in count_flags(validated, flags).collect():
+    for name in flags:
+        true_rows, false_rows = found[name], found.kept - found[name]
         journal.add(f"{name} is true in {true_rows} kept rows and false in {false_rows}")
-    nullable = [name for name in validated.columns if name in NULLABLE_COLUMNS]
-    for name, nulls, percent, level, _ in audit_nulls(validated, nullable).collect():
-        journal.add(f"{name} is null in {nulls} kept rows ({percent:.1f}%)", warn=level == "WARN")
+    for name in sorted(filter(counts.get, nullable), key=counts.get, reverse=True):
+        percent = 100 * found[name] / found.kept
+        message = f"{name} is null in {found[name]} kept rows ({percent:.1f}%)"
+        journal.add(message, warn=percent > NULL_WARNING_PERCENT)
 
 
 def publish_featured(
@@ -135,3 +148,14 @@ def publish_final_output(
 def publish_executive_summary(scored: DataFrame, folder: OutputFolder) -> DataFrame:
     """Write the one-row summary."""
     return folder.publish("executive_summary", scored.agg(*urgency.summary_metrics()))
+
+
+def publish_findings(folder: OutputFolder, config: PricingConfig) -> DataFrame:
+    """Write what the run in ``folder`` found in its data, and log the warnings."""
+    featured, final = folder.read_table("featured"), folder.read_table("final_output")
+    findings = diagnostics.diagnose(featured, final, config)
+    for *_, level, message in findings:
+        if level == "WARN":
+            log.warning(message)
+    rows = literal_frame(folder.spark, findings, diagnostics.SCHEMA)
+    return folder.publish("run_findings", rows.coalesce(1))

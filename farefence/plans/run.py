@@ -151,18 +151,22 @@ def run_pricing(
     config: PricingConfig = DEFAULTS,
     *,
     file_format: str | None = None,
-    multi_line: bool = False,
+    multi_line: bool = True,
     stages: Sequence[Stage] = STAGES,
 ) -> RunReport:
     """Take scraped listings through all stages, and stop at the first one that fails.
 
     Running again on the same folder resumes: a table is kept if it is complete and neither its
-    input nor its settings have changed, and is overwritten otherwise.
+    input nor its settings have changed, and is overwritten otherwise. A run that reaches the final
+    table also reports on its data, in ``run_findings`` and in the log.
     """
     raw = read_scrape(spark, input_path, file_format, multi_line)
     check_columns(raw)
     version = fingerprint_files(spark, input_path)
-    return _run(OutputFolder(spark, output_dir), config, stages, raw, version)
+    report = _run(OutputFolder(spark, output_dir), config, stages, raw, version)
+    if any(stage.table == "final_output" for stage in stages):
+        publishing.publish_findings(report.folder, config)
+    return report
 
 
 def run_stage(

@@ -1,6 +1,7 @@
 """What single jobs store beside the result that they return, and what they warn about."""
 
 from pathlib import Path
+from unittest import mock
 
 import pandas as pd
 import pyarrow.parquet as pq
@@ -12,10 +13,12 @@ from farefence.analyses.calibration import compare_scenarios
 from farefence.config import PricingConfig
 from farefence.operators import profiling
 from farefence.plans import audits, pricing
+from farefence.plans.run import StageError
 from farefence.schema import LISTING_COLUMNS, STAGE_INPUTS
 from farefence.stages.features import FEATURE_COLUMNS
 from farefence.stages.peers import NoCandidatesError
-from tests.builders import frame, history, ours, scraped
+from tests.builders import frame, history, ours, scraped, write_tables
+from tests.comparing import plan_of
 
 
 def test_constant_columns_are_found_beyond_the_screened_rows_unless_protected(spark, monkeypatch):
@@ -28,14 +31,35 @@ def test_constant_columns_are_found_beyond_the_screened_rows_unless_protected(sp
     ]
     raw = frame(spark, "raw_listings", rows).withColumn("odd.`name", F.lit("x"))
     constant = {*LISTING_COLUMNS, "odd.`name"} - {"route_number", "is_sleeper"}
-    assert set(ingestion.constant_column_names(raw)) == constant
-    assert set(ingestion.constant_column_names(raw, STAGE_INPUTS)) == constant - set(STAGE_INPUTS)
+    profile = ingestion.profile_raw(raw)
+    assert set(profile.constant) == constant and profile.partly_null == ["bus_type"]
+    assert profile.rows == {"loaded": 4, "bad_doj": 1, "missing_price": 0}
+    assert set(ingestion.profile_raw(raw, STAGE_INPUTS).constant) == constant - set(STAGE_INPUTS)
+
+
+def test_constant_columns_are_returned_but_not_stored_and_need_no_join(spark, tmp_path, folder):
+    rows = [scraped(ours("1:00"), dp_count="3", bp_count="2"), scraped(ours(), dp_count="3")]
+    data_dir = write_tables(tmp_path, raw_listings=rows)
+    result = pricing.ingest_listings(spark, data_dir, output_dir=folder.path)
+    assert sorted(result.select("listing_id", "dp_count", "bp_count").collect()) == [
+        (1, 3, 2),
+        (2, 3, None),
+    ]
+    assert "Join" not in plan_of(result)
+    assert not {"dp_count", "bp_count"} & set(folder.read_table("validated").columns)
+
+
+def test_a_rehearsed_recovery_does_not_hide_a_real_failure(spark, odd_dir, monkeypatch):
+    breaks_once = mock.Mock(side_effect=[OSError("disk full")])
+    monkeypatch.setattr(pricing, "STAGES", [pricing.STAGES[0]._replace(publish=breaks_once)])
+    with pytest.raises(StageError, match="validated"):
+        pricing.resume_pricing_run(spark, odd_dir)
 
 
 def test_input_is_stored_without_its_constant_columns(spark, sample_dir, folder):
     audits.constant_columns(spark, sample_dir, folder.path)
     stored = folder.read_table("informative_listings")
-    assert stored.count() == pq.read_metadata(f"{sample_dir}/raw_listings.parquet").num_rows
+    assert stored.count() == 15_893, "only the rows whose journey date parses"
     assert "promo_tag" not in stored.columns and "scrape_remark" in stored.columns
 
 
