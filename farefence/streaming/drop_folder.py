@@ -4,53 +4,63 @@ A *delivery* is a CSV file, or a folder of CSV parts, that is moved into the inb
 complete. It is named ``<drop id>__<file name>``, with characters that a path cannot hold
 percent-encoded; one without an id is given one. Deliveries that arrive together are priced in one
 plan, kept apart by their drop id.
+
+Files are read as text by position, so that each can bring its own header of any width.
 """
 
 import re
 import time
 from datetime import UTC, datetime
+from functools import partial
+from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farefence.analyses import file_accounts
 from farefence.config import DEFAULTS, PricingConfig
-from farefence.functions import csv_text
 from farefence.operators.ordering import rank_within
 from farefence.operators.skew import find_hot_keys, join_lookup
 from farefence.schema import LISTING_TITLES, STAGE_INPUTS
-from farefence.sources.files import number_in_file_order, with_place_in_file
+from farefence.sources.files import number_in_file_order, read_header, with_place_in_file
 from farefence.sources.filesystem import FileSystem
 from farefence.sources.literals import literal_frame
 from farefence.sources.outputs import CSV_DIALECT, OutputFolder
-from farefence.sources.workspace import materialize
+from farefence.sources.workspace import materialize, scratch_scope
 from farefence.stages import urgency
 from farefence.stages.ingest import validate_listings
 from farefence.streaming.base import ANY_FILE_AGE
 
-# Files are read as text by position, so that each can bring its own header. The required columns
-# must be among this many first ones.
-MAX_FIELDS = 64
-
-_DELIVERY = r"(-?\d+)__([^/]*)"
+_DELIVERY = r"(-?\d+)__(.*)"
+_IN_PROGRESS = "_archive/in_progress"
 _READ_TITLES = {"listing_id": "listing_id", **{name: LISTING_TITLES[name] for name in STAGE_INPUTS}}
 _FILE = "drop_id bigint, file_name string"
-_NOTICES = f"{_FILE}, status string, missing_columns array<string>, finished_at timestamp"
+_MISSING = "missing_columns array<string>"
 
 
 def _schema(types: dict[str, str]) -> str:
     return ", ".join([_FILE, *(f"{name} {data_type}" for name, data_type in types.items())])
 
 
-def _percent_decoded(text: Column) -> Column:
-    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+class _Delivery(NamedTuple):
+    """A delivery, with the header of each of its parts that has one."""
+
+    drop_id: int
+    file_name: str
+    headers: dict[str, list[str]]
+
+    @property
+    def missing(self) -> list[str]:
+        headers = self.headers.values() or [[]]
+        return sorted(t for t in LISTING_TITLES.values() if any(t not in h for h in headers))
 
 
 class DropFolder:
-    """Publishes a final table, an executive summary and a completion notice for each delivery.
+    """Publishes each delivery's final table, executive summary, row counts, log and notice.
 
-    Set ``multi_line`` if cells hold line breaks. A file can then no longer be split over tasks, so
-    a large delivery has to come in parts.
+    One task reads each CSV file, so a very large delivery should come in parts. If no cell holds a
+    line break, ``multi_line`` can be turned off instead, and a file is then split over tasks.
     """
 
     def __init__(
@@ -58,106 +68,137 @@ class DropFolder:
         inbox: str,
         folder: OutputFolder,
         config: PricingConfig = DEFAULTS,
-        multi_line: bool = False,
+        multi_line: bool = True,
     ) -> None:
         self._inbox = inbox
+        self._in_progress = f"{inbox}/{_IN_PROGRESS}"
         self._multi_line = multi_line
         self._folder = folder
+        self._spark = folder.spark
         self._config = config
         self._files = FileSystem(folder.spark, inbox)
         per_file = F.col("drop_id")
         self.final = folder.partitioned("final_output", _schema(urgency.FINAL_FIELDS), per_file)
         self.summaries = folder.partitioned("executive_summary", _schema(urgency.SUMMARY_FIELDS))
-        self.notices = folder.partitioned("completion_notices", _NOTICES)
+        self.accounts = folder.partitioned("file_accounts", _schema(file_accounts.FIELDS))
+        notice = f"{_FILE}, outcome string, {_MISSING}, finished_at timestamp"
+        self.notices = folder.partitioned("completion_notices", notice)
 
     def catch_up(self) -> None:
         """Process the waiting deliveries, and move them to ``_archive`` in the inbox."""
-        waiting = [self._claim(name) for name in self._files.names_in(self._inbox)]
-        if not waiting:
+        # What a stop left unfinished goes first. The stream sees only what was claimed, so it never
+        # meets a header that was not measured.
+        self._process_claimed()
+        for name in self._files.names_in(self._inbox):
+            claimed = name if re.fullmatch(_DELIVERY, name) else f"{time.time_ns()}__{name}"
+            self._files.move(f"{self._inbox}/{name}", f"{self._in_progress}/{claimed}")
+        self._process_claimed()
+
+    def _process_claimed(self) -> None:
+        claimed = self._files.names_in(self._in_progress)
+        if not claimed:
             return
-        cells = ", ".join(f"field_{index} string" for index in range(MAX_FIELDS))
-        reader = self._folder.spark.readStream.schema(cells).options(**CSV_DIALECT, **ANY_FILE_AGE)
-        lines = reader.csv(f"{self._inbox}/*[0-9]__*", header=False, multiLine=self._multi_line)
+        deliveries = self._read_headers(claimed)
+        headers = (header for delivery in deliveries for header in delivery.headers.values())
+        width = max(map(len, headers), default=1)
+        cells = ", ".join(f"field_{index} string" for index in range(width))
+        reader = self._spark.readStream.schema(cells).options(**CSV_DIALECT, **ANY_FILE_AGE)
+        lines = reader.csv(f"{self._in_progress}/*", multiLine=self._multi_line)
         (
             with_place_in_file(lines)
             .select(F.array(*lines.columns).alias("fields"), "_file", "_block")
-            .writeStream.foreachBatch(self._apply_batch)
+            .writeStream.foreachBatch(partial(self._apply_batch, deliveries))
             .trigger(availableNow=True)
             .start(checkpointLocation=self._folder.path_of("checkpoint"))
             .awaitTermination()
         )
-        self._refuse_blank(waiting)
+        # What is still without a notice brought no usable record, so no batch has shown it.
+        with scratch_scope(self._spark):
+            if without_records := self._unfinished(deliveries):
+                self._finish(self._describe(without_records), self.final.read([]))
         # Files are moved only now, because a batch that is replayed must still find them.
         archive = f"{self._inbox}/_archive/{datetime.now(UTC):%Y-%m-%dT%H%M%S.%f}"
-        for name in waiting:
-            self._files.move(f"{self._inbox}/{name}", f"{archive}/{name}")
-
-    def _claim(self, name: str) -> str:
-        if re.fullmatch(_DELIVERY, name):
-            return name
-        claimed = f"{time.time_ns()}__{name}"
-        self._files.move(f"{self._inbox}/{name}", f"{self._inbox}/{claimed}")
-        return claimed
-
-    def _refuse_blank(self, deliveries: list[str]) -> None:
-        """Give a notice to deliveries without a single line, which the stream never shows."""
-        lacking, now = sorted(LISTING_TITLES.values()), datetime.now(UTC)
-        names = dict(name.split("__", 1) for name in deliveries)
-        rows = [(int(drop), unquote(name), "refused", lacking, now) for drop, name in names.items()]
-        refusals = literal_frame(self._folder.spark, rows, _NOTICES)
-        blank = refusals.join(self.notices.read(), "drop_id", "left_anti")
-        if not blank.isEmpty():
-            self.notices.append(blank)
-
-    def _apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if self.notices.has_applied(batch_id):
+        for name in claimed:
+            self._files.move(f"{self._in_progress}/{name}", f"{archive}/{name}")
+
+    def _read_headers(self, names: list[str]) -> list[_Delivery]:
+        deliveries = {}
+        for name in names:
+            number, file_name = name.split("__", 1)
+            empty = _Delivery(int(number), unquote(file_name), {})
+            headers = deliveries.setdefault(empty.drop_id, empty).headers
+            path, parts = f"{self._in_progress}/{name}", [name]
+            if self._files.is_folder(path):
+                parts = [f"{name}/{part}" for part in self._files.names_in(path)]
+            for part in parts:
+                if header := read_header(self._files, f"{self._in_progress}/{part}"):
+                    headers[part] = header
+        return list(deliveries.values())
+
+    def _unfinished(self, deliveries: list[_Delivery]) -> list[_Delivery]:
+        noticed = self.notices.read().where(F.col("drop_id").isin([d.drop_id for d in deliveries]))
+        finished = {drop_id for (drop_id,) in noticed.select("drop_id").collect()}
+        return [delivery for delivery in deliveries if delivery.drop_id not in finished]
+
+    def _describe(self, deliveries: list[_Delivery]) -> DataFrame:
+        rows = [(delivery.drop_id, delivery.file_name, delivery.missing) for delivery in deliveries]
+        return literal_frame(self._spark, rows, f"{_FILE}, {_MISSING}")
+
+    def _apply_batch(self, deliveries: list[_Delivery], batch: DataFrame, _: int) -> None:
+        accepted = [delivery for delivery in self._unfinished(deliveries) if not delivery.missing]
+        if not accepted:
             return
-        lines = number_in_file_order(batch, "line").withColumnRenamed("_file", "part")
-        parts = materialize(self._new_parts(lines))
-        files = parts.groupBy("drop_id").agg(
-            F.min("file_name").alias("file_name"), F.max("missing").alias("missing_columns")
+        file, config = ["drop_id"], self._config
+        with scratch_scope(self._spark):
+            records = self._records(batch, accepted)
+            validated = materialize(validate_listings(records, scope=file))
+            scored = materialize(urgency.score_listings(validated, config, file, ["file_name"]))
+            order, large = urgency.priority_order(), find_hot_keys(scored, file)
+            self.final.replace(rank_within(scored, file, order, "priority_rank", large))
+            counts = materialize(file_accounts.count_rows(records, validated, scored, config))
+            self._finish(self._describe(accepted).join(counts, "drop_id"), scored)
+
+    def _records(self, batch: DataFrame, deliveries: list[_Delivery]) -> DataFrame:
+        """The cells that pricing reads. Where a record brings no id, its line stands in."""
+        layouts = [
+            (part, *delivery[:2], [_position(title, header) for title in _READ_TITLES.values()])
+            for delivery in deliveries
+            for part, header in delivery.headers.items()
+        ]
+        parts = literal_frame(self._spark, layouts, f"part string, {_FILE}, positions array<int>")
+        # Spark reports a path as a URI, in which a plus sign stands for itself.
+        path = F.url_decode(F.replace("_file", F.lit("+"), F.lit("%2B")))
+        lines = batch.withColumns(
+            {
+                "part": F.substring_index(path, f"/{_IN_PROGRESS}/", -1),
+                "line": F.monotonically_increasing_id(),
+            }
         )
-        accepted = files.where("size(missing_columns) = 0").drop("missing_columns")
-
-        records = self._records(lines, parts.join(accepted, "drop_id", "left_semi"))
-        final = materialize(self._price(records))
-        self.final.replace(final, position=batch_id)
-        summaries = accepted.unionByName(final, allowMissingColumns=True).groupBy(*accepted.columns)
-        self.summaries.append(summaries.agg(*urgency.summary_metrics()), batch_id)
-        status = "if(size(missing_columns) = 0, 'completed', 'refused') AS status"
-        self.notices.append(files.selectExpr("*", status, "now() AS finished_at"), batch_id)
-
-    def _new_parts(self, lines: DataFrame) -> DataFrame:
-        """Each CSV file of a delivery that has no notice yet, and what its header says."""
-        drop_id, name = (F.regexp_extract("part", rf".*/{_DELIVERY}", group) for group in (1, 2))
-        # Spark reports a path as a URI, which encodes the already encoded name once more.
-        file_name = _percent_decoded(_percent_decoded(name))
-        header = F.transform(F.min_by("fields", "line"), csv_text.without_byte_order_mark)
-        headers = lines.groupBy("part").agg(header.alias("header"), F.min("line").alias("top"))
-        return headers.select(
-            "part",
-            "top",
-            drop_id.cast("bigint").alias("drop_id"),
-            file_name.alias("file_name"),
-            csv_text.missing_titles(F.col("header"), LISTING_TITLES.values()).alias("missing"),
-            csv_text.title_positions(F.col("header"), _READ_TITLES.values()).alias("positions"),
-        ).join(self.notices.read(), "drop_id", "left_anti")
-
-    @staticmethod
-    def _records(lines: DataFrame, parts: DataFrame) -> DataFrame:
-        """The raw listings of the given parts. Where they bring no id, their line stands in."""
         cells = (f"get(fields, positions[{n}]) AS {name}" for n, name in enumerate(_READ_TITLES))
-        return (
+        records = materialize(
             join_lookup(lines, parts, ["part"], spread_by=["line"])
-            .where("line > top")
-            .selectExpr("drop_id", "file_name", "line", *cells)
-            .withColumn("listing_id", F.expr("coalesce(try_cast(listing_id AS bigint), line)"))
-            .drop("line")
+            .selectExpr("drop_id", "file_name", "_file", "_block", "line", *cells)
+            .withColumn("listing_id", F.col("listing_id").try_cast("bigint"))
+            .hint("rebalance")
         )
-
-    def _price(self, records: DataFrame) -> DataFrame:
-        file = ["drop_id"]
-        validated = materialize(validate_listings(records, scope=file))
-        scored = materialize(urgency.score_listings(validated, self._config, file, ["file_name"]))
-        large = find_hot_keys(scored, file)
-        return rank_within(scored, file, urgency.priority_order(), "priority_rank", large)
+        if not records.where("listing_id IS NULL").isEmpty():
+            records = number_in_file_order(records, "line")
+            records = records.withColumn("listing_id", F.coalesce("listing_id", "line"))
+        return records.drop("_file", "_block", "line")
+
+    def _finish(self, files: DataFrame, scored: DataFrame) -> None:
+        """Report on some files. The notice comes last, and all before it may safely be redone."""
+        accounts = materialize(file_accounts.with_outcome(files))
+        accepted = accounts.where("outcome <> 'refused'").select("drop_id", "file_name")
+        listings = accepted.unionByName(scored, allowMissingColumns=True)
+        summaries = listings.groupBy(*accepted.columns).agg(*urgency.summary_metrics())
+        for table, rows in ((self.summaries, summaries), (self.accounts, accounts)):
+            table.append(rows.join(table.read(), "drop_id", "left_anti"))
+        log = file_accounts.log_entries(accounts).write.partitionBy("drop_id").mode("overwrite")
+        log.options(**CSV_DIALECT, partitionOverwriteMode="dynamic")
+        log.csv(self._folder.path_of("ingestion_log.csv"))
+        self.notices.append(accounts.withColumn("finished_at", F.current_timestamp()))
+
+
+def _position(title: str, header: list[str]) -> int:
+    return header.index(title) if title in header else -1
