@@ -5,13 +5,14 @@ do. So the sightings are kept beside the intervals, and the trips of a load are
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from farefence.analyses.trips import price_intervals
 from farefence.operators.skew import Salt, find_hot_keys, salted_join
 from farefence.schema import LISTING_KEY, PRICE, TRIP_KEY, listing_ddl
 from farefence.sources.outputs import OutputFolder
-from farefence.sources.partitioned import by_month
-from farefence.sources.workspace import materialize
+from farefence.sources.partitioned import ROUTE_BUCKETS, by_journey
+from farefence.sources.workspace import materialize, scratch_scope
 
 _SIGHTINGS = f"listing_id bigint, {listing_ddl([*LISTING_KEY, PRICE])}"
 _INTERVALS = (
@@ -21,24 +22,39 @@ _INTERVALS = (
 
 
 class PriceHistory:
-    """Price intervals and the sightings behind them, by journey month."""
-
-    def __init__(self, folder: OutputFolder) -> None:
-        self.sightings = folder.partitioned("sightings", _SIGHTINGS, by_month("doj"))
-        self.intervals = folder.partitioned("price_intervals", _INTERVALS, by_month("doj"))
-
-    def merge(self, load: DataFrame) -> None:
-        """Take in listings of any age. Merging the same load again changes no interval."""
-        is_first_load = not self.intervals.folders
-        self.sightings.append(load)
-        if is_first_load:
-            self.intervals.replace(price_intervals(self.sightings.read()))
-            return
+    """Price intervals and the sightings behind them, by journey day and route bucket."""
+
+    def __init__(self, folder: OutputFolder, route_buckets: int = ROUTE_BUCKETS) -> None:
+        journeys = by_journey(route_buckets)
+        self.sightings = folder.partitioned("sightings", _SIGHTINGS, journeys)
+        self.intervals = folder.partitioned("price_intervals", _INTERVALS, journeys)
+
+    def merge(self, loads: DataFrame) -> None:
+        """Take in whole loads, in the order of their ``loaded_at``. Listings may be of any age.
 
-        months = self.intervals.partitions_of(load)
-        sightings = self.sightings.read(months)
-        trips = load.selectExpr(*TRIP_KEY, "true AS touched").distinct()
+        Loads up to the last one merged are skipped, so a replay adds no row to either table.
+        """
+        loads = loads.withColumn("load", F.expr("coalesce(unix_micros(loaded_at), 0)"))
+        latest = loads.agg(F.max("load")).first()[0]
+        if latest is None or self.intervals.has_applied(latest):
+            return
+        self.sightings.append(_after(loads, self.sightings.position), latest)
+        with scratch_scope(loads.sparkSession):
+            renewed = self._renew(_after(loads, self.intervals.position))
+            self.intervals.replace(renewed, position=latest)
+
+    def _renew(self, loads: DataFrame) -> DataFrame:
+        """The intervals of all partitions that the loads touch."""
+        if not self.intervals.folders:
+            return price_intervals(self.sightings.read())
+        touched = self.intervals.partitions_of(loads)
+        sightings = self.sightings.read(touched)
+        trips = loads.selectExpr(*TRIP_KEY, "true AS touched").distinct()
         salt = Salt(find_hot_keys(sightings, TRIP_KEY), ["listing_id"])
         renewed = price_intervals(materialize(salted_join(sightings, trips, TRIP_KEY, salt)))
-        stored = salted_join(self.intervals.read(months), trips, TRIP_KEY, salt, how="left")
-        self.intervals.replace(stored.where("touched IS NULL").drop("touched").unionByName(renewed))
+        stored = salted_join(self.intervals.read(touched), trips, TRIP_KEY, salt, how="left")
+        return stored.where("touched IS NULL").drop("touched").unionByName(renewed)
+
+
+def _after(loads: DataFrame, position: int | None) -> DataFrame:
+    return loads if position is None else loads.where(F.col("load") > position)

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from farefence.config import DEFAULTS, PricingConfig
 from farefence.operators.relational import keep_first, select_existing
 from farefence.schema import LISTING_KEY, SNAPSHOT, STAGE_INPUTS, listing_ddl
+from farefence.sources.filesystem import FileSystem
 from farefence.sources.outputs import OutputFolder
 from farefence.sources.partitioned import by_day
-from farefence.sources.workspace import materialize
+from farefence.sources.workspace import scratch_path, scratch_scope
 from farefence.stages.ingest import check_columns, coerce_types, usable
 from farefence.stages.urgency import score_listings
 
@@ -41,12 +42,18 @@ class PublishedFlags:
         if self.flags.position is not None:
             raw = raw.where(F.col("drop_id") > self.flags.position)
         typed = usable(coerce_types(select_existing(raw, ["drop_id", *self.validated.columns])))
-        arrived = materialize(typed, partition_by="drop_id")
-        for drop_id, days in sorted(self.validated.partitions_by(arrived, "drop_id").items()):
-            rows = arrived.where(F.col("drop_id") == drop_id).drop("drop_id")
-            self._apply_drop(rows, drop_id, days)
-
-    def _apply_drop(self, arrived: DataFrame, drop_id: int, days: list[str]) -> None:
+        spark = raw.sparkSession
+        with scratch_scope(spark):
+            staged = scratch_path(spark)
+            typed.dropna(subset="drop_id").write.parquet(staged, partitionBy="drop_id")
+            names = FileSystem(spark, staged).names_in(staged)
+            reader = spark.read.schema(typed.drop("drop_id").schema)
+            for drop_id in sorted(int(name.removeprefix("drop_id=")) for name in names):
+                with scratch_scope(spark):
+                    self._apply_drop(reader.parquet(f"{staged}/drop_id={drop_id}"), drop_id)
+
+    def _apply_drop(self, arrived: DataFrame, drop_id: int) -> None:
+        days = self.validated.partitions_of(arrived)
         merged = self.validated.read(days).unionByName(arrived)
         self.validated.replace(keep_first(merged, LISTING_KEY, "listing_id"), position=drop_id)
         scored = score_listings(self.validated.read(days), self._config)

@@ -7,7 +7,6 @@ journal points to it. Replaced files stay where they are, so running readers are
 
 import uuid
 from collections.abc import Collection
-from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +15,7 @@ from pyspark.sql.types import StructType
 from farefence.session import prepare
 from farefence.sources.filesystem import FileSystem, Journal
 
-MAX_TOUCHED_PARTITIONS = 100_000
+ROUTE_BUCKETS = 2
 _PARTITION = "partition"
 
 
@@ -25,6 +24,11 @@ def by_day(column: str) -> Column:
     return F.coalesce(F.date_format(column, "yyyy-MM-dd"), F.lit("undated"))
 
 
+def by_journey(route_buckets: int) -> Column:
+    """Partition trips by journey day and a hash of the route. A table must keep its buckets."""
+    return F.concat_ws("-", by_day("doj"), F.pmod(F.xxhash64("route_number"), route_buckets))
+
+
 def by_month(column: str) -> Column:
     """Partition by the month of a timestamp. Nulls form a partition of their own."""
     return F.coalesce(F.date_format(column, "yyyy-MM"), F.lit("undated"))
@@ -81,19 +85,8 @@ class PartitionedTable:
         return None not in (position, self.position) and position <= self.position
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that ``rows`` fall into."""
-        return self.partitions_by(rows, F.lit(0)).get(0, [])
-
-    def partitions_by(self, rows: DataFrame, change: str | Column) -> dict[Any, list[str]]:
-        """For each value of ``change``, the partitions that its rows fall into."""
-        touched = rows.select(self._partition, change).distinct().orderBy(_PARTITION)
-        found = touched.take(MAX_TOUCHED_PARTITIONS + 1)
-        if len(found) > MAX_TOUCHED_PARTITIONS:
-            raise ValueError(f"These rows touch too many partitions of {self._path} at once")
-        partitions = {}
-        for label, value in found:
-            partitions.setdefault(value, []).append(label)
-        return partitions
+        """The partitions that ``rows`` fall into. They are no more than the journal will list."""
+        return sorted(label for (label,) in rows.select(self._partition).distinct().collect())
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows of the given partitions, or of all."""

@@ -25,7 +25,7 @@ _ALERTS = (
 class UrgentAlerts(ListingStream):
     """Prices each load by itself, and raises an alert when a trip's label changes to an alarm.
 
-    Loads must arrive whole and in order. A micro-batch that holds several, as in a backfill, gives
+    Loads must arrive whole and in order. A micro-batch that holds several, as after a pause, gives
     the same alerts as taking them one at a time.
     """
 
@@ -80,5 +80,5 @@ def stream_urgent_alerts(
 ) -> DataFrame:
     """Stream the archive load by load, and raise each alert once."""
     stream = UrgentAlerts(OutputFolder.for_job(spark, "alerts", output_dir), config)
-    stream.backfill(tables.listing_history(spark, data_dir), arrival="loaded_at")
+    stream.backfill(tables.listing_history(spark, data_dir), arrival="loaded_at", batches=None)
     return stream.alerts.read()

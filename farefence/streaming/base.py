@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from farefence.config import DEFAULTS, PricingConfig
 from farefence.sources.filesystem import FileSystem
 from farefence.sources.outputs import OutputFolder
+from farefence.sources.workspace import scratch_scope
 
 # Spark would pass over a file that is a week older than the newest one it has seen.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
@@ -46,21 +47,26 @@ class ListingStream(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.transform(reader.parquet(inbox, recursiveFileLookup=True))
-            .writeStream.foreachBatch(self.apply_batch)
+            .writeStream.foreachBatch(self._apply_and_tidy)
             .outputMode(self.output_mode)
             .trigger(**trigger)
             .start(checkpointLocation=self.folder.path_of("checkpoint"))
         )
 
+    def _apply_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(self.folder.spark):
+            self.apply_batch(batch, batch_id)
+
     def catch_up(self, inbox: str) -> None:
         """Process the files that are new since the last time, and stop."""
         self.start(inbox).awaitTermination()
 
-    def backfill(self, archive: DataFrame, arrival: str, batches: int = 3) -> None:
+    def backfill(self, archive: DataFrame, arrival: str, batches: int | None = 3) -> None:
         """Send an archived table through a new stream, in ascending order of ``arrival``.
 
-        Rows with an equal ``arrival`` stay in one batch. The files go to ``inbox`` in the job's
-        folder, where live files can follow them. A backfill that was stopped carries on.
+        Rows with an equal ``arrival`` stay in one batch. Without a number of ``batches``, it is a
+        timestamp, and each of its values gets a batch of its own. The files go to ``inbox`` in the
+        job's folder, where live files can follow them. A backfill that was stopped carries on.
         """
         files = FileSystem(self.folder.spark, self.folder.path)
         waiting, inbox = self.folder.path_of("backfill"), self.folder.path_of("inbox")
@@ -74,9 +80,11 @@ class ListingStream(ABC):
             files.move(f"{waiting}/{name}", f"{inbox}/{name}")
             self.catch_up(inbox)
 
-    def _in_batches(self, archive: DataFrame, arrival: str, batches: int) -> DataFrame:
+    def _in_batches(self, archive: DataFrame, arrival: str, batches: int | None) -> DataFrame:
+        columns = StructType.fromDDL(self.input_schema).names
+        if batches is None:
+            return archive.selectExpr(*columns, f"coalesce(unix_micros({arrival}), 0) AS batch")
         fractions = [n / batches for n in range(1, batches + 1)]
         cuts = archive.select(F.percentile_approx(arrival, fractions)).scalar()
         batch = f"size(filter(cuts, cut -> cut < {arrival})) AS batch"
-        columns = StructType.fromDDL(self.input_schema).names
         return archive.withColumn("cuts", cuts).selectExpr(*columns, batch)

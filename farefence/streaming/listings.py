@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from farefence.analyses.trips import recency
 from farefence.config import DEFAULTS, PricingConfig
+from farefence.operators.skew import broadcast_if_small
 from farefence.schema import (
     LISTING_COLUMNS,
     LISTING_KEY,
@@ -15,7 +16,7 @@ from farefence.schema import (
 )
 from farefence.sources import tables
 from farefence.sources.outputs import OutputFolder
-from farefence.sources.partitioned import by_day, by_month
+from farefence.sources.partitioned import ROUTE_BUCKETS, by_day, by_journey, by_month
 from farefence.sources.workspace import materialize
 from farefence.stages.ingest import coerce_types, defect, validate_listings
 from farefence.streaming.base import ListingStream
@@ -54,20 +55,29 @@ class LatestPrices(ListingStream):
         f" {listing_ddl([SNAPSHOT, PRICE, 'available_seats'])}"
     )
 
-    def __init__(self, folder: OutputFolder) -> None:
+    def __init__(self, folder: OutputFolder, route_buckets: int = ROUTE_BUCKETS) -> None:
         super().__init__(folder)
         schema = f"{self.input_schema}, sightings bigint"
-        self.prices = folder.partitioned("latest_prices", schema, by_month("doj"))
+        self.prices = folder.partitioned("latest_prices", schema, by_journey(route_buckets))
 
     def transform(self, listings: DataFrame) -> DataFrame:
         return listings.where(F.isnotnull(SNAPSHOT)).withColumn("sightings", F.lit(1))
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        stored = self.prices.read(self.prices.partitions_of(batch))
+        arrived = materialize(self._per_trip(batch))
+        stored = self.prices.read(self.prices.partitions_of(arrived))
+        trips = broadcast_if_small(arrived.select(F.struct(*TRIP_KEY).alias("trip")))
+        is_touched = F.struct(*TRIP_KEY) == F.col("trip")
+        merged = self._per_trip(stored.join(trips, is_touched, "left_semi").unionByName(arrived))
+        untouched = stored.join(trips, is_touched, "left_anti")
+        self.prices.replace(untouched.unionByName(merged), position=batch_id)
+
+    @staticmethod
+    def _per_trip(sightings: DataFrame) -> DataFrame:
         newest = F.max_by(F.struct("listing_id", SNAPSHOT, PRICE, "available_seats"), recency())
-        trips = stored.unionByName(batch).groupBy(*TRIP_KEY)
+        trips = sightings.groupBy(*TRIP_KEY)
         merged = trips.agg(newest.alias("newest"), F.sum("sightings").alias("sightings"))
-        self.prices.replace(merged.select("*", "newest.*"), position=batch_id)
+        return merged.select(*TRIP_KEY, "newest.*", "sightings")
 
 
 class RouteDayStats(ListingStream):

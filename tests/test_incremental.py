@@ -120,14 +120,23 @@ def test_merge_corrects_whole_rows_and_leaves_other_days_alone(spark, folder):
 
 
 def test_a_late_row_splits_a_price_interval(spark, folder):
-    def seen(number, price):
-        return ours(price=price, listing_id=number, date_of_extraction=day(number))
-
-    prices, late = PriceHistory(folder), history(spark, [seen(3, 900), seen(6, 700)])
-    prices.merge(history(spark, [seen(1, 700), seen(2, 700), seen(5, 700)]))
-    prices.merge(late)
+    def seen(number, price, load=11):
+        when = {"date_of_extraction": day(number), "loaded_at": day(load)}
+        return ours(price=price, listing_id=number, **when)
+
+    early = history(spark, [seen(1, 700), seen(2, 700), seen(5, 700), ours(doj=day(21))])
+    prices, late = PriceHistory(folder), history(spark, [seen(3, 900, 12), seen(6, 700, 12)])
+    prices.merge(early)
+    before = prices.intervals.folders
+    with pytest.raises(Stopped), stop_at(prices.intervals):
+        prices.merge(late)
+    prices.merge(early.union(late))
     prices.merge(late)
-    intervals = rows_of(prices.intervals.read().orderBy("valid_from"))
+
+    assert prices.sightings.read().count() == 6
+    changed = [label for label, names in prices.intervals.folders.items() if names != before[label]]
+    assert [label[:10] for label in changed] == ["2025-03-20"]
+    intervals = rows_of(prices.intervals.read(changed).orderBy("valid_from"))
     assert [(row["valid_from"], row["valid_to"], row["observations"]) for row in intervals] == [
         (day(1), day(3), 2),
         (day(3), day(5), 1),

@@ -26,6 +26,7 @@ from tests.builders import (
 )
 from tests.comparing import assert_same_rows, by_key, rows_of, run_sql
 from tests.stopping import stop_at
+from tests.test_workspace import scratch_tables
 
 # Definition: the stream, the table with its result, and the table it changes last.
 STREAMS = {
@@ -83,7 +84,7 @@ def test_a_stopped_backfill_carries_on(spark, folder):
     assert latest.collect() == [(6, 6)]
 
 
-@pytest.mark.parametrize("batches", [1, 6], ids=["all loads at once", "load by load"])
+@pytest.mark.parametrize("batches", [1, None], ids=["all loads at once", "load by load"])
 def test_alerts_on_a_change_and_ignores_stale_rows(spark, folder, batches):
     def load(number, snapshot, price):
         when = {"loaded_at": day(number), "date_of_extraction": day(snapshot)}
@@ -98,6 +99,54 @@ def test_alerts_on_a_change_and_ignores_stale_rows(spark, folder, batches):
         day(11): None,
         day(16): "OPTIMAL",
     }
+    assert len(list(Path(folder.path, "alerts", "journal").glob("*.json"))) == (batches or 6)
+
+
+def test_a_batch_rewrites_only_its_own_days_and_leaves_no_scratch(spark, folder, tmp_path):
+    stream, inbox, scratch = LatestPrices(folder), tmp_path / "inbox", scratch_tables(spark)
+    write_file(inbox / "1.parquet", "listing_history", [ours(), ours("8:00"), ours(doj=day(21))])
+    stream.catch_up(str(inbox))
+    before = stream.prices.folders
+    write_file(inbox / "2.parquet", "listing_history", [ours(price=5, date_of_extraction=day(12))])
+    stream.catch_up(str(inbox))
+
+    changed = [label for label, names in stream.prices.folders.items() if names != before[label]]
+    rewritten = stream.prices.read(changed).select("weighted_average_price", "sightings")
+    assert sorted(rewritten.collect()) == [(5, 2), (700, 1)]
+    assert scratch_tables(spark) == scratch
+
+
+def test_wide_files_and_line_breaks_lose_no_row_and_every_row_is_accounted_for(folder, tmp_path):
+    broken = scraped(ours(price=900), bus_type="Sleeper\n(2+1)")
+    odd = [scraped(ours("TBA", doj=day(1))), scraped(ours(), weighted_average_price="x"), broken]
+    files = {
+        "1__wide.csv": csv_text(
+            [broken, *map(scraped, rivals(700)), *odd], [*map(str, range(168)), *LISTING_COLUMNS]
+        ),
+        "2__undated.csv": csv_text([scraped(ours(), doj="soon")]),
+        "3__header.csv": csv_text([]),
+        "4__narrow.csv": csv_text([broken], LISTING_COLUMNS[1:]),
+    }
+    (tmp_path / "inbox").mkdir()
+    for name, text in files.items():
+        Path(tmp_path, "inbox", name).write_text(text)
+    drops = DropFolder(str(tmp_path / "inbox"), folder)
+    drops.catch_up()
+
+    assert by_key(drops.final.read(), "own_price")[900]["final_flag"] == "OVERPRICED"
+    assert sorted(drops.accounts.read().collect()) == [
+        (1, "wide.csv", "completed", 5, 0, 1, 1, 3, 2, 1, 1, 1),
+        (2, "undated.csv", "all_rejected", 1, 1, *[0] * 7),
+        (3, "header.csv", "empty", *[0] * 9),
+        (4, "narrow.csv", "refused", *[0] * 9),
+    ]
+    warnings = folder.read_csv("ingestion_log").where("level = 'WARN' AND drop_id > 1")
+    assert sorted(warnings.select("drop_id", "message").collect()) == [
+        (2, "1 rows dropped for an unreadable journey date"),
+        (2, "Outcome: all_rejected"),
+        (3, "Outcome: empty"),
+        (4, "Refused for lack of Route Number"),
+    ]
 
 
 @pytest.mark.parametrize("multi_line", [False, True])
@@ -146,7 +195,9 @@ def test_every_dropped_file_gets_its_own_run_and_one_notice(spark, tmp_path, mul
     ]
     notices = by_key(drops.notices.read(), "drop_id")
     assert len(notices) == 6 and notices[3]["missing_columns"] == ["Route Number"]
-    assert {drop_id for drop_id, row in notices.items() if row["status"] == "refused"} == {3, 5}
+    assert {drop_id for drop_id, row in notices.items() if row["outcome"] == "refused"} == {3, 5}
+    assert by_key(drops.accounts.read(), "drop_id").keys() == notices.keys()
+    assert folder.read_csv("ingestion_log").where("message LIKE '%rows read'").count() == 4
     assert main(["export", folder.path, "completion_notices"]) == 0
     exported = by_key(folder.read_csv("completion_notices"), "drop_id")
     assert exported["3"]["missing_columns"] == "Route Number"
