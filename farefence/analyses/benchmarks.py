@@ -7,15 +7,21 @@ from pyspark.sql import functions as F
 
 from farefence.config import DEFAULTS, PricingConfig
 from farefence.functions import features, flags
-from farefence.functions.numeric import denoise, ratio
+from farefence.functions.numeric import COMPARISON_DECIMALS, denoise, ratio
 from farefence.operators.ordering import running_totals
 from farefence.operators.quantiles import exact_quantiles, ranked_quantile
+from farefence.operators.range_medians import range_medians
+from farefence.operators.skew import find_hot_keys
 from farefence.schema import SNAPSHOT
+from farefence.sources.workspace import materialize
 from farefence.stages.flags import with_flags
 from farefence.stages.markets import SLOT, Markets
 from farefence.stages.peers import benchmark_listings
 
 MINUTES_PER_DAY = 1440
+_LIKENESSES = ("rating_band", "review_tier")
+# An own rating meets about this many offers in the largest market that is still joined directly.
+_OFFERS_PER_RATING = 200
 _VERDICT = ("window_used_mins", "peer_median_price", "confidence", "final_flag")
 
 
@@ -37,15 +43,44 @@ def compare_fences(benchmarks: DataFrame, config: PricingConfig = DEFAULTS) -> D
     )
 
 
-def weigh_by_likeness(markets: Markets) -> DataFrame:
-    """Benchmarks in which a peer counts once more for the same rating band and review tier."""
-    slot = [*SLOT, "rating_band", "review_tier"]
-    offers = markets.offers(["price", "rating_band", "review_tier"]).withColumnsRenamed(
+def _peers_by_likeness(markets: Markets) -> DataFrame:
+    """The offers within the window of each slot, rating band and review tier, with a ``score``."""
+    offers = markets.offers(["price", *_LIKENESSES]).withColumnsRenamed(
         {"rating_band": "peer_band", "review_tier": "peer_tier"}
     )
     score = flags.soft_score(F.expr("rating_band = peer_band"), F.expr("review_tier = peer_tier"))
+    return markets.within_window(markets.slots(by=_LIKENESSES), offers).withColumn("score", score)
+
+
+def filter_by_likeness(markets: Markets) -> DataFrame:
+    """Per own listing and soft score, the peers with that score and those with at least that."""
+    key = [*SLOT, *_LIKENESSES, "soft_score"]
+    per_slot = exact_quantiles(
+        _peers_by_likeness(markets).selectExpr("*", "explode(sequence(0, score)) AS soft_score"),
+        key,
+        "price",
+        {"kept_median_price": 0.5},
+        weight="weight",
+        also=[
+            F.expr("sum(if(score = soft_score, weight, 0)) AS peers"),
+            F.sum("weight").alias("kept_peers"),
+        ],
+        hot=markets.many_competitors,
+    )
+    levels = markets.own.withColumn("soft_score", F.explode(F.lit([0, 1, 2])))
+    return (
+        replace(markets, listings=levels)
+        .onto_own(per_slot, key)
+        .select("listing_id", "soft_score", "peers", "kept_peers", "kept_median_price")
+        .fillna(0, ["peers", "kept_peers"])
+    )
+
+
+def weigh_by_likeness(markets: Markets) -> DataFrame:
+    """Benchmarks in which a peer counts once more for the same rating band and review tier."""
+    slot, score = [*SLOT, *_LIKENESSES], F.col("score")
     prices = (
-        markets.within_window(markets.slots(by=["rating_band", "review_tier"]), offers)
+        _peers_by_likeness(markets)
         .groupBy(*slot, "price")
         .agg(
             F.sum(F.col("weight") * (1 + score)).alias("weight"),
@@ -73,32 +108,65 @@ def weigh_by_likeness(markets: Markets) -> DataFrame:
 
 
 def restrict_to_similar_ratings(markets: Markets) -> DataFrame:
-    """Benchmarks over the peers rated within ``rating_band_width`` stars of the own bus."""
+    """Benchmarks over the peers rated within ``rating_band_width`` stars of the own bus.
+
+    Each distinct own rating of a slot is joined to the slot's offers. In a market with very many of
+    them that would be quadratic, so there the medians are searched for instead.
+    """
     # As a struct, a missing rating still finds its slot.
     rated = markets.listings.withColumn("own", F.struct("total_ratings"))
     markets, slot = replace(markets, listings=rated), [*SLOT, "own"]
+    varied = find_hot_keys(markets.own.select(*slot).distinct(), ["market"], _OFFERS_PER_RATING)
+    few, many = (replace(markets, listings=part) for part in varied.split(rated))
+    per_slot = _similar_by_joining(few)
+    if varied:
+        per_slot = per_slot.unionByName(_similar_by_searching(many))
+    median = F.col("similar_median_price")
+    return markets.onto_own(per_slot, slot).select(
+        "listing_id",
+        F.col("price").alias("own_price"),
+        F.expr("coalesce(peer_count, 0) AS peer_count"),
+        F.expr("coalesce(similar_peers, 0) AS similar_peers"),
+        median,
+        denoise(ratio(100 * (F.col("price") - median), median)).alias("similar_deviation_pct"),
+    )
+
+
+def _similar_by_joining(markets: Markets) -> DataFrame:
     apart = denoise(F.expr("abs(own.total_ratings - total_ratings)"))
     peers = markets.within_window(
         markets.slots(by=["own"]), markets.offers(["price", "total_ratings"])
     ).withColumn("price", F.when(apart <= markets.config.rating_band_width, F.col("price")))
-    per_slot = exact_quantiles(
+    return exact_quantiles(
         peers,
-        [*slot, "peer_count"],
+        [*SLOT, "own", "peer_count"],
         "price",
         {"similar_median_price": 0.5},
         weight="weight",
         also=[F.expr("sum(if(price IS NULL, 0, weight)) AS similar_peers")],
         hot=markets.many_competitors,
     )
-    median = F.col("similar_median_price")
-    return markets.onto_own(per_slot, slot).select(
-        "listing_id",
-        F.col("price").alias("own_price"),
-        F.expr("coalesce(peer_count, 0) AS peer_count"),
-        F.expr("coalesce(similar_peers, 0) AS similar_peers"),
-        median,
-        denoise(ratio(100 * (F.col("price") - median), median)).alias("similar_deviation_pct"),
+
+
+def _similar_by_searching(markets: Markets) -> DataFrame:
+    group = F.struct(*SLOT).alias("group")
+    slots = materialize(markets.slots())
+    offers = markets.offers(["price", "total_ratings"]).where("total_ratings IS NOT NULL")
+    points = (
+        markets.within_window(slots, offers)
+        .groupBy(group, F.col("total_ratings").alias("x"), F.col("price").alias("value"))
+        .agg(F.sum("weight").alias("weight"))
+    )
+    ratings = materialize(markets.onto_own(slots).select(group, "own", "peer_count").distinct())
+    # The furthest that two ratings can lie apart and still round to the width.
+    reach = markets.config.rating_band_width + 0.5 * 10**-COMPARISON_DECIMALS
+    rating = F.col("own.total_ratings")
+    ranges = ratings.where(rating.isNotNull()).select(
+        "group", "own", (rating - reach).alias("low"), (rating + reach).alias("high")
     )
+    medians = range_medians(points, ranges.withColumnRenamed("own", "name"))
+    medians = medians.toDF("group", "own", "similar_peers", "similar_median_price")
+    return ratings.join(medians, ["group", "own"], "left").selectExpr("group.*", "* EXCEPT (group)")
 
 
 def flag_entry_prices(featured: DataFrame, config: PricingConfig = DEFAULTS) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from farefence.catalog import JOBS
 from farefence.config import DEFAULTS, PricingConfig
-from farefence.plans.reports import publish_dashboard, publish_report
+from farefence.plans.reports import publish_dashboard, publish_peer_filter, publish_report
 from farefence.plans.run import STAGES, StageError, run_pricing, run_stage
 from farefence.plans.uploads import ingest_csv_folder
 from farefence.session import build_session
@@ -18,6 +18,7 @@ from farefence.sources.literals import literal_frame
 from farefence.sources.outputs import OutputFolder
 from farefence.sources.tables import LEGEND_SCHEMA
 from farefence.stages.ingest import MissingColumnsError
+from farefence.stages.markets import Markets
 from farefence.streaming.drop_folder import DropFolder
 
 log = logging.getLogger(__name__)
@@ -42,8 +43,10 @@ def _report(args: argparse.Namespace) -> None:
         legend = spark.read.schema(LEGEND_SCHEMA).parquet(args.legend)
     else:
         legend = literal_frame(spark, [], LEGEND_SCHEMA)
+    config = args.config or DEFAULTS
     publish_report(folder, legend)
-    publish_dashboard(folder.read_table("final_output"), legend, folder, args.config or DEFAULTS)
+    publish_dashboard(folder.read_table("final_output"), legend, folder, config)
+    publish_peer_filter(Markets.of(folder.read_table("featured"), config), folder)
 
 
 def _watch(args: argparse.Namespace) -> None:
@@ -114,7 +117,12 @@ def _parser() -> argparse.ArgumentParser:
     watch = command("watch", _watch, "inbox", "output_dir")
     watch.add_argument("--every", type=float, metavar="SECONDS", help="keep looking this often")
     for reader in (run, watch):
-        reader.add_argument("--multi-line", action="store_true", help="CSV cells hold line breaks")
+        reader.add_argument(
+            "--split-lines",
+            dest="multi_line",
+            action="store_false",
+            help="no CSV cell holds a line break, so one file may be read by many tasks",
+        )
     command("uploads", _uploads, "csv_dir", "output_dir")
     command("show", _show, "output_dir", "table").add_argument("--rows", type=int, default=3)
     command("export", _export, "output_dir", "table")

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farefence.analyses import dashboard, matching, reports
+from farefence.analyses.benchmarks import filter_by_likeness
 from farefence.config import DEFAULTS, PricingConfig
 from farefence.plans import archive, publishing
 from farefence.sources import tables
 from farefence.sources.outputs import OutputFolder
 from farefence.sources.workspace import materialize
+from farefence.stages.markets import Markets
 from farefence.stages.peers import pair_with_peers
 from farefence.stages.urgency import rank_by_priority
 
@@ -39,6 +41,11 @@ def publish_dashboard(
     return facts
 
 
+def publish_peer_filter(markets: Markets, folder: OutputFolder) -> DataFrame:
+    """Overwrite the dashboard's peer counts and benchmarks by soft score, and return them."""
+    return folder.write_table("dashboard_peers", filter_by_likeness(markets))
+
+
 def export_flagging_report(
     spark: SparkSession,
     data_dir: str,
@@ -67,6 +74,17 @@ def dashboard_dataset_refresh(
     return publish_dashboard(archive.scored(spark, data_dir, config), legend, folder, config)
 
 
+def dashboard_peer_filter(
+    spark: SparkSession,
+    data_dir: str,
+    config: PricingConfig = DEFAULTS,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Give the dashboard the peers, and their median price, that each soft score leaves."""
+    folder = OutputFolder.for_job(spark, "dashboard-peers", output_dir)
+    return publish_peer_filter(archive.markets(spark, data_dir, config), folder)
+
+
 def report_kpis(spark: SparkSession, data_dir: str, config: PricingConfig = DEFAULTS) -> DataFrame:
     """Compute the report's headline figures."""
     return reports.headline_figures(archive.scored(spark, data_dir, config))

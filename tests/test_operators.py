@@ -12,6 +12,7 @@ from farefence.operators import ordering, skew
 from farefence.operators.components import connected_components
 from farefence.operators.ordering import first_rows, number_rows, running_totals, with_neighbours
 from farefence.operators.quantiles import exact_quantiles
+from farefence.operators.range_medians import range_medians
 from farefence.operators.relational import keep_first, select_existing
 from farefence.operators.skew import Salt, find_hot_keys, join_lookup, salted_join
 from farefence.sources.literals import literal_frame
@@ -131,6 +132,20 @@ def test_quantiles_equal_numpy(either):
     assert_same_rows(rows_of(actual), expected)
 
 
+def test_range_medians_equal_numpy(spark):
+    points = [(n % 2, float(n % 23), float(n * 37 % 101), 1 + n % 3) for n in range(700)]
+    ranges = [(n % 3, n, float(n % 29), float(n % 29 + n % 7)) for n in range(90)]
+    actual = range_medians(
+        literal_frame(spark, points, "group int, x double, value double, weight bigint"),
+        literal_frame(spark, ranges, "group int, name int, low double, high double"),
+    )
+    expected = []
+    for group, name, low, high in ranges:
+        inside = [v for g, x, v, n in points if g == group and low <= x <= high for _ in range(n)]
+        expected += [(group, name, len(inside), np.median(inside))] if inside else []
+    assert sorted(actual.collect()) == sorted(expected)
+
+
 def test_keeps_the_first_row_of_each_key_even_under_awkward_names(spark):
     rows = table(spark).withColumnRenamed("value", "a.b `c`")
     kept = keep_first(rows, ["key"], "id")

@@ -16,12 +16,13 @@ from farefence.plans.run import STAGES, StageError, run_pricing, run_stage
 from farefence.schema import LISTING_COLUMNS
 from farefence.sources.files import read_scrape, with_listing_ids
 from farefence.sources.outputs import OutputFolder
+from farefence.sources.workspace import materialize
 from farefence.stages.ingest import MissingColumnsError
 from tests.builders import csv_text, frame, ours, rivals, scraped
 from tests.comparing import by_key
 
 LISTINGS = [
-    ours("20:00", 710),
+    ours("20:00", 710, bus_type="Sleeper\n(2+1)"),
     ours("21:00", 1000, available_seats=30),
     ours("21:00", 5),
     ours("22:00", 400, available_seats=2),
@@ -93,6 +94,20 @@ def test_warns_if_no_own_listing_remains(spark, folder, caplog):
     assert "No listing of 'Ownline' remains; most are of ['Rival 0']" in caplog.messages
 
 
+def test_a_run_reports_on_its_own_data(scrape, folder, caplog):
+    findings = read_csv(folder.path, "run_findings")
+    counts = {(row["check_name"], row["detail"]): int(row["row_count"]) for row in findings}
+    assert counts["peer_pairs", ""] == 12 and counts["urgency_label", "URGENT"] == 1
+    assert {row["level"] for row in findings} == {"INFO"}
+
+    unreadable = {"departure_time": F.lit("9 pm"), "departure_mins": F.lit(None).cast("int")}
+    featured = materialize(folder.read_table("featured").withColumns(unreadable))
+    folder.write_table("featured", featured)
+    publishing.publish_findings(folder, PricingConfig())
+    assert caplog.messages[-1] == "7 listings have a departure time that cannot be read"
+    assert folder.read_table("run_findings").where("detail = '9 pm'").first().row_count == 7
+
+
 def test_redoes_only_what_a_changed_threshold_affects(spark, scrape, folder):
     assert written(run_pricing(spark, scrape, folder.path)) == []
     report = run_pricing(spark, scrape, folder.path, PricingConfig(occupancy_low=0.6))
@@ -147,6 +162,7 @@ def test_report_lists_high_before_opportunity_under_titles(scrape, folder, capsy
     assert read_csv(folder.path, "report_kpis")[0]["market_stance"] == "dearer"
     assert len(read_csv(folder.path, "peer_detail_sample")) == 12
     assert len(read_csv(folder.path, "label_distribution_report")) == 7
+    assert folder.read_table("dashboard_peers").count() == 3 * 4
 
     main(["show", folder.path, "dashboard_listings"])
     assert capsys.readouterr().out.startswith("4 rows")
@@ -167,7 +183,7 @@ def test_lines_are_numbered_in_file_order_across_splits(spark, tmp_path):
         (tmp_path / name).write_text(csv_text(rows))
     small_splits = spark.newSession()
     small_splits.conf.set("spark.sql.files.maxPartitionBytes", 4000)
-    scrape = with_listing_ids(read_scrape(small_splits, str(tmp_path), "csv"))
+    scrape = with_listing_ids(read_scrape(small_splits, str(tmp_path), "csv", multi_line=False))
     assert sorted(scrape.select("listing_id", "route_number").collect()) == [
         (n, str(n)) for n in range(1, 221)
     ]
