@@ -15,18 +15,29 @@ from farefence.config import DEFAULTS, PricingConfig
 from farefence.functions.numeric import denoise
 from farefence.operators.ordering import running_totals
 from farefence.operators.quantiles import exact_quantiles, interpolate
-from farefence.operators.skew import NO_HOT_KEYS, Salt, find_hot_keys, salted_join
+from farefence.operators.skew import (
+    NO_HOT_KEYS,
+    Salt,
+    find_hot_keys,
+    salted_join,
+    with_group_totals,
+)
 from farefence.sources.workspace import materialize
 from farefence.stages.flags import with_flags
 from farefence.stages.markets import SLOT, Markets, choose_window, listings_within
-from farefence.stages.peers import PEER_QUARTILES, mean_peer_score, scored_offers
+from farefence.stages.peers import (
+    PEER_QUARTILES,
+    mean_peer_score,
+    mean_score,
+    score_totals,
+    scored_offers,
+)
 
 # A listing meets about this many others in the largest market that is still paired directly.
 _PEERS_PER_LISTING = 200
 
 _SURROUNDINGS = (*SLOT, "window_used_mins")
 _OPERATOR_SLOT = (*_SURROUNDINGS, "operator_name", "peer_count")
-_AMOUNTS = ("weight", "score_sum", "scored")
 
 
 def flag_every_operator(featured: DataFrame, config: PricingConfig = DEFAULTS) -> DataFrame:
@@ -97,16 +108,16 @@ def _benchmark_by_pairing(markets: Markets) -> DataFrame:
 
 
 def _rank_prices(nearby: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """One row per group and price, with running and total amounts in price order."""
-    sums = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in _AMOUNTS)
-    prices = materialize(nearby.groupBy(*keys, "price").agg(*sums))
-    amounts = {"rung": F.lit(1), **{name: F.col(name) for name in _AMOUNTS}}
+    """One row per group and price, with its running rung and weight in price order."""
+    prices = materialize(nearby.groupBy(*keys, "price").agg(F.sum("weight").alias("weight")))
+    amounts = {"rung": F.lit(1), "weight": F.col("weight")}
     return running_totals(prices, keys, ["price"], amounts, find_hot_keys(prices, keys))
 
 
 def _benchmark_by_subtraction(markets: Markets) -> DataFrame:
     slots = materialize(_operator_slots(markets))
-    around = markets.within_window(slots.select(*_SURROUNDINGS).distinct(), scored_offers(markets))
+    surroundings = slots.select(*_SURROUNDINGS).distinct()
+    around = markets.within_window(surroundings, markets.offers(["price"]))
     ranking = materialize(
         _rank_prices(around, _SURROUNDINGS).selectExpr(
             *_SURROUNDINGS,
@@ -114,11 +125,9 @@ def _benchmark_by_subtraction(markets: Markets) -> DataFrame:
             "running_rung AS rung",
             "running_weight - weight AS all_below",
             "running_weight AS all_up_to",
-            "total_score_sum AS all_score_sum",
-            "total_scored AS all_scored",
         )
     )
-    its_offers = scored_offers(markets, ["operator_name"])
+    its_offers = markets.offers(["price", "operator_name"])
     its_entries = _rank_prices(
         markets.within_window(slots, its_offers, same=["operator_name"]), _OPERATOR_SLOT
     ).join(ranking, [*_SURROUNDINGS, "price"])
@@ -132,13 +141,10 @@ def _benchmark_by_subtraction(markets: Markets) -> DataFrame:
         for position in positions.values()
         for whole in (F.floor(position), F.ceil(position))
     ]
-    peer_score = F.try_divide(
-        F.max("all_score_sum") - F.sum("score_sum"), F.max("all_scored") - F.sum("scored")
-    )
     lookups = (
         its_entries.groupBy(*_OPERATOR_SLOT)
-        .agg(F.array(*wanted).alias("wanted"), peer_score.alias("peer_score"))
-        .selectExpr(*_OPERATOR_SLOT, "peer_score", "posexplode(wanted) AS (nth, place)")
+        .agg(F.array(*wanted).alias("wanted"))
+        .selectExpr(*_OPERATOR_SLOT, "posexplode(wanted) AS (nth, place)")
     )
     price_at = [F.expr(f"max(if(nth = {nth}, price, NULL))") for nth in range(len(wanted))]
     quartiles = (
@@ -148,7 +154,34 @@ def _benchmark_by_subtraction(markets: Markets) -> DataFrame:
     return (
         _with_price_at_place(lookups, ranking)
         .groupBy(*_OPERATOR_SLOT)
-        .agg(F.max("peer_score").alias("peer_avg_bus_score"), *quartiles)
+        .agg(*quartiles)
+        .join(_scores_of_others(markets, surroundings), [*_SURROUNDINGS, "operator_name"])
+    )
+
+
+def _scores_of_others(markets: Markets, surroundings: DataFrame) -> DataFrame:
+    """For each operator around a departure, the mean bus score of all the others there.
+
+    Taking a sum out of a total that it dwarfs would leave only rounding noise. So the operator with
+    the largest sum is never part of the total, and is added back for everyone else.
+    """
+    offers = markets.offers(["operator_name"], also=score_totals())
+    sums = materialize(
+        markets.within_window(surroundings, offers)
+        .groupBy(*_SURROUNDINGS, "operator_name")
+        .agg(F.expr("coalesce(sum(score_sum), 0) AS its_sum"), F.sum("scored").alias("its_scored"))
+    )
+    salt = Salt(find_hot_keys(sums, _SURROUNDINGS), ["operator_name"])
+    totals = {
+        "largest": F.max(F.struct(F.abs("its_sum"), "operator_name", "its_sum")),
+        "all_scored": F.sum("its_scored"),
+    }
+    sums = materialize(with_group_totals(sums, _SURROUNDINGS, totals, salt))
+    is_largest = "operator_name <=> largest.operator_name"
+    rest = {"rest": F.expr(f"sum(if({is_largest}, 0, its_sum))")}
+    others = F.expr(f"if({is_largest}, rest, rest - its_sum + largest.its_sum)")
+    return with_group_totals(sums, _SURROUNDINGS, rest, salt).select(
+        *_SURROUNDINGS, "operator_name", mean_score(others, F.expr("all_scored - its_scored"))
     )
 
 

@@ -78,7 +78,10 @@ def _trim_in_rows(prices: DataFrame, multiplier: float) -> DataFrame:
 
 
 def _trim_across_tasks(prices: DataFrame, multiplier: float) -> DataFrame:
-    """The kept prices are always a stretch of the ranking, so they are ranked only once."""
+    """The kept prices are always a stretch of the ranking, so they are ranked only once.
+
+    A market leaves the ranking as soon as a pass removes nothing from it.
+    """
     counts = materialize(prices.groupBy("market", "price").agg(F.count("*").alias("weight")))
     salt = Salt(find_hot_keys(counts, ["market"]), ["price"])
     ranking = materialize(
@@ -100,21 +103,26 @@ def _trim_across_tasks(prices: DataFrame, multiplier: float) -> DataFrame:
     markets = materialize(measure(untrimmed, 0))
     small = fits_broadcast(markets)
 
-    def onto_ranking(per_market: DataFrame) -> DataFrame:
+    def onto(rows: DataFrame, per_market: DataFrame) -> DataFrame:
         if small:
-            return ranking.join(F.broadcast(per_market), "market")
-        return salted_join(ranking, per_market, ["market"], salt)
+            return rows.join(F.broadcast(per_market), "market")
+        return salted_join(rows, per_market, ["market"], salt)
 
     ranks = F.col("price"), F.col("running_weight") - F.col("removed_below"), F.col("kept")
     q1, median, q3 = (ranked_quantile(*ranks, p) for p in _QUARTILES)
-    rounds = 0
-    while not markets.where(F.col("rounds") == rounds).isEmpty():
+    finished, rounds, unfinished = markets.limit(0), 0, markets.count()
+    while unfinished:
         rounds += 1
         fences = (
-            onto_ranking(markets)
+            onto(ranking, markets)
             .groupBy("market", "kept", "rounds")
             .agg(median.alias("median"), _fence(q1, median, q3, multiplier).alias("fence"))
         )
-        inside = onto_ranking(fences).where(_is_inside(F.col("price"), F.col("fence")))
-        markets = materialize(measure(inside, rounds))
-    return markets.drop("removed_below")
+        inside = onto(ranking, fences).where(_is_inside(F.col("price"), F.col("fence")))
+        measured = materialize(measure(inside, rounds))
+        finished = finished.unionByName(measured.where(F.col("rounds") < rounds))
+        markets = measured.where(F.col("rounds") == rounds)
+        before, unfinished = unfinished, markets.count()
+        if 0 < unfinished < before:
+            ranking = materialize(onto(ranking, markets.select("market")))
+    return finished.drop("removed_below")

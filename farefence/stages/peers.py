@@ -81,15 +81,24 @@ def _confidence(peer_count: str, config: PricingConfig) -> Column:
     return flags.confidence(F.col(peer_count), config.high_confidence_peers, config.min_peer_group)
 
 
+def score_totals() -> list[Column]:
+    """Aggregates: the sum and the number of the bus scores."""
+    return [F.expr("sum(bus_score) AS score_sum"), F.expr("count(bus_score) AS scored")]
+
+
 def scored_offers(markets: Markets, by: Sequence[str] = ()) -> DataFrame:
-    """The competitors' offers by price, with the sum and the number of their bus scores."""
-    scores = [F.expr("sum(bus_score) AS score_sum"), F.expr("count(bus_score) AS scored")]
-    return markets.offers(["price", *by], also=scores)
+    """The competitors' offers by price, with their ``score_totals``."""
+    return markets.offers(["price", *by], also=score_totals())
+
+
+def mean_score(total: Column, count: Column) -> Column:
+    """The peers' mean score, rounded just enough that the order of the sum never shows."""
+    return F.round(F.try_divide(total, count), 12).alias("peer_avg_bus_score")
 
 
 def mean_peer_score() -> Column:
-    """Aggregate over scored offers, rounded just enough that the order of the sum never shows."""
-    return F.expr("round(try_divide(sum(score_sum), sum(scored)), 12) AS peer_avg_bus_score")
+    """Aggregate: the ``mean_score`` of scored offers."""
+    return mean_score(F.sum("score_sum"), F.sum("scored"))
 
 
 def benchmark_listings(

@@ -4,14 +4,16 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farefence.analyses.benchmarks import restrict_to_similar_ratings
 from farefence.analyses.every_operator import flag_every_operator
-from farefence.analyses.matching import most_faced_operators
+from farefence.analyses.matching import count_pair_nulls, most_faced_operators
 from farefence.models.price_matching import group_price_matchers
+from farefence.models.trimming import trim_markets
 from farefence.sources.workspace import materialize
 from farefence.stages.features import with_row_features
 from farefence.stages.markets import Markets
 from farefence.stages.peers import benchmark_listings
-from tests.builders import history, ours
+from tests.builders import history, listing, ours
 
 SIZE = 50_001
 
@@ -56,3 +58,49 @@ def test_price_matchers_among_two_huge_ties(spark):
 
     listings = tie("a", SIZE).unionByName(tie("b", SIZE)).unionByName(tie("c", 2))
     assert sorted(group_price_matchers(listings).collect()) == [("1", "1", 2, 1), ("2", "1", 2, 1)]
+
+
+def test_price_matchers_among_three_huge_ties(spark):
+    shared = "if(n % 4 = 0, string(n), string(n % 4))"
+    listings = crowd(spark, 4 * SIZE, route_number=shared, operator_name="string((n - 1) DIV 4)")
+    kinds = group_price_matchers(listings).groupBy("group_name", "group_size", "links").count()
+    assert kinds.collect() == [("0", SIZE, SIZE - 1, SIZE)]
+
+
+def test_similar_ratings_when_all_ratings_and_prices_differ(spark):
+    columns = {"weighted_average_price": "double(-n)", "total_ratings": "n / 10000"}
+    listings = crowd(spark, **columns).unionByName(crowd(spark, **columns, operator_name="'Rival'"))
+    result = restrict_to_similar_ratings(Markets.of(listings))
+    lowest, highest = "greatest(-own_price - 5000, 1)", f"least(-own_price + 5000, {SIZE})"
+    is_right = (
+        f"peer_count = {SIZE} AND similar_peers = {highest} - {lowest} + 1"
+        f" AND similar_median_price = -({highest} + {lowest}) / 2"
+    )
+    assert result.groupBy(F.expr(is_right)).count().collect() == [(True, SIZE)]
+
+
+def test_nulls_of_the_pair_table(spark):
+    rivals = crowd(spark, operator_name="'Rival'", bus_score="if(n <= 7, NULL, 4d)")
+    listings = crowd(spark).unionByName(rivals).withColumn("operator_size", F.lit("Large"))
+    counts = count_pair_nulls(Markets.of(listings)).where("null_rows > 0")
+    assert counts.collect() == [(SIZE**2, "competitor_bus_score", 7 * SIZE, (SIZE - 7) * SIZE)]
+
+
+def test_trimming_retires_each_market_in_its_own_round(spark):
+    rival, size = {"operator_name": "'Rival'"}, 3 * SIZE
+    flat = crowd(spark, size, **rival, route_number="'flat'")
+    spiked = crowd(spark, size, **rival, weighted_average_price="if(n = 1, 9d, 5d)")
+    trimmed = trim_markets(flat.unionByName(spiked)).select("rounds", "kept", "max_price")
+    assert sorted(trimmed.collect()) == [(0, size, 700), (1, size - 1, 5)]
+
+
+def test_peer_scores_are_the_same_in_small_and_crowded_markets(either):
+    rows = [
+        ours(price=900, bus_score=4.3),
+        ours(price=900, bus_score=4.31),
+        ours(price=700, bus_score=1e18),
+        *(listing("Rival", bus_score=score) for score in (3.9, 4.0, 4.1, None)),
+    ]
+    operators = flag_every_operator(with_row_features(history(either, rows)))
+    flags = operators.select("operator_name", "in_range", "overpriced", "quality_justified")
+    assert sorted(flags.collect()) == [("Ownline", 1, 1, 1), ("Rival", 0, 0, 0)]
