@@ -1,24 +1,13 @@
-"""How our sales respond to our distance from the market, and the fares that follow from it."""
+"""How our occupancy varies with our distance from the market price."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farefence.analyses.reports import actionable
-from farefence.functions.numeric import denoise, ratio
-from farefence.operators.skew import join_lookup
-from farefence.sources.workspace import materialize
+from farefence.functions.numeric import denoise
 
 MIN_LISTINGS_TO_FIT = 5
 MAX_SQUARED_CORRELATION = 0.9999
 
-# Before any evidence the peer median is taken to be the best fare, which is a sensitivity of 1.
-# That belief weighs as much as this many listings.
-_PRIOR_SENSITIVITY = 1.0
-_PRIOR_LISTINGS = 200
-# The occupancy assumed where it is unknown, and the least that is expected of an empty bus.
-_ASSUMED_OCCUPANCY = 0.5
-_LEAST_OCCUPANCY = 0.05
-
 
 def fit_occupancy(scored: DataFrame) -> DataFrame:
     """Per route, a least-squares fit of occupancy on price deviation and days to departure.
@@ -53,64 +42,3 @@ def fit_occupancy(scored: DataFrame) -> DataFrame:
     }
     rounded = (denoise(F.expr(value)).alias(name) for name, value in fit.items())
     return slopes.select("route_number", "listings", *rounded)
-
-
-def _clamp(value: Column, lowest: Column, highest: Column) -> Column:
-    return F.least(F.greatest(value, lowest), highest)
-
-
-def recommend_fares(scored: DataFrame, max_step: float = 0.2) -> DataFrame:
-    """A new fare for each flagged listing, and the revenue it is expected to add.
-
-    Demand is taken to fall exponentially with the fare, by ``sensitivity`` per peer median, so that
-    revenue peaks at the median over the sensitivity. The sensitivity blends the route's fit with
-    the belief that the market prices well. Observed slopes understate the true response, because
-    fares go up when demand does, so the peak is also taken to lie within the fence.
-
-    The fare moves toward the peak by at most ``max_step``, and a cut stops where the bus would be
-    full. ``scored`` needs ``total_seats``, and is read more than once.
-    """
-    fits = materialize(fit_occupancy(scored).select("route_number", "listings", "deviation_slope"))
-    flagged = join_lookup(actionable(scored), fits, ["route_number"], ["listing_id"], "left")
-
-    price, median, sold = F.col("own_price"), F.col("peer_median_price"), F.col("current_occupancy")
-    peak, proposal = F.col("peak"), F.col("recommended_price")
-    occupancy = F.greatest(
-        F.coalesce("occupancy_pct", F.lit(_ASSUMED_OCCUPANCY)), F.lit(_LEAST_OCCUPANCY)
-    )
-    evidence = F.expr("if(deviation_slope IS NULL, 0, listings)")
-    measured = F.greatest(-100 * F.col("deviation_slope") / sold, F.lit(0.0))
-    blended = (evidence * measured + _PRIOR_LISTINGS * _PRIOR_SENSITIVITY) / (
-        evidence + _PRIOR_LISTINGS
-    )
-    best = _clamp(median / blended, F.col("iqr_lower_bound"), F.col("iqr_upper_bound"))
-
-    fills_the_bus = price + peak * F.log(sold)
-    lowest = F.greatest(price * (1 - max_step), fills_the_bus)
-    stepped = F.when(price > 0, _clamp(peak, lowest, price * (1 + max_step))).otherwise(peak)
-    response = F.coalesce(F.exp(ratio(price - proposal, peak)), F.lit(1.0))
-    gain = proposal * F.col("expected_occupancy") - price * sold
-    return (
-        flagged.withColumn("current_occupancy", occupancy)
-        .withColumn("peak", F.when(median > 0, best))
-        .withColumn("recommended_price", F.when(peak > 0, stepped).otherwise(price))
-        .withColumn("expected_occupancy", F.least(sold * response, F.lit(1.0)))
-        .select(
-            "listing_id",
-            "route_number",
-            "final_flag",
-            "urgency_label",
-            price,
-            median,
-            ratio(median, peak).alias("sensitivity"),
-            proposal,
-            F.when(proposal < price, "cut")
-            .when(proposal > price, "raise")
-            .otherwise("hold")
-            .alias("price_move"),
-            sold,
-            "expected_occupancy",
-            gain.alias("gain_per_seat"),
-            (gain * F.expr("if(total_seats > 0, total_seats, NULL)")).alias("expected_gain"),
-        )
-    )

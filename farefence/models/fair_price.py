@@ -1,61 +1,73 @@
 """Learn what competitors charge, so that even a listing without peers has a market price.
 
-The log price is a sum of effects: of the route and coach, of the weekday and lead time, of the
-operator and its habits, and of the single service. Categories are hashed, so the model has a fixed
-size and copes with routes and operators that it has never seen.
+The log price is a sum of effects, fitted from the broadest to the narrowest. Each is a table of
+shrunken means of what the effects before it left unexplained. So the model grows with the routes,
+operators and services that it has seen, and one that it has not seen just adds nothing.
 """
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import FeatureHasher, SQLTransformer
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farefence.operators.skew import spread
+from farefence.operators.relational import named
+from farefence.operators.skew import join_lookup
 from farefence.schema import PRICE
-from farefence.sources.workspace import materialize
+from farefence.sources.outputs import OutputFolder
+from farefence.sources.workspace import materialize, scratch_scope
 
-# Model inputs and how to get each from a featured listing. None of them reads a fare.
+# Each effect and what it varies with. None of them reads a fare.
 EFFECTS = {
-    "route": "route_number",
-    "category": "bus_category",
-    "route_category": "concat(route_number, '/', bus_category)",
-    "journey_weekday": "weekday(doj)",
-    "lead_time": "dtd_bucket",
-    "fill_level": "floor(occupancy_pct * 5)",
-    "rating": "rating_band",
-    "operator": "operator_name",
-    "operator_by_day": "concat(operator_name, '/', day_type)",
-    "operator_last_minute": "concat(operator_name, '/', days_to_departure <= 7)",
-    "service": "concat_ws('/', route_number, operator_name, departure_time, bus_type)",
+    "overall": ("0",),
+    "route": ("route_number",),
+    "coach": ("bus_category", "rating_band"),
+    "route_coach": ("route_number", "bus_category"),
+    "weekday": ("weekday(doj)",),
+    "demand": ("dtd_bucket", "floor(occupancy_pct * 5)"),
+    "operator": ("operator_name",),
+    "service": ("route_number", "operator_name", "departure_time", "bus_type"),
+    "operator_habit": ("operator_name", "day_type", "days_to_departure <= 7"),
 }
 
+# These two set the price level. Later effects see a misscraped price only up to this log ratio.
+_LEVELS = ("overall", "route")
+_LARGEST_RESIDUAL = 0.7
+# Every mean but the overall one is shrunk as if by this many more rows without any effect.
+_SHRINKAGE = 1
 
-def _with_effects(featured: DataFrame) -> DataFrame:
-    return featured.withColumns({name: F.expr(f"string({sql})") for name, sql in EFFECTS.items()})
 
+def _keys() -> dict[str, Column]:
+    return {name: F.xxhash64(*map(F.expr, parts)) for name, parts in EFFECTS.items()}
 
-def train_price_model(featured: DataFrame, hash_bits: int = 17) -> PipelineModel:
-    """Fit the model to the competitors with a positive price. Without any, it predicts null."""
-    priced = featured.where(f"NOT is_own AND {PRICE} > 0")
-    examples = materialize(spread(_with_effects(priced).select(*EFFECTS, F.log(PRICE).alias("y"))))
-    lowest, highest = examples.agg(F.min("y"), F.max("y")).first()
-    if lowest is None:
-        return PipelineModel([_predict_as("double(NULL)")])
-    stages = [
-        FeatureHasher(inputCols=list(EFFECTS), outputCol="features", numFeatures=2**hash_bits),
-        LinearRegression(labelCol="y", regParam=1e-3, maxIter=30, tol=1e-4),
-        _predict_as(f"exp(least(greatest(prediction, {lowest}d), {highest}d))"),
-    ]
-    return Pipeline(stages=stages).fit(examples)
 
+def _with_effect(rows: DataFrame, name: str, table: DataFrame) -> DataFrame:
+    """Add an effect to the ``fitted`` log price, which stays null until some effect is known."""
+    joined = join_lookup(rows, table, [name], spread_by=["listing_id"], how="left")
+    fitted = F.expr("coalesce(fitted + effect, fitted, effect)")
+    return joined.withColumn("fitted", fitted).drop(name, "effect")
 
-def _predict_as(price: str) -> SQLTransformer:
-    return SQLTransformer(statement=f"SELECT *, {price} AS predicted_price FROM __THIS__")
+
+def train_price_model(featured: DataFrame, folder: OutputFolder) -> None:
+    """Fit the competitors with a positive price, and store one table per effect in ``folder``."""
+    examples = featured.where(f"NOT is_own AND {PRICE} > 0").select(
+        "listing_id", F.log(PRICE).alias("y"), F.expr("double(NULL) AS fitted"), *named(_keys())
+    )
+    with scratch_scope(folder.spark):
+        for name in EFFECTS:
+            examples = materialize(examples)
+            residual = "y - coalesce(fitted, 0)"
+            if name not in _LEVELS:
+                residual = f"least(greatest({residual}, -{_LARGEST_RESIDUAL}), {_LARGEST_RESIDUAL})"
+            mean = f"sum({residual}) / (count(*) + {_SHRINKAGE * (name != 'overall')}) AS effect"
+            table = folder.write_table(f"effect_{name}", examples.groupBy(name).agg(F.expr(mean)))
+            examples = _with_effect(examples, name, table)
 
 
-def predict_prices(model: PipelineModel, featured: DataFrame) -> DataFrame:
-    """Each listing's ``predicted_price`` beside its actual one."""
-    return model.transform(_with_effects(featured)).selectExpr(
-        "listing_id", "is_own", f"{PRICE} AS actual_price", "predicted_price"
+def predict_prices(folder: OutputFolder, featured: DataFrame) -> DataFrame:
+    """Each listing's price by the model in ``folder``; null if that was trained on nothing."""
+    rows = featured.select(
+        "listing_id", "is_own", PRICE, F.expr("double(NULL) AS fitted"), *named(_keys())
+    )
+    for name in EFFECTS:
+        rows = _with_effect(rows, name, folder.read_table(f"effect_{name}"))
+    return rows.selectExpr(
+        "listing_id", "is_own", f"{PRICE} AS actual_price", "exp(fitted) AS predicted_price"
     )

@@ -1,10 +1,7 @@
 """Detect pricing strategies by clustering operators with similar habits."""
 
-import itertools
-from collections.abc import Iterator
-
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.sql import DataFrame
+from pyspark.ml.clustering import KMeans
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farefence.functions.numeric import denoise
@@ -14,7 +11,6 @@ HABITS = ("price_level", "discount_share", "weekend_lift", "late_lift", "change_
 
 _POINTS_PER_TASK = 100_000
 _FEWEST_TASKS = 4
-_MOST_SEEDS = 50
 
 
 def cluster_operators(profiles: DataFrame, clusters: int = 4, starts: int = 3) -> DataFrame:
@@ -32,17 +28,44 @@ def cluster_operators(profiles: DataFrame, clusters: int = 4, starts: int = 3) -
     # The starts are drawn per partition, so the layout must follow from the data alone.
     tasks = max(count // _POINTS_PER_TASK, _FEWEST_TASKS)
     laid_out = points.repartition(tasks, "operator_name").sortWithinPartitions("operator_name")
-    models = itertools.islice(_fit_without_empty_clusters(laid_out, wanted), starts)
+    kmeans = KMeans(featuresCol="point", k=wanted, maxIter=300, tol=1e-9)
+    models = (kmeans.setSeed(seed).fit(laid_out) for seed in range(starts))
     model = min(models, key=lambda fitted: round(fitted.summary.trainingCost, 6))
+    centres, sizes = fill_clusters(points, [c.tolist() for c in model.clusterCenters()], wanted)
 
     cluster = F.col("cluster_id")
-    centre = F.lit([centre.tolist() for centre in model.clusterCenters()])[cluster]
-    squares = F.zip_with("point", centre, lambda own, mean: (own - mean) ** 2)
-    return model.transform(points).select(
-        "operator_name",
-        cluster,
-        F.lit(list(model.summary.clusterSizes))[cluster].cast("bigint").alias("cluster_size"),
-        F.sqrt(F.aggregate(squares, F.lit(0.0), lambda a, b: a + b)).alias("centre_distance"),
+    size = F.lit(sizes)[cluster].cast("bigint").alias("cluster_size")
+    return _assign(points, centres).select("operator_name", cluster, size, "centre_distance")
+
+
+def fill_clusters(
+    points: DataFrame, centres: list[list[float]], wanted: int
+) -> tuple[list[list[float]], list[int]]:
+    """Carry on with k-means until it is stable with ``wanted`` clusters; give centres and sizes.
+
+    An empty or missing cluster is seeded anew with the point that is furthest from its centre.
+    """
+    mean = F.array(*(denoise(F.avg(F.col("point")[axis])) for axis in range(len(centres[0]))))
+    while True:
+        clusters = _assign(points, centres).groupBy("cluster_id").agg(mean, F.count("*"))
+        _, means, sizes = map(list, zip(*sorted(clusters.collect()), strict=True))
+        if len(means) < wanted:
+            furthest = _assign(points, means).orderBy(F.desc("centre_distance"), "point").first()
+            means.append(furthest.point)
+        elif means == centres:
+            return centres, sizes
+        centres = means
+
+
+def _assign(points: DataFrame, centres: list[list[float]]) -> DataFrame:
+    def distance(centre: Column) -> Column:
+        squares = F.zip_with("point", centre, lambda own, mean: (own - mean) ** 2)
+        return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda a, b: a + b))
+
+    return points.withColumn("distances", F.transform(F.lit(centres), distance)).selectExpr(
+        "*",
+        "array_min(distances) AS centre_distance",
+        "int(array_position(distances, centre_distance) - 1) AS cluster_id",
     )
 
 
@@ -58,14 +81,3 @@ def _standardise(profiles: DataFrame) -> tuple[DataFrame, int]:
         scaled = denoise((F.col(habit) - mean) / deviation) if deviation else F.lit(None)
         coordinates.append(F.coalesce(scaled, F.lit(0.0)))
     return profiles.select("operator_name", F.array(*coordinates).alias("point")), moments.operators
-
-
-def _fit_without_empty_clusters(points: DataFrame, clusters: int) -> Iterator[KMeansModel]:
-    kmeans = KMeans(
-        featuresCol="point", predictionCol="cluster_id", k=clusters, maxIter=300, tol=1e-9
-    )
-    for seed in range(_MOST_SEEDS):
-        model = kmeans.setSeed(seed).fit(points)
-        sizes = model.summary.clusterSizes
-        if len(sizes) == clusters and all(sizes):
-            yield model

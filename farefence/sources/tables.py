@@ -1,12 +1,14 @@
 """The input tables. Each is a Parquet file or folder named ``<table>.parquet`` in ``data_dir``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
 
 from farefence.config import DEFAULTS, PricingConfig
 from farefence.session import prepare
 
 LEGEND_SCHEMA = "label_name string, label_kind string, meaning string"
+# Threshold sets become constants of a plan, so only this many are compared at once.
 MAX_CONFIGS = 1000
 
 
@@ -49,6 +51,14 @@ def price_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "price_reviews")
 
 
+def fare_trials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lots of a listing's seats, each offered at its own ``fare``. A ``lot_id`` may repeat.
+
+    The other columns are ``listing_id``, ``change_pct``, ``seats_offered`` and ``seats_sold``.
+    """
+    return _read(spark, data_dir, "fare_trials")
+
+
 def drop_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrived daily files: ``drop_id``, ``file_name`` and ``arrived_at``. A notice may repeat."""
     return _read(spark, data_dir, "drop_notices")
@@ -64,14 +74,16 @@ def pricing_configs(spark: SparkSession, data_dir: str) -> dict[str, PricingConf
     rows = _read(spark, data_dir, "pricing_configs").take(MAX_CONFIGS + 1)
     if len(rows) > MAX_CONFIGS:
         raise ValueError(f"Expected at most {MAX_CONFIGS} threshold sets in {data_dir}")
-    configs = {}
-    for row in rows:
-        settings = row.asDict(recursive=True)
-        name = settings.pop("config_name")
-        configs[name] = PricingConfig.from_mapping(settings)
-    return configs
+    return {row.config_name: _as_config(row) for row in rows}
 
 
 def pricing_config(spark: SparkSession, data_dir: str, name: str) -> PricingConfig:
     """One stored threshold set, or the defaults if none has that name."""
-    return pricing_configs(spark, data_dir).get(name, DEFAULTS)
+    row = _read(spark, data_dir, "pricing_configs").where(F.col("config_name") == name).first()
+    return _as_config(row) if row else DEFAULTS
+
+
+def _as_config(row: Row) -> PricingConfig:
+    settings = row.asDict(recursive=True)
+    del settings["config_name"]
+    return PricingConfig.from_mapping(settings)

@@ -30,6 +30,10 @@ SCHEMAS = {
     "listing_history": f"listing_id bigint, {listing_ddl()}, loaded_at timestamp",
     "csv_uploads": "upload_id bigint, file_name string, uploaded_at timestamp, csv_text string",
     "price_reviews": "review_id bigint, listing_id bigint, reviewed_at timestamp, verdict string",
+    "fare_trials": (
+        "lot_id bigint, listing_id bigint, change_pct int, fare double, seats_offered bigint,"
+        " seats_sold bigint"
+    ),
     "drop_notices": "drop_id bigint, file_name string, arrived_at timestamp",
     "report_labels": LEGEND_SCHEMA,
     "pricing_configs": (
@@ -197,6 +201,18 @@ def odd_tables() -> dict[str, list[dict]]:
             }
             for number in range(300)
         ],
+        "fare_trials": [
+            {
+                "lot_id": number,
+                "listing_id": pick([None, *range(1, 60)]),
+                "change_pct": pick([None, -30, 0, 0, 15]),
+                "fare": pick([None, 0, float("nan"), float("inf"), *range(500, 900, 25)]),
+                "seats_offered": pick([0, 4, 4, 5, 6]),
+                "seats_sold": pick([None, -1, *range(6)]),
+            }
+            for number in range(600)
+        ]
+        * 2,
         "pricing_configs": [
             {"config_name": "standard"},
             {"config_name": "nobody", "our_operator": "Own line", "weekend_days": []},

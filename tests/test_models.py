@@ -7,14 +7,19 @@ import numpy as np
 import pytest
 
 from farefence.definitions import sql_definitions
+from farefence.models.fair_price import predict_prices, train_price_model
+from farefence.models.fare_response import fit_response, recommend_fares
 from farefence.models.price_matching import group_price_matchers
-from farefence.models.strategies import HABITS, cluster_operators
+from farefence.models.strategies import HABITS, cluster_operators, fill_clusters
 from farefence.plans import models
 from farefence.schema import MARKET_KEY
 from farefence.sources.literals import literal_frame
+from farefence.sources.workspace import materialize
 from farefence.stages.features import with_row_features
-from tests.builders import history, listing
+from farefence.stages.urgency import score_listings
+from tests.builders import day, frame, history, listing, ours, rivals
 from tests.comparing import assert_same_rows, by_key, rows_of, run_sql
+from tests.test_crowded_markets import crowd
 
 SQL = sql_definitions()
 
@@ -96,6 +101,22 @@ def test_price_model_beats_the_route_median(spark, large_sample_dir):
     assert error(later.predicted_price) < 0.8 * error(later.baseline.fillna(past.price.median()))
 
 
+def test_price_model_grows_with_the_number_of_services(spark, folder):
+    services = 3 * 2**17
+    price = f"exp(6 + hash(n % {services}) / 4e9 + hash(n) / 4e10)"
+    listings = crowd(
+        spark,
+        3 * services,
+        operator_name="'Rival'",
+        bus_type=f"string(n % {services})",
+        weighted_average_price=price,
+    )
+    train_price_model(listings.where(f"n > {services}"), folder)
+    predicted = predict_prices(folder, listings.where("n <= 5000")).toPandas()
+    baseline = (predicted.actual_price.median() / predicted.actual_price - 1).abs().median()
+    assert (predicted.predicted_price / predicted.actual_price - 1).abs().median() < 0.5 * baseline
+
+
 def test_fill_forecast_ranks_later_trips_well(spark, large_sample_dir):
     trips = models.high_occupancy_forecast(spark, large_sample_dir).toPandas()
     filled, unfilled = trips.filled.sum(), (~trips.filled).sum()
@@ -142,21 +163,55 @@ def test_few_distinct_points_get_a_cluster_each(spark, levels):
     assert [row["centre_distance"] for row in clusters] == pytest.approx([0] * len(levels))
 
 
+def test_an_empty_cluster_is_seeded_anew(spark):
+    points = literal_frame(spark, [([x],) for x in (0.0, 1.0, 10.0, 11.0)], "point array<double>")
+    centres, sizes = fill_clusters(points, [[5.0], [99.0]], wanted=2)
+    assert sorted(centres) == [[0.5], [10.5]] and sizes == [2, 2]
+
+
 @pytest.mark.parametrize("data", ["sample_dir", "odd_dir"])
-def test_recommended_fares_move_toward_the_market_and_gain(spark, request, data):
+def test_every_flagged_listing_gets_advice_that_respects_quality(spark, request, data):
     data_dir = request.getfixturevalue(data)
-    flags = rows_of(run_sql(SQL["flag_prices"], data_dir))
-    flagged = {row["listing_id"]: row for row in flags if "PRICED" in row["final_flag"]}
+    final = rows_of(run_sql(SQL["score_urgency"], data_dir))
+    flagged = {row["listing_id"]: row for row in final if "PRICED" in row["final_flag"]}
     advice = by_key(models.recommend_new_prices(spark, data_dir))
     assert advice.keys() == flagged.keys()
     for number, row in advice.items():
-        toward_market = "raise" if flagged[number]["final_flag"] == "UNDERPRICED" else "cut"
-        assert row["price_move"] in (toward_market, "hold")
-        assert row["gain_per_seat"] > 0 or row["recommended_price"] == row["own_price"]
-        assert 0 < row["expected_occupancy"] <= 1
+        assert row["current_occupancy"] == flagged[number]["occupancy_pct"]
+        assert (row["final_flag"], row["price_move"]) != ("OVERPRICED_JUSTIFIED", "cut")
+        assert row["basis"] == "market" or row["expected_gain_pct"] >= 0
     assert Counter(row["price_move"] for row in advice.values())["hold"] < len(advice) / 4
 
 
+def test_advice_from_trials_raises_the_true_revenue_of_held_out_trips(spark):
+    def demand(weekend, change):
+        """Made-up shoppers, who hardly mind the fare at weekends and mind it a lot otherwise."""
+        return 0.35 * (1 + change) ** np.where(weekend, -0.3, -2.0)
+
+    trips = [
+        row | {"doj": day(20 + n % 2), "route_number": str(n)}
+        for n in range(400)
+        for row in (ours(price=900 if n % 4 < 2 else 500, listing_id=-n), *rivals(700))
+    ]
+    draw = np.random.default_rng(0).binomial
+    lots = (
+        {"listing_id": -n, "lot_id": 100 * n + c, "change_pct": c, "fare": 1.0, "seats_offered": 10}
+        | {"seats_sold": int(draw(10, demand(n % 2, c / 100)))}
+        for n in range(300)
+        for c in (-30, -15, 0, 15, 30)
+    )
+    scored = materialize(score_listings(history(spark, trips)))
+    response = fit_response(frame(spark, "fare_trials", lots), scored)
+
+    def true_gains(response) -> np.ndarray:
+        advice = recommend_fares(scored.where("listing_id <= -300"), response).toPandas()
+        assert set(advice.basis) == {"trials" if response else "market"}
+        weekend, change = advice.listing_id % 2, advice.recommended_price / advice.own_price - 1
+        return (1 + change) * demand(weekend, change) / demand(weekend, 0) - 1
+
+    assert true_gains(response).min() > 0.1 > true_gains(None).mean()
+
+
 @pytest.mark.parametrize(
     "job",
     [
