@@ -2,9 +2,10 @@
 
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from unittest import mock
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from farefence.catalog import JOBS
 from farefence.definitions import sql_definitions
@@ -13,7 +14,11 @@ from tests.comparing import assert_same_rows, plan_of, rows_of, run_sql
 SQL = sql_definitions()
 
 # Definitions that leave out a job's free-form columns.
-PARTIAL = {"ingestion_log": "drop_check_counts", "feature_null_profile": "feature_null_counts"}
+PARTIAL = {
+    "ingestion_log": "drop_check_counts",
+    "feature_null_profile": "feature_null_counts",
+    "diagnose_pricing_run": "run_findings",
+}
 DEFINED = [name for name in JOBS if PARTIAL.get(name, name) in SQL]
 
 # Between them, these jobs take every path that exists for hot keys.
@@ -28,6 +33,8 @@ SPLIT = [
     "closest_competitors",
     "soft_weighted_benchmark",
     "similar_rating_benchmark",
+    "dashboard_peer_filter",
+    "peer_table_null_audit",
     "overnight_peers",
     "widen_until_enough_peers",
     "all_operator_flags",
@@ -49,13 +56,23 @@ CASES = [
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
+def assert_scalable(rows: DataFrame) -> None:
+    plan = plan_of(rows)
+    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+
+
+def checked_writer(rows: DataFrame) -> DataFrameWriter:
+    """Most of a job's work is in the plans that it writes, not in the one that it returns."""
+    assert_scalable(rows)
+    return DataFrameWriter(rows)
+
+
 def check(spark: SparkSession, name: str, data_dir: str) -> None:
     result = JOBS[name](spark, data_dir)
     expected = run_sql(SQL[PARTIAL.get(name, name)], data_dir)
     if name in PARTIAL:
         result = result.select(*expected.column_names)
-    plan = plan_of(result)
-    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+    assert_scalable(result)
     assert result.columns == expected.column_names
     assert_same_rows(rows_of(result), rows_of(expected))
 
@@ -65,11 +82,13 @@ def checks(request: pytest.FixtureRequest) -> Iterator[dict[tuple, Future]]:
     """The selected cases, run side by side, because one small job leaves most cores idle."""
     selected = [item for item in request.session.items if item.module is request.module]
     pool, started = ThreadPoolExecutor(max_workers=5), {}
-    for name, data, session in (item.callspec.params["case"] for item in selected):
-        spark, data_dir = request.getfixturevalue(session), request.getfixturevalue(data)
-        started[name, data, session] = pool.submit(check, spark, name, data_dir)
-    yield started
-    pool.shutdown(cancel_futures=True)
+    frame_type = type(request.getfixturevalue("spark").range(0))
+    with mock.patch.object(frame_type, "write", property(checked_writer)):
+        for name, data, session in (item.callspec.params["case"] for item in selected):
+            spark, data_dir = request.getfixturevalue(session), request.getfixturevalue(data)
+            started[name, data, session] = pool.submit(check, spark, name, data_dir)
+        yield started
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("case", CASES, ids="-".join)
