@@ -64,7 +64,7 @@ def find_repeats(
 def remove_repeats(
     docs: DataFrame, similarity: Similarity = Similarity(), block_paragraphs: int = BLOCK_PARAGRAPHS
 ) -> DataFrame:
-    """Per input row: the ``row`` as it was, its ``text`` without repeats, and the spans ``removed``.
+    """Per input row: the ``row`` itself, its ``text`` without repeats, and the spans ``removed``.
 
     A paragraph is a line, and words are compared with A-Z lower-cased. Documents are ordered by
     ``doc_id``, with missing ids last and ties by a hash of the text. Repetition within a document
@@ -82,10 +82,11 @@ def remove_repeats(
 
 
 def drop_repeats(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The same columns with the texts of ``remove_repeats``. A row that loses all its words goes."""
+    """The same columns with the texts of ``remove_repeats``. Rows that lose all words go."""
     cleaned = remove_repeats(docs, similarity)
     survivors = cleaned.where((F.size("removed") == 0) | F.col("text").rlike(WORD))
-    return survivors.withColumn("row", F.col("row").withField("text", F.col("text"))).select("row.*")
+    rewritten = F.col("row").withField("text", F.col("text"))
+    return survivors.withColumn("row", rewritten).select("row.*")
 
 
 def _cut_units(batch: pa.RecordBatch, similarity: Similarity) -> list:

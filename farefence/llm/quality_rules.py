@@ -74,9 +74,9 @@ def judge_documents(
 ) -> DataFrame:
     """A stored table with a verdict on every row.
 
-    It has ``doc_id``, ``document``, ``cohort``, the ``STATISTICS``, ``base_failed``, the Mahalanobis
-    ``distance``, and ``kept``. The distance may reach that within which a normal distribution has
-    the probability ``coverage``, ties included.
+    It has ``doc_id``, ``document``, ``cohort``, the ``STATISTICS``, ``base_failed``, the
+    Mahalanobis ``distance``, and ``kept``. The distance may reach that within which a normal
+    distribution has the probability ``coverage``, ties included.
 
     Estimates rest on all documents that pass the base rules, with equal vectors counted once, so
     that copies cannot define what is usual. A language and source with fewer than ``min_cohort``

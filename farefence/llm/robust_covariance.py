@@ -107,5 +107,6 @@ def chi_square_quantile(probability: float, degrees: int) -> float:
     low, high = 0.0, 100.0 + 10 * degrees
     while high - low > 1e-9:
         middle = (low + high) / 2
-        low, high = (middle, high) if chi_square_cdf(middle, degrees) < probability else (low, middle)
+        is_below = chi_square_cdf(middle, degrees) < probability
+        low, high = (middle, high) if is_below else (low, middle)
     return low

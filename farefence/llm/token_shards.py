@@ -50,12 +50,13 @@ def write_token_shards(
     gives an empty manifest. Other columns are ignored.
     """
     spark = docs.sparkSession
-    if FileSystem(spark, folder).exists(_manifest_path(folder)):
+    files = FileSystem(spark, folder)
+    if files.exists(_manifest_path(folder)):
         raise FileExistsError(_manifest_path(folder))
     ship_library(spark)
     # The input split breaks the last ties, so that even identical rows can go to several tasks.
     order = F.asc_nulls_last("doc_id"), F.xxhash64("text"), "split"
-    write = partial(_write_range, folder=folder, encoder=encoder, shard_tokens=shard_tokens)
+    write = partial(_write_range, files.uri_of(folder), encoder, shard_tokens)
     written = materialize(
         docs.select(F.col("doc_id").cast("bigint"), "text", F.spark_partition_id().alias("split"))
         .repartitionByRange(shuffle_partitions(spark), *order)
@@ -75,10 +76,11 @@ def read_token_shards(spark: SparkSession, folder: str) -> DataFrame:
 
     A damaged shard fails the job.
     """
+    uri = FileSystem(spark, folder).uri_of(folder)
 
     def read(shards: pa.RecordBatch) -> list:
         (shard,) = shards.to_pylist()
-        files, path = _locate(folder)
+        files, path = _locate(uri)
         with files.open_input_stream(f"{path}/{shard['file']}") as stream:
             doc_ids, lengths, packed = parse_shard(stream.readall())
         edges = np.append(0, np.cumsum(lengths))
@@ -123,12 +125,12 @@ def _manifest_path(folder: str) -> str:
     return f"{folder}/manifest.parquet"
 
 
-def _locate(folder: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
+def _locate(uri: str) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
-def _write_range(batches: Batches, folder: str, encoder: TextEncoder, shard_tokens: int) -> Batches:
-    files, path = _locate(folder)
+def _write_range(uri: str, encoder: TextEncoder, shard_tokens: int, batches: Batches) -> Batches:
+    files, path = _locate(uri)
     files.create_dir(path)
     task, attempt = TaskContext.get().partitionId(), uuid.uuid4().hex[:12]
     documents = itertools.chain.from_iterable(

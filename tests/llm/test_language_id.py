@@ -12,7 +12,8 @@ from tests.llm.corpora import ODD_ROWS, corpus, prose
 
 VOCABULARY = Vocabulary.of([b"ab", b"ba", b"aba", b"abab", b" a", b"bbbb", "да".encode()])
 WORDS = [b" ababa", b"", b"b", b"bbbbb\xff", "да".encode()]
-LATTICE = Lattice(VOCABULARY, np.frombuffer(b"".join(WORDS), np.uint8), np.array([*map(len, WORDS)]))
+CONTENT = np.frombuffer(b"".join(WORDS), np.uint8)
+LATTICE = Lattice(VOCABULARY, CONTENT, np.array([*map(len, WORDS)]))
 PROBABILITIES = np.random.default_rng(0).dirichlet(np.ones(len(VOCABULARY.pieces)), 2).T
 
 # Invented languages. The first two have the same letters and differ only in their order.

@@ -62,7 +62,7 @@ def test_the_draw_meets_the_targets(spark):
 
 
 def test_topics_go_by_keywords(spark):
-    topics = {None: "general", "a b": "general", "LICENSE http": "legal", "license phone @": "contact"}
+    topics = {None: "general", "a b": "general", "LICENSE http": "legal", "http phone @": "contact"}
     profiled = mixing.profile_documents(corpus(spark, enumerate(topics)))
     assert dict(profiled.select("row.text", "topic").collect()) == topics
 

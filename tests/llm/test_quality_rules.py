@@ -88,5 +88,6 @@ def test_the_sample_matches_its_definition_and_its_labels(spark, sample_dir):
 
 @pytest.mark.parametrize("rows", [[], [(1, prose(1).upper()), (2, "short")]])
 def test_too_few_documents_leave_only_the_base_rules(spark, rows):
-    verdicts = quality_rules.judge_documents(corpus(spark, rows)).select("doc_id", "distance", "kept")
-    assert sorted(verdicts.collect()) == [(1, None, True), (2, None, False)][: len(rows)]
+    verdicts = quality_rules.judge_documents(corpus(spark, rows))
+    found = sorted(verdicts.select("doc_id", "distance", "kept").collect())
+    assert found == [(1, None, True), (2, None, False)][: len(rows)]

@@ -92,7 +92,8 @@ def test_odd_rows_come_back_in_order_from_many_shards(splitting, tmp_path, encod
     stored = token_shards.read_token_shards(splitting, str(tmp_path)).orderBy("start").collect()
 
     assert manifest.count() > 50
-    assert [row.doc_id for row in stored] == [*sorted(n for n, _ in rows if n is not None), None, None]
+    doc_ids = sorted(doc_id for doc_id, _ in rows if doc_id is not None)
+    assert [row.doc_id for row in stored] == [*doc_ids, None, None]
     assert [row.start for row in stored[1:]] == [row.start + row.n_tokens for row in stored[:-1]]
     read_back = Counter((row.doc_id, *as_list(row.ids)) for row in stored)
     assert read_back == Counter((doc_id, *ids_of(text)) for doc_id, text in rows)

@@ -50,7 +50,7 @@ def test_bounds_prune_and_a_shared_score_prunes_more():
 
 def test_many_shards_and_blocks_with_odd_rows(spark):
     draw = random.Random(0)
-    rows = [(n, draw.choices(range(-3, 4), k=4) if n % 3 else [2, 2, 2, 2]) for n in range(-20, 200)]
+    rows = [(n, draw.choices(range(-3, 4), k=4) if n % 3 else [2] * 4) for n in range(-20, 200)]
     rows += [(300, []), (310, [9]), (320, [0, 0, 0, 0]), (330, [5, 1, 0, 0]), (330, [5, 1, 0, 0])]
     unusable = [(340, None), (350, [9, None]), (None, [9, 9, 9, 9])]
     vectors = with_clashing_columns(literal_frame(spark, rows + unusable, SCHEMA))

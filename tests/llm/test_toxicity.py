@@ -11,7 +11,7 @@ from tests.llm.corpora import ODD_ROWS, corpus, prose
 LABELS = "doc_id bigint, grade int"
 
 # Invented insults, for the grades 0, 1, 2 and 5.
-INSULTS = {0: "", 1: "Grumf, grumf!", 2: "grumf snarkle snarkle", 5: "snarkle vexnod vexnods vexnod"}
+INSULTS = {0: "", 1: "Grumf, grumf!", 2: "grumf snarkle snarkle", 5: "snarkle" + " vexnod" * 3}
 
 
 def test_recovers_the_weights_and_thresholds_behind_simulated_grades():
