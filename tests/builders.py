@@ -10,6 +10,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farefence.schema import (
     LISTING_COLUMNS,
@@ -21,7 +22,10 @@ from farefence.schema import (
 )
 from farefence.sources.literals import literal_frame
 from farefence.sources.tables import LEGEND_SCHEMA
+from farefence.sources.workspace import materialize
+from farefence.stages.features import with_row_features
 
+CROWD_SIZE = 50_001
 RAW_SCHEMA = ", ".join(
     ["listing_id bigint", "drop_id bigint", *(f"{name} string" for name in LISTING_COLUMNS)]
 )
@@ -114,6 +118,14 @@ def history(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
     return frame(spark, "listing_history", rows)
 
 
+def crowd(spark: SparkSession, size: int = CROWD_SIZE, **columns: str) -> DataFrame:
+    """Featured copies of one own listing, with columns set by SQL over the copy's number ``n``."""
+    copies = history(spark, [ours()]).withColumn("n", F.expr(f"explode(sequence(1, {size}))"))
+    listing_id = F.xxhash64("n", "operator_name", "route_number")
+    changed = copies.withColumns({name: F.expr(sql) for name, sql in columns.items()})
+    return with_row_features(materialize(changed.withColumn("listing_id", listing_id)))
+
+
 def write_file(path: Path, table: str, rows: Iterable[dict]) -> None:
     schema = pa.schema([(name, _ARROW_TYPES[data_type]) for name, data_type in _fields(table)])
     path.parent.mkdir(parents=True, exist_ok=True)

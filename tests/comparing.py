@@ -7,7 +7,10 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from farefence.sources.filesystem import FileSystem
+from farefence.sources.workspace import application_folder
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
@@ -32,6 +35,12 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def scratch_tables(spark: SparkSession) -> set[str]:
+    """What the application now keeps in the shared folder."""
+    folder = application_folder(spark)
+    return set(FileSystem(spark, folder).names_in(folder))
+
+
 def by_key(result: DataFrame, key: str = "listing_id") -> dict[object, dict]:
     """The rows by the value of a unique column."""
     rows = rows_of(result)

@@ -9,21 +9,11 @@ from farefence.analyses.every_operator import flag_every_operator
 from farefence.analyses.matching import count_pair_nulls, most_faced_operators
 from farefence.models.price_matching import group_price_matchers
 from farefence.models.trimming import trim_markets
-from farefence.sources.workspace import materialize
 from farefence.stages.features import with_row_features
 from farefence.stages.markets import Markets
 from farefence.stages.peers import benchmark_listings
-from tests.builders import history, listing, ours
-
-SIZE = 50_001
-
-
-def crowd(spark, size: int = SIZE, **columns: str) -> DataFrame:
-    """Featured copies of one own listing, with columns set by SQL over the copy's number ``n``."""
-    copies = history(spark, [ours()]).withColumn("n", F.expr(f"explode(sequence(1, {size}))"))
-    listing_id = F.xxhash64("n", "operator_name", "route_number")
-    changed = copies.withColumns({name: F.expr(sql) for name, sql in columns.items()})
-    return with_row_features(materialize(changed.withColumn("listing_id", listing_id)))
+from tests.builders import CROWD_SIZE as SIZE
+from tests.builders import crowd, history, listing, ours
 
 
 @pytest.fixture(scope="module")

@@ -17,9 +17,8 @@ from farefence.sources.literals import literal_frame
 from farefence.sources.workspace import materialize
 from farefence.stages.features import with_row_features
 from farefence.stages.urgency import score_listings
-from tests.builders import day, frame, history, listing, ours, rivals
+from tests.builders import crowd, day, frame, history, listing, ours, rivals
 from tests.comparing import assert_same_rows, by_key, rows_of, run_sql
-from tests.test_crowded_markets import crowd
 
 SQL = sql_definitions()
 

@@ -24,9 +24,8 @@ from tests.builders import (
     scraped,
     write_file,
 )
-from tests.comparing import assert_same_rows, by_key, rows_of, run_sql
+from tests.comparing import assert_same_rows, by_key, rows_of, run_sql, scratch_tables
 from tests.stopping import stop_at
-from tests.test_workspace import scratch_tables
 
 # Definition: the stream, the table with its result, and the table it changes last.
 STREAMS = {

@@ -2,18 +2,8 @@
 
 import pytest
 
-from farefence.sources.filesystem import FileSystem
-from farefence.sources.workspace import (
-    application_folder,
-    materialize,
-    materialize_result,
-    scratch_scope,
-)
-
-
-def scratch_tables(spark) -> set[str]:
-    folder = application_folder(spark)
-    return set(FileSystem(spark, folder).names_in(folder))
+from farefence.sources.workspace import materialize, materialize_result, scratch_scope
+from tests.comparing import scratch_tables
 
 
 def test_a_scope_removes_its_own_tables_only_even_when_it_fails(spark):
