@@ -26,8 +26,8 @@ MOST_LANGUAGES = 500
 
 # A language's own estimate is mixed with that of all languages, and with a uniform one.
 _OWN_SHARE, _POOLED_SHARE, _UNIFORM_SHARE = 0.99, 0.009, 0.001
-_BATCH_BYTES = 20 * 2**20
-_LATTICE_BYTES = 2**16
+# Sizes for up to so many languages. They shrink for more, which keeps a task's memory the same.
+_BATCH_BYTES, _LATTICE_BYTES, _AT_LANGUAGES = 20 * 2**20, 2**16, 16
 
 
 @dataclass(frozen=True)
@@ -39,13 +39,17 @@ class LanguageModel:
     log_priors: np.ndarray
     log_probabilities: np.ndarray
 
+    def scaled(self, size: int) -> int:
+        """A number of bytes to work on at a time, reduced if there are many languages."""
+        return size * _AT_LANGUAGES // max(len(self.languages), _AT_LANGUAGES)
+
     def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's likeliest language and its posterior probability."""
         if not self.languages:
             return np.full(len(texts), UNDETERMINED), np.zeros(len(texts))
         owners, which, words = split_words(texts)
         per_word = np.zeros((len(self.languages), len(words)), np.float32)
-        for part, lattice in _lattices(self.vocabulary, words):
+        for part, lattice in _lattices(self, words):
             per_word[:, part] = lattice.log_likelihoods(self.log_probabilities).T
         joint = np.stack([np.bincount(owners, row[which], len(texts)) for row in per_word], axis=1)
         joint = joint + self.log_priors
@@ -104,7 +108,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         docs.select("doc_id", F.make_valid_utf8("text").alias("text")),
         lambda batch: [batch["doc_id"], *model.predict(batch["text"])],
         "doc_id bigint, lang_pred string, score double",
-        _BATCH_BYTES,
+        model.scaled(_BATCH_BYTES),
     )
 
 
@@ -122,14 +126,14 @@ def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     return tokens.value_parent_indices().to_numpy(), which, plain.dictionary
 
 
-def _lattices(vocabulary: Vocabulary, words: pa.Array) -> Iterator[tuple[slice, Lattice]]:
+def _lattices(model: LanguageModel, words: pa.Array) -> Iterator[tuple[slice, Lattice]]:
     """Lattices of bounded size, each with the range of the words that it holds."""
     lengths = pc.binary_length(words).to_numpy().astype(np.int64)
-    parts = np.cumsum(lengths) // _LATTICE_BYTES
+    parts = np.cumsum(lengths) // model.scaled(_LATTICE_BYTES)
     edges = [*np.flatnonzero(np.diff(parts, prepend=-1)).tolist(), len(words)]
     for part in map(slice, edges, edges[1:]):
         content = b"".join(words[part].cast(pa.binary()).to_numpy(zero_copy_only=False))
-        yield part, Lattice(vocabulary, np.frombuffer(content, np.uint8), lengths[part])
+        yield part, Lattice(model.vocabulary, np.frombuffer(content, np.uint8), lengths[part])
 
 
 def _count_words(batch: pa.RecordBatch) -> list:
@@ -146,7 +150,7 @@ def _expected_pieces(words: DataFrame, model: LanguageModel) -> np.ndarray:
     def expect(batch: pa.RecordBatch) -> list[np.ndarray]:
         languages, counts = batch["language"].to_numpy(), batch["count"].to_numpy()
         uses = np.zeros(table.shape)
-        for part, lattice in _lattices(model.vocabulary, batch["word"]):
+        for part, lattice in _lattices(model, batch["word"]):
             cells = lattice.pieces, languages[part][lattice.words]
             np.add.at(uses, cells, lattice.posteriors(table[cells]) * counts[part][lattice.words])
         return [*uses.nonzero(), uses[uses > 0]]
