@@ -21,8 +21,8 @@ from farefence.sources.workspace import materialize
 
 BLOCK_PARAGRAPHS = 512
 
-# A long paragraph takes one place in a block for every so many words.
-_WORDS_PER_PLACE = 1000
+# A long paragraph takes one place in a block for every so many shingles.
+_SHINGLES_PER_PLACE = 1000
 
 
 def cluster_paragraphs(
@@ -33,13 +33,15 @@ def cluster_paragraphs(
 ) -> DataFrame:
     """Each linked paragraph's ``node`` with its cluster's lowest one, the ``root``.
 
-    Both inputs are stored tables. ``members`` has a row per ``band`` and ``digest``, with
-    ``n_words``. ``paragraphs`` has one per ``digest``, with ``node`` and distinct ``shingles``.
+    Both inputs are stored tables. ``members`` has a row per ``band`` and ``digest``. ``paragraphs``
+    has one per ``digest`` that takes part, with its ``node`` and distinct ``shingles``.
     """
+    places = F.ceil(F.size("shingles") / _SHINGLES_PER_PLACE).alias("places")
+    members = materialize(members.join(paragraphs.select("digest", places), "digest"))
     # Buckets of different bands often hold the very same paragraphs, and one of them is enough.
     buckets = materialize(
         members.groupBy("band")
-        .agg(F.bit_xor("digest").alias("content"), _blocks(F.sum(_places()), block_paragraphs))
+        .agg(F.bit_xor("digest").alias("content"), _blocks(F.sum("places"), block_paragraphs))
         .groupBy("content", "blocks")
         .agg(F.min("band").alias("band"))
     )
@@ -63,10 +65,6 @@ def cluster_paragraphs(
     return cluster_links(clusters.toDF("a", "b").unionByName(further))
 
 
-def _places() -> Column:
-    return F.ceil(F.col("n_words") / _WORDS_PER_PLACE)
-
-
 def _blocks(places: Column, block_paragraphs: int) -> Column:
     return F.ceil(places / block_paragraphs).alias("blocks")
 
@@ -98,7 +96,7 @@ def _tiles_across_blocks(members: DataFrame, block_paragraphs: int) -> DataFrame
     inside = F.max("places")
     buckets = materialize(
         members.groupBy("band", "node")
-        .agg(F.sum(_places()).alias("places"))
+        .agg(F.sum("places").alias("places"))
         .groupBy("band")
         .agg(
             F.max(F.struct("places", "node"))["node"].alias("largest"),

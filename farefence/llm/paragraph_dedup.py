@@ -22,11 +22,11 @@ from farefence.llm.documents import DOCUMENT_TYPE, WORD, doc_id_of, document, wi
 from farefence.llm.minhash import Similarity, Words
 from farefence.llm.paragraph_clusters import BLOCK_PARAGRAPHS, cluster_paragraphs
 from farefence.llm.tasks import map_batches, utf8
-from farefence.operators.skew import join_lookup
+from farefence.operators.skew import Salt, find_hot_keys, join_lookup, salted_join
 from farefence.sources.workspace import materialize, materialize_result
 
 _SPAN = f"document {DOCUMENT_TYPE}, start bigint, end bigint, digest bigint"
-_UNIT = f"{_SPAN}, n_words bigint, is_paragraph boolean, bands array<bigint>"
+_UNIT = f"{_SPAN}, is_paragraph boolean, bands array<bigint>"
 
 
 def find_repeats(
@@ -46,7 +46,7 @@ def find_repeats(
         texts = materialize(_texts_to_verify(docs, suspects))
 
         clusters = cluster_paragraphs(
-            colliding.where("is_paragraph"),
+            colliding,
             materialize(_shingle_sets(texts, similarity.shingle_words)),
             similarity.threshold,
             block_paragraphs,
@@ -103,11 +103,11 @@ def _cut_units(batch: pa.RecordBatch, similarity: Similarity) -> list:
         keys.append(stretch_keys)
         start, end = words.starts.item, words.ends.item
         units += [
-            (row, start(a), end(b - 1), words.digest(a, b, is_paragraph), b - a, is_paragraph)
+            (row, start(a), end(b - 1), words.digest(a, b, is_paragraph), is_paragraph)
             for is_paragraph, ranges in ((True, paragraphs), (False, stretches))
             for a, b in ranges
         ]
-    rows, *columns, is_paragraph = np.array(units, np.uint64).view(np.int64).reshape(-1, 6).T
+    rows, *columns, is_paragraph = np.array(units, np.uint64).view(np.int64).reshape(-1, 5).T
     offsets = np.append(0, np.cumsum(np.where(is_paragraph, bands, 1)))
     keys = pa.ListArray.from_arrays(offsets, np.concatenate(keys).view(np.int64))
     return [batch["document"].take(rows), *columns, is_paragraph == 1, keys]
@@ -118,8 +118,13 @@ def _colliding(units: DataFrame) -> DataFrame:
     banded = units.withColumn("band", F.explode("bands"))
     is_mixed = (F.min("digest") < F.max("digest")).alias("is_mixed")
     mixed = materialize(banded.groupBy("band").agg(is_mixed).where("is_mixed").select("band"))
-    members = join_lookup(banded, mixed, ["band"], ["document"])
-    return members.select("band", "digest", "n_words", "is_paragraph").distinct()
+    return _join_spans(banded, mixed, "band").select("band", "digest").distinct()
+
+
+def _join_spans(spans: DataFrame, per_key: DataFrame, key: str) -> DataFrame:
+    """Join a table that grows with the corpus's words, and so is not worth broadcasting."""
+    salt = Salt(find_hot_keys(spans, [key]), ["document", "start"])
+    return salted_join(spans, per_key, [key], salt)
 
 
 def _with_first_holder(spans: DataFrame, colliding: DataFrame | None = None) -> DataFrame:
@@ -133,7 +138,7 @@ def _with_first_holder(spans: DataFrame, colliding: DataFrame | None = None) ->
         F.count("*").alias("sightings"),
     )
     holders = materialize(holders.where("sightings > 1").drop("sightings"))
-    return join_lookup(spans, holders, ["digest"], ["document", "start"])
+    return _join_spans(spans, holders, "digest")
 
 
 def _texts_to_verify(docs: DataFrame, suspects: DataFrame) -> DataFrame:
@@ -147,12 +152,9 @@ def _texts_to_verify(docs: DataFrame, suspects: DataFrame) -> DataFrame:
             F.collect_set(F.when(~is_paragraph, span)).alias("stretches"),
         )
     )
-    return (
-        with_findings(docs.select("doc_id", "text"), wanted)
-        .where("paragraphs IS NOT NULL")
-        .select("document", "row.text", "paragraphs", "stretches")
-        .dropDuplicates(["document"])
-    )
+    marked = with_findings(docs, wanted.selectExpr("document", "true AS is_wanted"))
+    texts = marked.where("is_wanted").select("document", "row.text").dropDuplicates(["document"])
+    return texts.join(wanted, "document")
 
 
 def _shingle_sets(texts: DataFrame, shingle_words: int) -> DataFrame:
@@ -160,16 +162,15 @@ def _shingle_sets(texts: DataFrame, shingle_words: int) -> DataFrame:
 
     def shingle(batch: pa.RecordBatch) -> list:
         wanted = zip(utf8(batch["text"]), batch["paragraphs"].to_pylist(), strict=True)
-        sets = [
-            np.unique(Words.of(text[span["start"] : span["end"]]).shingles(shingle_words))
-            for text, spans in wanted
-            for span in spans
-        ]
-        return [
-            batch["document"].take(batch["paragraphs"].value_parent_indices()),
-            batch["paragraphs"].flatten().field("digest"),
-            [shingles.view(np.int64) for shingles in sets],
-        ]
+        rows, digests, sets = [], [], []
+        for row, (text, spans) in enumerate(wanted):
+            # However often a document repeats a paragraph, it takes part once.
+            for digest, span in {span["digest"]: span for span in spans}.items():
+                words = Words.of(text[span["start"] : span["end"]])
+                rows.append(row)
+                digests.append(digest)
+                sets.append(np.unique(words.shingles(shingle_words)).view(np.int64))
+        return [batch["document"].take(rows), digests, sets]
 
     schema = f"document {DOCUMENT_TYPE}, digest bigint, shingles array<bigint>"
     sets = map_batches(texts.where("size(paragraphs) > 0").drop("stretches"), shingle, schema)

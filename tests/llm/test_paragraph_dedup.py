@@ -80,6 +80,12 @@ def test_removes_repeats_only_and_names_their_source(cleaned):
     assert all(result.text == result.row.text for result in cleaned if not result.removed)
 
 
+def test_a_paragraph_repeated_all_through_a_document_is_verified_once(spark):
+    chorus = "\n".join([PARAGRAPH] * 20_000)
+    kept = paragraph_dedup.drop_repeats(corpus(spark, [(1, chorus), (2, edited(PARAGRAPH, 0))]))
+    assert kept.select("doc_id", "text").collect() == [(1, chorus)]
+
+
 def test_empty_table(spark):
     docs = corpus(spark, [])
     kept = paragraph_dedup.drop_repeats(docs)
@@ -91,9 +97,9 @@ def test_a_crowded_bucket_loses_no_link_between_its_blocks(spark):
     family = [[*range(100, 120), 200 + n] for n in range(20)]
     strangers = [[100, 101, *range(1000 * n, 1000 * n + 9)] for n in range(1, 9)]
     sets = [*chain, *family, *strangers]
-    members = [(0, n, 30) for n in range(len(sets))]
+    members = [(0, n) for n in range(len(sets))]
     clusters = cluster_paragraphs(
-        literal_frame(spark, members, "band bigint, digest bigint, n_words bigint"),
+        literal_frame(spark, members, "band bigint, digest bigint"),
         literal_frame(
             spark,
             [(n, n, shingles) for n, shingles in enumerate(sets)],
