@@ -57,7 +57,7 @@ def cluster_paragraphs(
         .join(clusters, "node", "left")
         .select("digest", F.coalesce("root", "node").alias("node"), "shingles")
     )
-    hopeful = materialize(crowded.join(_able_to_match(known, threshold), "digest"))
+    hopeful = materialize(_able_to_match(crowded, known, threshold))
     tiles = _tiles_across_blocks(hopeful, block_paragraphs)
     further = materialize(_verify(tiles.join(known, "digest"), threshold).where("a <> b"))
     if further.isEmpty():
@@ -73,8 +73,11 @@ def _block_among(blocks: str) -> Column:
     return F.pmod(F.xxhash64("digest", "band"), blocks)
 
 
-def _able_to_match(paragraphs: DataFrame, threshold: float) -> DataFrame:
-    """Leave out the paragraphs with so many shingles of their own that no match is possible."""
+def _able_to_match(members: DataFrame, paragraphs: DataFrame, threshold: float) -> DataFrame:
+    """Leave out the members with so many shingles of their own that no match is possible.
+
+    At best a partner has all of a member's shared shingles, and is the shortest in the bucket.
+    """
     private = (
         paragraphs.select("digest", F.explode("shingles").alias("shingle"))
         .groupBy("shingle")
@@ -83,9 +86,13 @@ def _able_to_match(paragraphs: DataFrame, threshold: float) -> DataFrame:
         .groupBy("digest")
         .count()
     )
-    shared = F.size("shingles") - F.coalesce("count", F.lit(0))
-    sized = paragraphs.join(private, "digest", "left")
-    return sized.where(shared / F.size("shingles") >= threshold).select("digest", "node")
+    sized = paragraphs.join(private, "digest", "left").selectExpr(
+        "digest", "node", "size(shingles) AS size", "size(shingles) - coalesce(count, 0) AS shared"
+    )
+    members = materialize(members.join(sized.where(F.expr("shared / size") >= threshold), "digest"))
+    shortest = materialize(members.groupBy("band").agg(F.min("size").alias("shortest")))
+    at_best = F.expr("shared / (size + greatest(shortest - shared, 0))")
+    return join_lookup(members, shortest, ["band"], ["digest"]).where(at_best >= threshold)
 
 
 def _tiles_across_blocks(members: DataFrame, block_paragraphs: int) -> DataFrame:
