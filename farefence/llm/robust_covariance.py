@@ -51,7 +51,7 @@ def with_distances(points: DataFrame, model: DataFrame, dimensions: int) -> Data
         for i in axes
     ]
     squares = " + ".join(f"z{i} * z{i}" for i in axes)
-    joined = join_lookup(points, model, ["cohort"], [f"x{i}" for i in axes], "left")
+    joined = join_lookup(points, model, ["cohort"], points.columns, "left")
     return joined.selectExpr("*", *whitened, f"{squares} AS squared_distance")
 
 
