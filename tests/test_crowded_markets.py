@@ -7,13 +7,17 @@ from pyspark.sql import functions as F
 from farefence.analyses.benchmarks import restrict_to_similar_ratings
 from farefence.analyses.every_operator import flag_every_operator
 from farefence.analyses.matching import count_pair_nulls, most_faced_operators
+from farefence.catalog import JOBS
+from farefence.definitions import sql_definitions
 from farefence.models.price_matching import group_price_matchers
 from farefence.models.trimming import trim_markets
+from farefence.operators import skew
 from farefence.stages.features import with_row_features
 from farefence.stages.markets import Markets
 from farefence.stages.peers import benchmark_listings
 from tests.builders import CROWD_SIZE as SIZE
 from tests.builders import crowd, history, listing, ours
+from tests.comparing import assert_same_rows, rows_of, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -94,3 +98,10 @@ def test_peer_scores_are_the_same_in_small_and_crowded_markets(either):
     operators = flag_every_operator(with_row_features(history(either, rows)))
     flags = operators.select("operator_name", "in_range", "overpriced", "quality_justified")
     assert sorted(flags.collect()) == [("Ownline", 1, 1, 1), ("Rival", 0, 0, 0)]
+
+
+@pytest.mark.parametrize("name", ["build_peer_groups", "summarize_peers", "price_changes"])
+def test_results_hold_when_hot_keys_are_looked_up_in_a_table(splitting, odd_dir, monkeypatch, name):
+    monkeypatch.setattr(skew, "INLINE_KEYS", 0 if name == "price_changes" else 1)
+    expected = run_sql(sql_definitions()[name], odd_dir)
+    assert_same_rows(rows_of(JOBS[name](splitting, odd_dir)), rows_of(expected))
