@@ -1,5 +1,6 @@
 """Each pricing stage as a step that writes its table, and returns what it stored."""
 
+import functools
 import logging
 from collections.abc import Sequence
 from datetime import UTC, datetime
@@ -112,11 +113,17 @@ def publish_featured(
     return folder.write_table("featured", with_features(validated, config))
 
 
+@functools.lru_cache(maxsize=1)
+def _markets(featured: DataFrame, config: PricingConfig) -> Markets:
+    """Both peer stages of a run get the same frame, and so size its markets once."""
+    return Markets.of(featured, config)
+
+
 def publish_peer_groups(
     featured: DataFrame, folder: OutputFolder, config: PricingConfig
 ) -> DataFrame:
     """Write the pairs of own listings and peers, and check that each describes its group."""
-    markets = Markets.of(featured, config)
+    markets = _markets(featured, config)
     if config.require_candidates:
         peers.require_candidates(markets)
     pairs = folder.publish("peer_groups", peers.pair_with_peers(markets))
@@ -129,7 +136,7 @@ def publish_peer_summary(
     featured: DataFrame, folder: OutputFolder, config: PricingConfig
 ) -> DataFrame:
     """Write the benchmark of every own listing."""
-    return folder.publish("peer_summary", peers.benchmark_listings(Markets.of(featured, config)))
+    return folder.publish("peer_summary", peers.benchmark_listings(_markets(featured, config)))
 
 
 def publish_flags(summary: DataFrame, folder: OutputFolder, config: PricingConfig) -> DataFrame:
@@ -142,7 +149,7 @@ def publish_final_output(
 ) -> DataFrame:
     """Write the final table in rank order."""
     final = urgency.rank_by_priority(urgency.with_urgency(flags, config))
-    return folder.publish("final_output", final, order_by="priority_rank")
+    return folder.publish_in_order("final_output", final)
 
 
 def publish_executive_summary(scored: DataFrame, folder: OutputFolder) -> DataFrame:

@@ -1,5 +1,6 @@
 """The pricing run: all stages in order, each reading what the one before has stored."""
 
+import functools
 import logging
 import time
 import uuid
@@ -187,6 +188,7 @@ def _run(
     raw_version: str | None = None,
 ) -> RunReport:
     ledger, report = _Ledger(folder), RunReport(folder, [])
+    read_table = functools.cache(folder.read_table)
 
     def note(table: str, status: str, started: float) -> None:
         attempt = ledger.tables[table]["attempt"]
@@ -202,7 +204,7 @@ def _run(
             continue
         ledger.begin(stage.table)
         try:
-            source = folder.read_table(stage.reads) if stage.reads else with_listing_ids(raw)
+            source = read_table(stage.reads) if stage.reads else with_listing_ids(raw)
             stage.publish(source, folder, config)
         except Exception as error:
             note(stage.table, "failed", started)

@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 from typing import Self
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,12 +49,21 @@ class OutputFolder:
         flat = rows.withColumns({column: F.array_join(column, "; ") for column in lists})
         flat.write.mode("overwrite").options(**CSV_DIALECT).csv(self.path_of(f"{name}.csv"))
 
-    def publish(self, name: str, rows: DataFrame, order_by: str | None = None) -> DataFrame:
+    def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Overwrite a table as Parquet and as CSV, computing it once, and return it."""
         stored = self.write_table(name, rows)
-        self.write_csv(name, stored.orderBy(order_by) if order_by else stored)
+        self.write_csv(name, stored)
         return stored
 
+    def publish_in_order(self, name: str, rows: DataFrame) -> DataFrame:
+        """``publish`` for sorted rows. Unlike a scan, the cache gives them back in their order."""
+        rows.persist(StorageLevel.DISK_ONLY)
+        try:
+            self.write_csv(name, rows)
+            return self.write_table(name, rows)
+        finally:
+            rows.unpersist()
+
     def partitioned(self, name: str, schema: str, by: Column | None = None) -> PartitionedTable:
         """Open a table that is kept up to date piece by piece. A new one starts out empty."""
         return PartitionedTable(self.spark, self.path_of(name), schema, by)
