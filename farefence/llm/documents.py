@@ -4,10 +4,13 @@ A corpus is a table with ``doc_id`` and ``text``. Neither has to be unique or pr
 document is identified by both: rows that agree in id and text are one document delivered twice.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farefence.operators.skew import broadcast_if_small
+from farefence.sources.workspace import materialize
 
 # A word is a run of anything but ASCII white space, which is also how ``bytes.split`` sees it.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -51,7 +54,20 @@ def highest_labels(labels: DataFrame, column: str) -> DataFrame:
     return given.groupBy("doc_id").agg(F.max("label").alias("label"))
 
 
+def hash_sample(rows: DataFrame, key: Sequence[str], most: int) -> DataFrame:
+    """A stored table with all of the rows or, if there are more, with nearly ``most`` of them.
+
+    A filter on the key's hash does the thinning, so only the sample meets the final limit.
+    """
+    stored = materialize(rows)
+    count = stored.count()
+    if count <= most:
+        return stored
+    draw = F.pmod(F.xxhash64(*key), F.lit(count))
+    return materialize(stored.where(draw < most).orderBy(draw, *key).limit(most))
+
+
 def labelled_sample(rows: DataFrame, labels: DataFrame, column: str, most: int) -> DataFrame:
     """The rows of at most ``most`` labelled ids, which are drawn by hash, with their ``label``."""
-    drawn = highest_labels(labels, column).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    drawn = hash_sample(highest_labels(labels, column), ["doc_id"], most)
     return rows.join(F.broadcast(drawn), "doc_id")

@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farefence.llm.documents import highest_labels, labelled_sample
+from farefence.llm.documents import hash_sample, highest_labels, labelled_sample
 from farefence.llm.optimize import minimize, sigmoid
 from farefence.llm.tasks import per_text
 from farefence.operators.quantiles import exact_quantiles
@@ -122,8 +122,7 @@ def fit_ranker(
     Pairs with an unknown or wordless document are skipped. With none left, all texts tie.
     """
     ends = ["better_id", "worse_id"]
-    drawn = preferences.select(*ends).dropna().orderBy(F.xxhash64(*ends), *ends)
-    pairs = materialize(drawn.limit(sample_pairs))
+    pairs = hash_sample(preferences.select(*ends).dropna(), ends, sample_pairs)
     wanted = F.broadcast(pairs.select(F.explode(F.array(*ends)).alias("doc_id")))
     known = (
         described.join(wanted, "doc_id", "left_semi")
@@ -134,7 +133,7 @@ def fit_ranker(
         .sort_by("doc_id")
     )
     ids = known["doc_id"].to_numpy()
-    sampled = np.column_stack(pairs.toArrow().columns)
+    sampled = np.column_stack(pairs.toArrow().sort_by([(end, "ascending") for end in ends]).columns)
     better, worse = ids.searchsorted(sampled[np.isin(sampled, ids).all(axis=1)]).T
     if not len(better):
         return Ranker(*np.zeros((3, len(FEATURES))).tolist())

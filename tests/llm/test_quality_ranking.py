@@ -5,6 +5,7 @@ import random
 import pytest
 
 from farefence.llm import jobs, quality_ranking
+from farefence.llm.documents import hash_sample
 from farefence.sources.literals import literal_frame
 from tests.llm.corpora import ODD_ROWS, corpus, prose
 
@@ -39,6 +40,11 @@ def test_preferences_follow_the_labels_and_grow_in_step_with_them(spark):
     assert 400 < len(pairs) <= 800 and all(better % 3 > worse % 3 for better, worse in pairs)
 
 
+def test_a_training_sample_is_bounded_and_independent_of_the_layout(spark):
+    first, second = (hash_sample(spark.range(0, 9000, 1, n), ["id"], 300).collect() for n in (1, 7))
+    assert 250 < len(first) <= 300 and sorted(first) == sorted(second)
+
+
 def test_held_out_accuracy_on_the_sample(spark, sample_dir):
     labels = jobs.read_table(spark, sample_dir, "labels")
     scored = jobs.quality_scores(spark, sample_dir).join(labels, "doc_id").toPandas()
