@@ -17,7 +17,9 @@ def spark() -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.host": "127.0.0.1",
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn1g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn1g -XX:ReservedCodeCacheSize=768m",
+        # The tables are tiny, and every further partition is one more file to write.
+        "spark.sql.leafNodeDefaultParallelism": "3",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
     }
