@@ -96,21 +96,18 @@ def with_row_features(listings: DataFrame, config: PricingConfig = DEFAULTS) ->
 
 def size_operators(listings: DataFrame, config: PricingConfig = DEFAULTS) -> DataFrame:
     """One row per operator: its listings, its size class and the thresholds between the classes."""
-    counts = materialize(
-        listings.groupBy("operator_name").agg(F.count("*").alias("op_listing_count"))
-    )
+    count, scope = F.count("*").alias("op_listing_count"), F.lit("all").alias("scope")
+    counts = materialize(listings.groupBy("operator_name").agg(count, scope))
     fractions = {
         "large_threshold": config.operator_size_large_pct,
         "small_threshold": config.operator_size_small_pct,
     }
-    thresholds = exact_quantiles(
-        counts.withColumn("scope", F.lit("all")), ["scope"], "op_listing_count", fractions
-    ).first()
+    thresholds = exact_quantiles(counts, ["scope"], "op_listing_count", fractions).first()
     large, small = (
         F.round(F.lit(thresholds[name] if thresholds else None).cast("double"), 6)
         for name in fractions
     )
-    return counts.withColumns(
+    return counts.drop("scope").withColumns(
         {
             "operator_size": features.size_class(F.col("op_listing_count"), large, small),
             "large_threshold": large,
