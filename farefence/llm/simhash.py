@@ -18,9 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
+from farefence.llm.clustering import cluster_links
 from farefence.llm.documents import document, with_findings
 from farefence.llm.tasks import per_text
-from farefence.operators.components import connected_components
 from farefence.operators.relational import keep_first
 from farefence.operators.skew import broadcast_if_small, join_lookup
 from farefence.sources.workspace import materialize, materialize_result
@@ -67,7 +67,7 @@ def group_near_duplicates(
         prints = materialize(docs.select("doc_id", document(), simhash.alias("fingerprint")))
         distinct = materialize(prints.select("fingerprint").distinct())
         links = close_fingerprints(distinct, max_distance)
-        roots = materialize(connected_components(links).toDF("fingerprint", "root"))
+        roots = cluster_links(links).toDF("fingerprint", "root")
         rooted = materialize(
             join_lookup(prints, roots, ["fingerprint"], ["document"], "left").withColumn(
                 "root", F.coalesce("root", "fingerprint")
