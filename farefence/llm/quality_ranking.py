@@ -179,7 +179,7 @@ def score_quality(
     strength and score 0. Repeated rows all count, and an empty table gives an empty result.
     """
     ranked = described.select("doc_id", ranker.strength().alias("strength"))
-    corpus = ranked.withColumn("corpus", F.lit(0))
+    corpus = materialize(ranked.select("strength", F.lit(0).alias("corpus")))
     quantile = exact_quantiles(corpus, ["corpus"], "strength", {"cut": reject_share}).first()
     shortfall = F.lit(quantile and quantile.cut).cast("double") - F.col("strength")
     score = pass_mark / (pass_mark + (1 - pass_mark) * F.exp(shortfall))
