@@ -23,6 +23,7 @@ from farefence.llm.documents import document, with_findings
 from farefence.llm.tasks import per_text
 from farefence.operators.relational import keep_first
 from farefence.operators.skew import broadcast_if_small, join_lookup
+from farefence.session import shuffle_partitions
 from farefence.sources.workspace import materialize, materialize_result
 
 SEED = 42
@@ -124,7 +125,9 @@ def close_fingerprints(
     )
 
     key = ["segment", "wildcard", "variant"]
-    index = _with_variants(segments, width)
+    # Each row is about to become dozens, so the input's few splits would make very long tasks.
+    spread = segments.repartition(shuffle_partitions(distinct.sparkSession), "fingerprint")
+    index = _with_variants(spread, width)
     if not crowded.isEmpty():
         marks = _with_variants(crowded, width).select(*key, F.lit(True).alias("crowded"))
         masks = F.when(F.col("crowded"), _subdivision_masks(_BITS - width, max_distance))
