@@ -7,7 +7,8 @@ of listings, even if a third of them share one market.
 
 Markets are sized first. While all are small, each is sent to one task and every step shares that
 shuffle. Otherwise each step aggregates before it shuffles, and the crowded markets are cut by
-departure band and salted.
+departure band and salted. Either way the number of tasks follows the number of listings. Adaptive
+execution would go by their compressed size, which says little about the pairs that they form.
 """
 
 from collections.abc import Sequence
@@ -19,7 +20,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farefence.config import DEFAULTS, PricingConfig
-from farefence.operators.skew import NO_HOT_KEYS, HotKeys, Salt, find_hot_sides, salted_join
+from farefence.operators.skew import (
+    NO_HOT_KEYS,
+    HotKeys,
+    Salt,
+    find_hot_sides,
+    salted_join,
+    tasks_for,
+)
 from farefence.schema import MARKET_KEY
 from farefence.stages.features import with_stand_ins
 
@@ -56,6 +64,7 @@ class Markets:
     ``market`` is a struct, so that listings without a snapshot still meet each other in a join.
     ``many_own`` and ``many_competitors`` are the markets in which that side needs splitting.
     ``banded`` cuts all markets by departure band, which pays if they span much more than a day.
+    ``tasks`` is how many tasks share the pairs; at 1 they are few, and Spark chooses.
     """
 
     listings: DataFrame
@@ -63,6 +72,7 @@ class Markets:
     many_own: HotKeys = NO_HOT_KEYS
     many_competitors: HotKeys = NO_HOT_KEYS
     banded: bool = False
+    tasks: int = 1
 
     @classmethod
     def of(
@@ -82,7 +92,8 @@ class Markets:
             }
         )
         many_own, many_competitors = find_hot_sides(listings, ["market"], F.col("is_own"), fan_out)
-        return cls(listings, config, many_own, many_competitors)
+        tasks = tasks_for(listings.sparkSession, listings.count() * fan_out // SLOTS_PER_COMPETITOR)
+        return cls(listings, config, many_own, many_competitors, tasks=tasks)
 
     @property
     def own(self) -> DataFrame:
@@ -101,7 +112,11 @@ class Markets:
 
     def laid_out(self, rows: DataFrame) -> DataFrame:
         """Send each market to one task, unless markets are going to be cut up."""
-        return rows if self.crowded or self.banded else rows.repartition("market")
+        if self.crowded or self.banded:
+            return rows
+        if self.tasks == 1:
+            return rows.repartition("market")
+        return rows.repartition(self.tasks, "market")
 
     def per_minute(self, rows: DataFrame, by: Sequence[str], *aggregates: Column) -> DataFrame:
         """Aggregate listings by market, departure minute and the columns in ``by``."""
@@ -168,6 +183,7 @@ class Markets:
                 ["market", "band", *same],
                 slot_salt,
                 Salt(self.many_competitors, spread_by),
+                min_tasks=self.tasks,
             ).drop("band")
         else:
             joined = slots.join(offers.hint("merge"), ["market", *same])
