@@ -6,13 +6,14 @@ the slices before it add up to is carried in.
 
 import itertools
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from farefence.operators.skew import HotKeys, max_group_rows
+from farefence.operators.relational import keep_first
+from farefence.operators.skew import HotKeys, max_group_rows, tasks_for
 from farefence.sources.workspace import materialize
 
 # Ascending sort keys. Negate a number to sort by it in descending order.
@@ -36,14 +37,23 @@ def _slice_in_order(table: DataFrame, order: Order) -> tuple[DataFrame, int]:
     Every pass must agree on the slices, which a range shuffle does not promise. So the cut points
     become constants of the plan or, if they are too many for that, the sliced rows are stored.
     """
-    spark, size = table.sparkSession, table.count()
-    busy_cores = min(spark.sparkContext.defaultParallelism, size // _SAMPLES_PER_SLICE)
-    slices = max(busy_cores, size // max_group_rows(spark) + 1)
+    size = table.count()
+    slices = _count_slices(table.sparkSession, size)
     if slices > INLINE_CUTS:
         ranges = table.repartitionByRange(slices, *order)
         return materialize(ranges.withColumn(_SLICE, F.spark_partition_id())), slices
-    key, wanted = _sort_key(order), slices * _SAMPLES_PER_SLICE
-    keys = table.select(key.alias("key"))
+    return _with_slice(table, order, _cut_points(table, order, size, slices)), slices
+
+
+def _count_slices(spark: SparkSession, size: int) -> int:
+    busy_cores = min(spark.sparkContext.defaultParallelism, size // _SAMPLES_PER_SLICE)
+    return max(busy_cores, size // max_group_rows(spark) + 1)
+
+
+def _cut_points(table: DataFrame, order: Order, size: int, slices: int) -> list[str]:
+    """The sort keys, as JSON, at which the slices after the first begin."""
+    wanted = slices * _SAMPLES_PER_SLICE
+    keys = table.select(_sort_key(order).alias("key"))
     sample = (
         keys.sample(fraction=min(wanted / max(size, 1), 1.0), seed=0)
         .orderBy("key")
@@ -51,8 +61,12 @@ def _slice_in_order(table: DataFrame, order: Order) -> tuple[DataFrame, int]:
         .select(F.to_json("key", _EXACT_JSON))
         .collect()
     )
-    chosen = [sample[len(sample) * n // slices][0] for n in range(1, slices)] if sample else []
-    cut_type = ArrayType(keys.schema["key"].dataType)
+    return [sample[len(sample) * n // slices][0] for n in range(1, slices)] if sample else []
+
+
+def _with_slice(table: DataFrame, order: Order, chosen: Sequence[str]) -> DataFrame:
+    keyed, slices = table.withColumn("_key", _sort_key(order)), len(chosen) + 1
+    cut_type = ArrayType(keyed.schema["_key"].dataType)
     cuts = F.from_json(F.lit(f"[{','.join(chosen)}]"), cut_type, _EXACT_JSON)
 
     def advance(passed: Column, step: Column) -> Column:
@@ -63,7 +77,33 @@ def _slice_in_order(table: DataFrame, order: Order) -> tuple[DataFrame, int]:
     # a join on it would run it a second time as a filter.
     steps = F.lit([2**power for power in reversed(range(slices.bit_length()))])
     number = F.coalesce(F.aggregate(steps, F.lit(0), advance), F.lit(0))
-    return table.withColumn("_key", key).withColumn(_SLICE, number).drop("_key"), slices
+    return keyed.withColumn(_SLICE, number).drop("_key")
+
+
+def reduce_in_order(
+    rows: DataFrame, keys: Sequence[str], reduce: Callable[[DataFrame, Sequence[str]], DataFrame]
+) -> DataFrame:
+    """Group wide rows so that each task ends up with a short run of neighbouring keys.
+
+    ``reduce`` turns the rows it is given into one per value of the columns it is given. They are
+    shuffled once, no task sorts a whole input split, and the result can be stored as it lies. Only
+    if one key fills a slice, or the slices are too many to list, are rows reduced first and
+    arranged afterwards. ``rows`` is counted and its keys are sampled beforehand.
+    """
+    size = rows.count()
+    slices = tasks_for(rows.sparkSession, size)
+    if slices == 1:
+        return reduce(rows, keys)
+    cuts = _cut_points(rows, keys, size, slices) if slices <= INLINE_CUTS else []
+    if len(set(cuts)) < slices - 1:
+        return reduce(rows, keys).repartitionByRange(slices, *keys)
+    sliced = _with_slice(rows, keys, cuts).repartitionById(slices, _SLICE)
+    return reduce(sliced, [*keys, _SLICE]).drop(_SLICE)
+
+
+def keep_first_in_order(rows: DataFrame, keys: Sequence[str], order: str | Column) -> DataFrame:
+    """The rows of ``keep_first``, arranged as by ``reduce_in_order``."""
+    return reduce_in_order(rows, keys, lambda part, by: keep_first(part, by, order))
 
 
 def number_rows(table: DataFrame, order: Order, name: str, start: int = 1) -> DataFrame:

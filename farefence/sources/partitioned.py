@@ -40,6 +40,9 @@ class PartitionedTable:
     A change may carry a ``position`` in its source, such as a batch number. A change at or before
     the last applied position is skipped, which makes replays harmless. Reading a table that has
     been written to takes only its path.
+
+    Rows are shuffled by partition before they are written, unless they are already ``arranged``
+    in tasks of bounded size that each hold few partitions.
     """
 
     def __init__(
@@ -95,28 +98,32 @@ class PartitionedTable:
         reader = self._spark.read.schema(self._schema).option("recursiveFileLookup", "true")
         return reader.parquet(*paths)
 
-    def append(self, rows: DataFrame, position: int | None = None) -> None:
+    def append(self, rows: DataFrame, position: int | None = None, arranged: bool = False) -> None:
         """Add rows without rewriting any."""
         if not self.has_applied(position):
-            added = self._write(rows).items()
+            added = self._write(rows, arranged).items()
             grown = {label: [*self.folders.get(label, ()), name] for label, name in added}
             self._commit({**self.folders, **grown}, position)
 
     def replace(
-        self, rows: DataFrame, partitions: Collection[str] = (), position: int | None = None
+        self,
+        rows: DataFrame,
+        partitions: Collection[str] = (),
+        position: int | None = None,
+        arranged: bool = False,
     ) -> None:
         """Replace the partitions that ``rows`` fall into, and empty the other ``partitions``."""
         if not self.has_applied(position):
-            written = {label: [name] for label, name in self._write(rows).items()}
+            written = {label: [name] for label, name in self._write(rows, arranged).items()}
             others = {label: self.folders[label] for label in self.folders.keys() - set(partitions)}
             self._commit({**others, **written}, position)
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
+    def _write(self, rows: DataFrame, arranged: bool) -> dict[str, str]:
         change = f"data/{uuid.uuid4().hex}"
         labelled = rows.to(self._schema).select("*", self._partition)
         # Rebalancing splits a large partition over many files and gives a small one a single file.
-        writer = labelled.hint("rebalance", *self._balance_by).write.partitionBy(_PARTITION)
-        writer.parquet(f"{self._path}/{change}")
+        balanced = labelled if arranged else labelled.hint("rebalance", *self._balance_by)
+        balanced.write.partitionBy(_PARTITION).parquet(f"{self._path}/{change}")
         names = self._files.names_in(f"{self._path}/{change}")
         return {name.removeprefix(f"{_PARTITION}="): f"{change}/{name}" for name in names}
 

@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farefence.functions import cells
+from farefence.operators.ordering import keep_first_in_order
 from farefence.operators.relational import keep_first, select_existing
 from farefence.operators.skew import join_lookup
-from farefence.schema import LISTING_COLUMNS, LISTING_KEY, LISTING_TYPES, PRICE
+from farefence.schema import LISTING_COLUMNS, LISTING_KEY, LISTING_TYPES, PRICE, STORED_KEY
 from farefence.sources.workspace import materialize
 
 LINEAGE_COLUMNS = ("listing_id", "drop_id")
@@ -69,21 +70,34 @@ def usable(typed: DataFrame) -> DataFrame:
 
 
 def validate_listings(
-    raw: DataFrame, columns: Sequence[str] | None = None, scope: Sequence[str] = ()
+    raw: DataFrame,
+    columns: Sequence[str] | None = None,
+    scope: Sequence[str] = (),
+    *,
+    seen: DataFrame | None = None,
+    arranged: bool = False,
 ) -> DataFrame:
     """The first usable row of every listing key, typed.
 
     ``columns`` names what to carry besides the key and price, so that unread cells stay out of
     the shuffle; by default all are carried. With ``scope``, say ``["drop_id"]``, only rows that
-    agree in those columns are duplicates of each other.
+    agree in those columns are duplicates of each other. Keys that the typed listings in ``seen``
+    already have are left out. ``arranged`` is for rows that will be stored: it costs a look at the
+    keys, and gives tasks of bounded size that each hold a run of ``scope`` and snapshots.
     """
-    deciding = (*LISTING_KEY, PRICE)
     if columns is not None:
-        raw = select_existing(raw, ["listing_id", *scope, *deciding, *columns])
+        raw = select_existing(raw, ["listing_id", *scope, *LISTING_KEY, PRICE, *columns])
     # Defective rows lose their turn instead of being filtered, which would parse each date twice.
     turn = F.when(defect().isNull(), F.col("listing_id"))
-    kept = keep_first(coerce_types(raw, deciding), [*scope, *LISTING_KEY], turn)
-    return coerce_types(kept, [name for name in LISTING_COLUMNS if name not in deciding])
+    # Cells are typed first, because numbers and flags take less room in a shuffle than their text.
+    typed, key = coerce_types(raw), [*scope, *STORED_KEY]
+    keep = keep_first_in_order if arranged else keep_first
+    if seen is None:
+        return keep(typed, key, turn)
+    # A key that was seen has no turn either, but in a struct a null comes before every number.
+    both = typed.unionByName(seen.selectExpr(*key, "true AS _seen"), allowMissingColumns=True)
+    turn = F.when(F.col("_seen") | turn.isNotNull(), F.struct(turn))
+    return keep(both, key, turn).where("_seen IS NULL").drop("_seen")
 
 
 def find_rejected(raw: DataFrame) -> DataFrame:

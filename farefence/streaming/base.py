@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from farefence.config import DEFAULTS, PricingConfig
+from farefence.session import unsorted_writes
 from farefence.sources.filesystem import FileSystem
 from farefence.sources.outputs import OutputFolder
 from farefence.sources.workspace import scratch_scope
@@ -72,7 +73,9 @@ class ListingStream(ABC):
         waiting, inbox = self.folder.path_of("backfill"), self.folder.path_of("inbox")
         if not files.exists(waiting):
             draft = self.folder.path_of(f"_backfill-{uuid.uuid4().hex}")
-            self._in_batches(archive, arrival, batches).write.partitionBy("batch").parquet(draft)
+            batched = self._in_batches(archive, arrival, batches)
+            with unsorted_writes(batched.sparkSession):
+                batched.write.partitionBy("batch").parquet(draft)
             files.move(draft, waiting)
         if files.exists(inbox):
             self.catch_up(inbox)

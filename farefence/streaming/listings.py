@@ -41,10 +41,9 @@ class FirstListings(ListingStream):
         defective = judged.select("raw.*", defect().alias("reason")).where("reason IS NOT NULL")
         self.quarantine.append(defective, batch_id)
 
-        first = materialize(validate_listings(batch))
-        key = F.struct(*LISTING_KEY)
-        seen = self.validated.read(self.validated.partitions_of(first)).select(key.alias("seen"))
-        self.validated.append(first.join(seen, key == F.col("seen"), "left_anti"), batch_id)
+        days = self.validated.partitions_of(coerce_types(batch.select(SNAPSHOT)))
+        first = validate_listings(batch, seen=self.validated.read(days), arranged=True)
+        self.validated.append(first, batch_id, arranged=True)
 
 
 class LatestPrices(ListingStream):
