@@ -79,15 +79,16 @@ def filter_by_likeness(markets: Markets) -> DataFrame:
 def weigh_by_likeness(markets: Markets) -> DataFrame:
     """Benchmarks in which a peer counts once more for the same rating band and review tier."""
     slot, score = [*SLOT, *_LIKENESSES], F.col("score")
-    prices = (
-        _peers_by_likeness(markets)
-        .groupBy(*slot, "price")
-        .agg(
-            F.sum(F.col("weight") * (1 + score)).alias("weight"),
-            F.sum(F.when(score == 2, F.col("weight")).otherwise(0)).alias("close"),
-        )
+    prices = _peers_by_likeness(markets).select(
+        *slot,
+        "price",
+        (F.col("weight") * (1 + score)).alias("weight"),
+        F.when(score == 2, F.col("weight")).otherwise(0).alias("close"),
     )
     amounts = {"weight": F.col("weight"), "close": F.col("close")}
+    if markets.crowded:
+        # Merging equal prices takes a hash table of the pairs, which pays only before a shuffle.
+        prices = prices.groupBy(*slot, "price").agg(*(F.sum(name).alias(name) for name in amounts))
     ladder = running_totals(prices, slot, ["price"], amounts, markets.many_competitors)
     close_ranks = F.col("running_close"), F.col("total_close")
     per_slot = ladder.groupBy(*slot).agg(

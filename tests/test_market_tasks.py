@@ -41,3 +41,11 @@ def test_nearby_dates_get_more_tasks_as_offers_grow(session, size, needed):
     assert fixed_tasks(result) == {max(needed, session.sparkContext.defaultParallelism)}
     kinds = result.groupBy("peer_count", "peer_dates", "peer_median_price").count()
     assert kinds.collect() == [(3, 1, 100, size // 4)]
+
+
+def test_weighted_medians_keep_no_hash_table_of_pairs(session):
+    result = benchmarks.weigh_by_likeness(Markets.of(small_markets(session, 16_000)))
+    assert not re.search(r"HashAggregate\(keys=\[[^\]]*review_tier#\d+, price#", plan_of(result))
+    assert fixed_tasks(result)
+    kinds = result.drop("listing_id").distinct()
+    assert kinds.collect() == [(9, pytest.approx(400 / 3), 100, 3, 100)]
