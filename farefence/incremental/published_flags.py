@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farefence.config import DEFAULTS, PricingConfig
-from farefence.operators.relational import keep_first, select_existing
-from farefence.schema import LISTING_KEY, SNAPSHOT, STAGE_INPUTS, listing_ddl
+from farefence.operators.ordering import keep_first_in_order
+from farefence.operators.relational import select_existing
+from farefence.schema import SNAPSHOT, STAGE_INPUTS, STORED_KEY, listing_ddl
+from farefence.session import unsorted_writes
 from farefence.sources.filesystem import FileSystem
 from farefence.sources.outputs import OutputFolder
 from farefence.sources.partitioned import by_day
@@ -45,7 +47,8 @@ class PublishedFlags:
         spark = raw.sparkSession
         with scratch_scope(spark):
             staged = scratch_path(spark)
-            typed.dropna(subset="drop_id").write.parquet(staged, partitionBy="drop_id")
+            with unsorted_writes(spark):
+                typed.dropna(subset="drop_id").write.parquet(staged, partitionBy="drop_id")
             names = FileSystem(spark, staged).names_in(staged)
             reader = spark.read.schema(typed.drop("drop_id").schema)
             for drop_id in sorted(int(name.removeprefix("drop_id=")) for name in names):
@@ -55,7 +58,8 @@ class PublishedFlags:
     def _apply_drop(self, arrived: DataFrame, drop_id: int) -> None:
         days = self.validated.partitions_of(arrived)
         merged = self.validated.read(days).unionByName(arrived)
-        self.validated.replace(keep_first(merged, LISTING_KEY, "listing_id"), position=drop_id)
+        first = keep_first_in_order(merged, STORED_KEY, "listing_id")
+        self.validated.replace(first, position=drop_id, arranged=True)
         scored = score_listings(self.validated.read(days), self._config)
         stamps = {"extraction_day": F.to_date(SNAPSHOT), "last_drop_id": F.lit(drop_id)}
         self.flags.replace(scored.withColumns(stamps), days, position=drop_id)

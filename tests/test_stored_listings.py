@@ -60,3 +60,11 @@ def test_a_batch_of_first_listings_is_shuffled_and_written_once(session, data_di
     # After the backfill, each batch writes to the quarantine and to the validated table.
     assert [shuffles(plan) for plan in plans[1:]] == [1, 1] * 3
     assert by_key(first).keys() == FIRST_IDS
+
+
+def test_touched_days_are_rewritten_with_one_shuffle(session, data_dir):
+    with written_plans("fare_list") as plans:
+        flags = maintenance.refresh_touched_snapshots(session, data_dir)
+    assert [shuffles(plan) for plan in plans] == [0, 1]
+    kinds = flags.groupBy("peer_count", "peer_median_price").count()
+    assert kinds.collect() == [(1, 700, KEYS // 2)]
