@@ -8,7 +8,7 @@ ranking.
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farefence.config import DEFAULTS, PricingConfig
@@ -45,7 +45,7 @@ def flag_every_operator(featured: DataFrame, config: PricingConfig = DEFAULTS) -
     everyone = featured.withColumn("is_own", F.lit(False))
     markets = Markets.of(everyone, config, fan_out=_PEERS_PER_LISTING)
     small, crowded = markets.crowded.split(markets.listings)
-    per_slot = _benchmark_by_pairing(Markets(small, config))
+    per_slot = _benchmark_by_pairing(Markets(small, config, tasks=markets.tasks))
     if markets.crowded:
         by_subtraction = _benchmark_by_subtraction(replace(markets, listings=crowded))
         per_slot = per_slot.unionByName(by_subtraction)
@@ -78,15 +78,20 @@ def _operator_slots(markets: Markets) -> DataFrame:
     config = markets.config
     windows = {"tight": config.departure_window_mins, "wide": config.departure_window_relaxed_mins}
 
-    def timetable(side: str, *by: str) -> DataFrame:
-        counts = {
+    def counts(side: str, *by: str) -> dict[str, Column]:
+        return {
             f"{side}_{name}": listings_within(F.col("weight"), minutes, "market", *by)
             for name, minutes in windows.items()
         }
-        return markets.offers(by).withColumns(counts).drop("weight")
 
+    slots = markets.offers(["operator_name"]).withColumns(counts("its", "operator_name"))
+    if markets.crowded:
+        # A timetable has one row per minute, however many operators share the market.
+        timetable = markets.offers([]).withColumns(counts("all")).drop("weight")
+        slots = slots.join(timetable, list(SLOT))
+    else:
+        slots = slots.withColumns(counts("all"))
     others = [F.col(f"all_{name}") - F.col(f"its_{name}") for name in windows]
-    slots = timetable("its", "operator_name").join(timetable("all"), list(SLOT))
     return (
         slots.withColumns(choose_window(*others, config))
         .where("peer_count > 0")

@@ -49,3 +49,12 @@ def test_weighted_medians_keep_no_hash_table_of_pairs(session):
     assert fixed_tasks(result)
     kinds = result.drop("listing_id").distinct()
     assert kinds.collect() == [(9, pytest.approx(400 / 3), 100, 3, 100)]
+
+
+def test_every_operator_is_paired_where_its_market_already_lies(session):
+    result = every_operator.flag_every_operator(small_markets(session, 16_000))
+    assert fixed_tasks(result) == {max(20, session.sparkContext.defaultParallelism)}
+    # The slots, the offers, the listings, the slots' results and the operators' totals.
+    assert shuffles(plan_of(result)) == 5
+    pairs = result.select("operator_name", "listings", "peer_pairs")
+    assert sorted(pairs.collect()) == [("Ownline", 4000, 12_000), ("Rival", 12_000, 12_000)]
