@@ -151,7 +151,7 @@ class DropFolder:
         file, config = ["drop_id"], self._config
         with scratch_scope(self._spark):
             records = self._records(batch, accepted)
-            validated = materialize(validate_listings(records, scope=file))
+            validated = materialize(validate_listings(records, scope=file, arranged=True))
             scored = materialize(urgency.score_listings(validated, config, file, ["file_name"]))
             order, large = urgency.priority_order(), find_hot_keys(scored, file)
             self.final.replace(rank_within(scored, file, order, "priority_rank", large))
@@ -179,7 +179,6 @@ class DropFolder:
             join_lookup(lines, parts, ["part"], spread_by=["line"])
             .selectExpr("drop_id", "file_name", "_file", "_block", "line", *cells)
             .withColumn("listing_id", F.col("listing_id").try_cast("bigint"))
-            .hint("rebalance")
         )
         if not records.where("listing_id IS NULL").isEmpty():
             records = number_in_file_order(records, "line")

@@ -68,3 +68,14 @@ def test_touched_days_are_rewritten_with_one_shuffle(session, data_dir):
     assert [shuffles(plan) for plan in plans] == [0, 1]
     kinds = flags.groupBy("peer_count", "peer_median_price").count()
     assert kinds.collect() == [(1, 700, KEYS // 2)]
+
+
+def test_a_watched_file_is_shuffled_once_before_it_is_priced(session, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    (inbox / "1__a.csv").write_text(csv_text(map(scraped, LISTINGS * 2)))
+    watcher = DropFolder(str(inbox), outputs.OutputFolder(session, str(tmp_path / "out")))
+    with written_plans("fare_list") as plans:
+        watcher.catch_up()
+    assert [shuffles(plan) for plan in plans] == [0, 1]
+    assert watcher.final.read().count() == KEYS // 2
