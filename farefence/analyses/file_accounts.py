@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from farefence.analyses import diagnostics, ingestion
 from farefence.config import PricingConfig
 from farefence.stages.features import with_row_features
+from farefence.stages.ingest import coerce_types, defect
 
 # Each count that ingestion yields, and the check behind it.
 _INGESTED = {
@@ -37,15 +38,28 @@ FIELDS = {"outcome": "string", **dict.fromkeys(_MEANINGS, "bigint")}
 def count_rows(
     raw: DataFrame, validated: DataFrame, scored: DataFrame, config: PricingConfig
 ) -> DataFrame:
-    """Per ``drop_id`` with rows, what became of them in the given stages."""
-    keys = ingestion.key_outcomes(raw, config, ["drop_id"])
-    ingested = keys.selectExpr("drop_id", *(f"{c} AS {name}" for name, c in _INGESTED.items()))
-    faulty = with_row_features(validated, config).selectExpr(
-        "drop_id", *(f"int({fault}) AS {name}" for name, fault in diagnostics.FAULTS.items())
+    """Per ``drop_id`` with rows, what became of them in the given stages.
+
+    The duplicates are the sound rows less the validated ones, so no listing key is shuffled again.
+    """
+    defects = coerce_types(raw).select("drop_id", defect().alias("defect"))
+    loaded = defects.selectExpr(
+        "drop_id",
+        "1 AS raw_rows",
+        "int(defect <=> 'bad_doj') AS bad_doj_rows",
+        "int(defect <=> 'missing_price') AS missing_price_rows",
+        "int(defect IS NULL) AS duplicate_rows",
+    )
+    kept = with_row_features(validated, config).selectExpr(
+        "drop_id",
+        "-1 AS duplicate_rows",
+        "1 AS kept_rows",
+        "int(is_own) AS own_rows",
+        *(f"int({fault}) AS {name}" for name, fault in diagnostics.FAULTS.items()),
     )
     judged = scored.selectExpr("drop_id", "int(final_flag <> 'NO_DATA') AS judged_rows")
     return (
-        ingested.unionByName(faulty, allowMissingColumns=True)
+        loaded.unionByName(kept, allowMissingColumns=True)
         .unionByName(judged, allowMissingColumns=True)
         .groupBy("drop_id")
         .agg(*(F.sum(name).alias(name) for name in _MEANINGS))

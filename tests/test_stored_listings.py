@@ -79,3 +79,13 @@ def test_a_watched_file_is_shuffled_once_before_it_is_priced(session, tmp_path):
         watcher.catch_up()
     assert [shuffles(plan) for plan in plans] == [0, 1]
     assert watcher.final.read().count() == KEYS // 2
+
+
+def test_a_file_is_accounted_for_without_shuffling_its_keys(spark, folder):
+    damage = [{}, {}, {"operator_name": "Rival"}, {"doj": None}, {PRICE: None}]
+    raw = frame(spark, "raw_listings", (scraped(ours(), **cells) for cells in damage))
+    validated = folder.write_table("validated", validate_listings(raw, scope=["drop_id"]))
+    scored = validated.where("listing_id = 1").selectExpr("drop_id", "'OK' AS final_flag")
+    counts = count_rows(raw, validated, scored, DEFAULTS)
+    assert shuffles(plan_of(counts)) == 1
+    assert counts.collect() == [(1, 5, 1, 1, 1, 2, 1, 0, 0, 1)]
