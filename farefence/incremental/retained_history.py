@@ -1,10 +1,12 @@
 """The retained history: one row per listing key, corrected by later ingestions."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farefence.operators.relational import keep_first
-from farefence.schema import LISTING_COLUMNS, LISTING_KEY, SNAPSHOT, listing_ddl
+from farefence.operators.ordering import keep_first_in_order, reduce_in_order
+from farefence.schema import LISTING_COLUMNS, LISTING_KEY, SNAPSHOT, STORED_KEY, listing_ddl
 from farefence.sources.outputs import OutputFolder
 from farefence.sources.partitioned import by_day
 
@@ -17,17 +19,24 @@ _MERGE_ACTION = """
 
 
 def _keyed(listings: DataFrame, side: str) -> DataFrame:
-    """Key and values as structs, whose null fields compare as equal."""
-    return listings.selectExpr(
-        f"struct({', '.join(LISTING_KEY)}) AS key", f"struct({', '.join(_VALUES)}) AS {side}"
-    )
+    """The key, and the values as a struct, whose null fields compare as equal."""
+    return listings.selectExpr(*LISTING_KEY, f"struct({', '.join(_VALUES)}) AS {side}")
+
+
+def _side_by_side(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    sides = (F.first(side, ignorenulls=True).alias(side) for side in ("old", "new"))
+    return rows.groupBy(*key).agg(*sides)
 
 
 def merge_listings(target: DataFrame, source: DataFrame) -> DataFrame:
-    """One row per listing key of either side, the source winning, with its ``merge_action``."""
-    sides = _keyed(target, "old").join(_keyed(source, "new"), "key", "full")
-    merged = sides.selectExpr("key", "coalesce(new, old) AS winner", _MERGE_ACTION)
-    return merged.select("key.*", "winner.*", "merge_action")
+    """One row per listing key of either side, the source winning, with its ``merge_action``.
+
+    Each side holds a key at most once. The rows come arranged by snapshot.
+    """
+    both = _keyed(target, "old").unionByName(_keyed(source, "new"), allowMissingColumns=True)
+    sides = reduce_in_order(both, STORED_KEY, _side_by_side)
+    merged = sides.selectExpr(*LISTING_KEY, "coalesce(new, old) AS winner", _MERGE_ACTION)
+    return merged.select(*LISTING_KEY, "winner.*", "merge_action")
 
 
 class RetainedHistory:
@@ -40,10 +49,10 @@ class RetainedHistory:
     def start_from(self, archive: DataFrame) -> None:
         """Fill a new history with the first row of each listing key; leave an existing one be."""
         if not self.table.folders:
-            first = keep_first(archive, LISTING_KEY, "listing_id")
-            self.table.replace(first.withColumn("merge_action", F.lit("retained")))
+            first = keep_first_in_order(archive, STORED_KEY, "listing_id")
+            self.table.replace(first.withColumn("merge_action", F.lit("retained")), arranged=True)
 
     def merge(self, validated: DataFrame) -> None:
         """Insert and correct listings from a stored table, rewriting only the days it has."""
         days = self.table.partitions_of(validated)
-        self.table.replace(merge_listings(self.table.read(days), validated))
+        self.table.replace(merge_listings(self.table.read(days), validated), arranged=True)

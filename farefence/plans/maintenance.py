@@ -49,7 +49,7 @@ def upsert_listing_history(
     check_columns(raw)
     history = RetainedHistory(OutputFolder.for_job(spark, "history", output_dir))
     history.start_from(tables.listing_history(spark, data_dir))
-    history.merge(materialize(validate_listings(raw, LISTING_COLUMNS)))
+    history.merge(materialize(validate_listings(raw, LISTING_COLUMNS, arranged=True)))
     return history.table.read()
 
 

@@ -89,3 +89,11 @@ def test_a_file_is_accounted_for_without_shuffling_its_keys(spark, folder):
     counts = count_rows(raw, validated, scored, DEFAULTS)
     assert shuffles(plan_of(counts)) == 1
     assert counts.collect() == [(1, 5, 1, 1, 1, 2, 1, 0, 0, 1)]
+
+
+def test_each_step_of_an_upsert_takes_one_shuffle(session, data_dir):
+    with written_plans("seat_prices") as plans:
+        merged = maintenance.upsert_listing_history(session, data_dir)
+    assert [shuffles(plan) for plan in plans] == [1, 1, 1]
+    actions = dict(merged.groupBy("merge_action").count().collect())
+    assert actions == {"unchanged": KEYS // 2, "inserted": KEYS // 2}
