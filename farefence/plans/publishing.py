@@ -126,7 +126,7 @@ def publish_peer_groups(
     markets = _markets(featured, config)
     if config.require_candidates:
         peers.require_candidates(markets)
-    pairs = folder.publish("peer_groups", peers.pair_with_peers(markets))
+    pairs = folder.publish("peer_groups", peers.pair_with_peers(markets), gzip_if_long=True)
     if not pairs.where("peer_group_size IS NULL OR confidence IS NULL").isEmpty():
         raise RuntimeError("Some stored peer pairs lack their group size or confidence")
     return pairs

@@ -97,3 +97,12 @@ def test_each_step_of_an_upsert_takes_one_shuffle(session, data_dir):
     assert [shuffles(plan) for plan in plans] == [1, 1, 1]
     actions = dict(merged.groupBy("merge_action").count().collect())
     assert actions == {"unchanged": KEYS // 2, "inserted": KEYS // 2}
+
+
+@pytest.mark.parametrize("fitting, ending", [(KEYS // 4, ".csv"), (KEYS // 4 - 1, ".gz")])
+def test_pairs_beyond_a_spreadsheet_are_compressed(folder, data_dir, monkeypatch, fitting, ending):
+    monkeypatch.setattr(outputs, "SPREADSHEET_ROWS", fitting)
+    pricing.build_peer_groups(folder.spark, data_dir, output_dir=folder.path)
+    parts = list(Path(folder.path_of("peer_groups.csv")).glob("part-*"))
+    assert {part.suffix for part in parts} == {ending}
+    assert folder.read_csv("peer_groups").count() == KEYS // 4
