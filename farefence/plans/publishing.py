@@ -60,7 +60,7 @@ def publish_validated(
     # A column with one value throughout is restored as a literal; one with gaps has to be carried.
     carried = [name for name in restore if name in partly_null]
     uniform = [name for name in restore if name in constant and name not in carried]
-    validated = ingest.validate_listings(raw.drop(*(set(constant) - set(carried))))
+    validated = ingest.validate_listings(raw.drop(*(set(constant) - set(carried))), arranged=True)
     if carried:
         validated = materialize(validated)
     stored = folder.write_table("validated", validated.drop(*carried))

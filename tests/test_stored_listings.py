@@ -106,3 +106,12 @@ def test_pairs_beyond_a_spreadsheet_are_compressed(folder, data_dir, monkeypatch
     parts = list(Path(folder.path_of("peer_groups.csv")).glob("part-*"))
     assert {part.suffix for part in parts} == {ending}
     assert folder.read_csv("peer_groups").count() == KEYS // 4
+
+
+def test_a_diagnosed_run_sorts_no_listings_before_it_shuffles_them(session, data_dir):
+    with written_plans("fare_list") as plans:
+        findings = pricing.diagnose_pricing_run(session, data_dir)
+    _, before_shuffle = plans[0].split("Exchange ")
+    assert "Sort" not in before_shuffle
+    counts = dict(findings.where("detail = ''").select("check_name", "row_count").collect())
+    assert counts["own_listings"] == counts["peer_pairs"] == KEYS // 2
