@@ -115,3 +115,12 @@ def test_a_diagnosed_run_sorts_no_listings_before_it_shuffles_them(session, data
     assert "Sort" not in before_shuffle
     counts = dict(findings.where("detail = ''").select("check_name", "row_count").collect())
     assert counts["own_listings"] == counts["peer_pairs"] == KEYS // 2
+
+
+def test_a_resumed_run_keeps_its_compressed_pairs(folder, data_dir, monkeypatch):
+    monkeypatch.setattr(outputs, "SPREADSHEET_ROWS", 10)
+    tables = pricing.resume_pricing_run(folder.spark, data_dir, output_dir=folder.path)
+    assert ("peer_groups", KEYS // 2, 1) in tables.collect()
+    parts = Path(folder.path_of("peer_groups.csv")).glob("part-*")
+    assert {part.suffix for part in parts} == {".gz"}
+    assert folder.read_csv("peer_groups").count() == KEYS // 2
