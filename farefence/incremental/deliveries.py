@@ -38,8 +38,9 @@ class DeliveredFiles:
         due = materialize(current.join(known, "drop_id", "left_anti"))
 
         rows = join_lookup(raw, due, ["drop_id"], spread_by=["listing_id"])
-        validated = validate_listings(rows, LISTING_COLUMNS, scope=["drop_id", "file_name"])
-        self.listings.replace(validated, self.listings.partitions_of(due))
+        delivery = ["drop_id", "file_name"]
+        validated = validate_listings(rows, LISTING_COLUMNS, scope=delivery, arranged=True)
+        self.listings.replace(validated, self.listings.partitions_of(due), arranged=True)
         self.notices.replace(announced)
 
     def read(self) -> DataFrame:

@@ -124,3 +124,12 @@ def test_a_resumed_run_keeps_its_compressed_pairs(folder, data_dir, monkeypatch)
     parts = Path(folder.path_of("peer_groups.csv")).glob("part-*")
     assert {part.suffix for part in parts} == {".gz"}
     assert folder.read_csv("peer_groups").count() == KEYS // 2
+
+
+def test_no_task_sorts_a_whole_delivery(session, data_dir, tmp_path):
+    with written_plans("seat_prices") as plans:
+        stored = maintenance.replace_resent_drops(session, data_dir, str(tmp_path))
+    assert shuffles(plans[0]) == 1 and "Sort" not in plans[0].split(" Exchange ")[1]
+    files = (tmp_path / "validated").rglob("*.parquet")
+    assert max(pq.read_metadata(file).num_rows for file in files) < 2 * TASK_ROWS
+    assert by_key(stored).keys() == FIRST_IDS
