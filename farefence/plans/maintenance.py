@@ -10,6 +10,7 @@ from farefence.incremental.published_flags import PublishedFlags
 from farefence.incremental.retained_history import RetainedHistory
 from farefence.operators.relational import keep_first
 from farefence.schema import LISTING_COLUMNS, LISTING_KEY, PRICE
+from farefence.session import small_splits
 from farefence.sources import tables
 from farefence.sources.outputs import OutputFolder
 from farefence.sources.workspace import materialize
@@ -49,7 +50,9 @@ def upsert_listing_history(
     check_columns(raw)
     history = RetainedHistory(OutputFolder.for_job(spark, "history", output_dir))
     history.start_from(tables.listing_history(spark, data_dir))
-    history.merge(materialize(validate_listings(raw, LISTING_COLUMNS, arranged=True)))
+    with small_splits(spark):
+        validated = materialize(validate_listings(raw, LISTING_COLUMNS, arranged=True))
+    history.merge(validated)
     return history.table.read()
 
 

@@ -12,6 +12,7 @@ from farefence.analyses import diagnostics, ingestion
 from farefence.config import PricingConfig
 from farefence.operators.profiling import NULL_WARNING_PERCENT
 from farefence.schema import FLAG_COLUMNS, NULLABLE_COLUMNS, STAGE_INPUTS
+from farefence.session import small_splits
 from farefence.sources.literals import literal_frame
 from farefence.sources.outputs import OutputFolder
 from farefence.sources.workspace import materialize
@@ -62,7 +63,8 @@ def publish_validated(
     uniform = [name for name in restore if name in constant and name not in carried]
     validated = ingest.validate_listings(raw.drop(*(set(constant) - set(carried))), arranged=True)
     if carried:
-        validated = materialize(validated)
+        with small_splits(raw.sparkSession):
+            validated = materialize(validated)
     stored = folder.write_table("validated", validated.drop(*carried))
     _log_kept_rows(stored, rows, config, journal)
     journal.write(folder)
@@ -136,12 +138,13 @@ def publish_peer_summary(
     featured: DataFrame, folder: OutputFolder, config: PricingConfig
 ) -> DataFrame:
     """Write the benchmark of every own listing."""
-    return folder.publish("peer_summary", peers.benchmark_listings(_markets(featured, config)))
+    summary = peers.benchmark_listings(_markets(featured, config))
+    return folder.publish("peer_summary", summary, gzip_if_long=True)
 
 
 def publish_flags(summary: DataFrame, folder: OutputFolder, config: PricingConfig) -> DataFrame:
     """Write the benchmarks with their fences and flags."""
-    return folder.publish("flags", with_flags(summary, config))
+    return folder.publish("flags", with_flags(summary, config), gzip_if_long=True)
 
 
 def publish_final_output(
@@ -149,7 +152,7 @@ def publish_final_output(
 ) -> DataFrame:
     """Write the final table in rank order."""
     final = urgency.rank_by_priority(urgency.with_urgency(flags, config))
-    return folder.publish_in_order("final_output", final)
+    return folder.publish_in_order("final_output", final, gzip_if_long=True)
 
 
 def publish_executive_summary(scored: DataFrame, folder: OutputFolder) -> DataFrame:

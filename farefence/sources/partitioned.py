@@ -7,12 +7,13 @@ journal points to it. Replaced files stay where they are, so running readers are
 
 import uuid
 from collections.abc import Collection
+from contextlib import nullcontext
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from farefence.session import prepare
+from farefence.session import prepare, small_splits
 from farefence.sources.filesystem import FileSystem, Journal
 
 ROUTE_BUCKETS = 2
@@ -123,7 +124,8 @@ class PartitionedTable:
         labelled = rows.to(self._schema).select("*", self._partition)
         # Rebalancing splits a large partition over many files and gives a small one a single file.
         balanced = labelled if arranged else labelled.hint("rebalance", *self._balance_by)
-        balanced.write.partitionBy(_PARTITION).parquet(f"{self._path}/{change}")
+        with small_splits(rows.sparkSession) if arranged else nullcontext():
+            balanced.write.partitionBy(_PARTITION).parquet(f"{self._path}/{change}")
         names = self._files.names_in(f"{self._path}/{change}")
         return {name.removeprefix(f"{_PARTITION}="): f"{change}/{name}" for name in names}
 
