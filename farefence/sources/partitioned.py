@@ -124,8 +124,10 @@ class PartitionedTable:
         labelled = rows.to(self._schema).select("*", self._partition)
         # Rebalancing splits a large partition over many files and gives a small one a single file.
         balanced = labelled if arranged else labelled.hint("rebalance", *self._balance_by)
+        # Spark's own sort would be left out if another thread were in ``unsorted_writes`` just now.
+        grouped = balanced.sortWithinPartitions(_PARTITION)
         with small_splits(rows.sparkSession) if arranged else nullcontext():
-            balanced.write.partitionBy(_PARTITION).parquet(f"{self._path}/{change}")
+            grouped.write.partitionBy(_PARTITION).parquet(f"{self._path}/{change}")
         names = self._files.names_in(f"{self._path}/{change}")
         return {name.removeprefix(f"{_PARTITION}="): f"{change}/{name}" for name in names}
 

@@ -11,6 +11,7 @@ from farefence.config import DEFAULTS
 from farefence.operators import ordering
 from farefence.plans import maintenance, pricing
 from farefence.schema import PRICE
+from farefence.session import unsorted_writes
 from farefence.sources import outputs
 from farefence.stages.ingest import validate_listings
 from farefence.streaming.drop_folder import DropFolder
@@ -133,3 +134,12 @@ def test_no_task_sorts_a_whole_delivery(session, data_dir, tmp_path):
     files = (tmp_path / "validated").rglob("*.parquet")
     assert max(pq.read_metadata(file).num_rows for file in files) < 2 * TASK_ROWS
     assert by_key(stored).keys() == FIRST_IDS
+
+
+@pytest.mark.parametrize("arranged", [False, True])
+def test_a_table_sorts_its_partitions_while_another_job_writes_unsorted(folder, arranged):
+    table = folder.partitioned("numbers", "id bigint", F.col("id") % 3)
+    with unsorted_writes(folder.spark), written_plans("id") as plans:
+        table.append(folder.spark.range(30), arranged=arranged)
+    assert "Sort [partition#" in plans[0]
+    assert by_key(table.read(), "id").keys() == set(range(30))
