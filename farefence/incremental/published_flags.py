refresh_touched_snapshots: redo only what late rows change

Symptom: A file with a few late rows for earlier days cost as much as all those days, which were shuffled, rewritten and priced again in full.
Evidence: For 1.6 million input rows, 6.6 million went through the duplicate shuffle (442 MB) and 6.5 million through pricing (220 MB).
Fix: Late rows are appended to their day unless one may displace a stored row, and of a day already priced in the run only their markets are priced again; the day is still published whole.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2932 -> 2444 s, shuffle 6.92 -> 2.99 GB, spill 0.00 -> 0.00 GB, read 3.62 -> 3.26 GB, longest task 37 -> 36 s, peak JVM execution memory of a task 224 -> 224 MB; at 6 GB of input CPU 12900 -> 8991 s, shuffle 41.37 -> 20.58 GB, spill 0.00 -> 0.00 GB, read 21.31 -> 18.71 GB, longest task 63 -> 59 s, peak JVM execution memory of a task 369 -> 319 MB; with hot keys, at 1 GB of input CPU 2953 -> 3060 s, shuffle 7.18 -> 2.97 GB, spill 0.00 -> 0.00 GB, read 3.86 -> 3.39 GB, longest task 36 -> 54 s, peak JVM execution memory of a task 224 -> 224 MB.

@@ -1,21 +1,29 @@
 """Keep the published flags current as daily files arrive.
 
 Peers never cross snapshots, so an extraction day can be priced on its own. A late row changes the
-peers of listings that were published earlier, and so its whole day is priced again.
+peers of listings that were published earlier, and so its whole day is published again.
+
+A large file brings a few late rows for many earlier days. So that it does not cost as much as all
+those days, late rows are added to the stored ones, and of a day that was priced earlier in the same
+run only the markets with a late row are priced again.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farefence.config import DEFAULTS, PricingConfig
 from farefence.operators.ordering import keep_first_in_order
 from farefence.operators.relational import select_existing
-from farefence.schema import SNAPSHOT, STAGE_INPUTS, STORED_KEY, listing_ddl
+from farefence.operators.skew import broadcast_if_small
+from farefence.schema import MARKET_KEY, SNAPSHOT, STAGE_INPUTS, STORED_KEY, listing_ddl
 from farefence.session import unsorted_writes
 from farefence.sources.filesystem import FileSystem
 from farefence.sources.outputs import OutputFolder
-from farefence.sources.partitioned import by_day
-from farefence.sources.workspace import scratch_path, scratch_scope
+from farefence.sources.partitioned import PartitionedTable, by_day
+from farefence.sources.workspace import materialize, scratch_path, scratch_scope
+from farefence.stages.features import with_row_features
 from farefence.stages.ingest import check_columns, coerce_types, usable
 from farefence.stages.urgency import score_listings
 
@@ -24,6 +32,14 @@ _PUBLISHED = (
     " peer_count bigint, peer_median_price double, final_flag string, urgency_label string,"
     " revenue_impact_est double"
 )
+_PRICED = f"{_PUBLISHED}, market bigint"
+# A day that lies in this many folders is rewritten, so that late rows leave no trail of tiny files.
+MAX_DAY_FOLDERS = 8
+
+
+def _hash_of(key: Sequence[str]) -> Column:
+    """A short stand-in for a key that may hold nulls. A collision only causes needless work."""
+    return F.xxhash64(*key)
 
 
 class PublishedFlags:
@@ -51,15 +67,76 @@ class PublishedFlags:
                 typed.dropna(subset="drop_id").write.parquet(staged, partitionBy="drop_id")
             names = FileSystem(spark, staged).names_in(staged)
             reader = spark.read.schema(typed.drop("drop_id").schema)
+            priced = PartitionedTable(spark, scratch_path(spark), _PRICED, by_day("extraction_day"))
             for drop_id in sorted(int(name.removeprefix("drop_id=")) for name in names):
                 with scratch_scope(spark):
-                    self._apply_drop(reader.parquet(f"{staged}/drop_id={drop_id}"), drop_id)
+                    self._apply_drop(reader.parquet(f"{staged}/drop_id={drop_id}"), drop_id, priced)
 
-    def _apply_drop(self, arrived: DataFrame, drop_id: int) -> None:
+    def _apply_drop(self, arrived: DataFrame, drop_id: int, priced: PartitionedTable) -> None:
+        """``priced`` holds what this run has published so far, with the market of each row."""
         days = self.validated.partitions_of(arrived)
-        merged = self.validated.read(days).unionByName(arrived)
-        first = keep_first_in_order(merged, STORED_KEY, "listing_id")
-        self.validated.replace(first, position=drop_id, arranged=True)
-        scored = score_listings(self.validated.read(days), self._config)
-        stamps = {"extraction_day": F.to_date(SNAPSHOT), "last_drop_id": F.lit(drop_id)}
-        self.flags.replace(scored.withColumns(stamps), days, position=drop_id)
+        stored = self.validated.folders
+        open_days = [day for day in days if 0 < len(stored.get(day, ())) < MAX_DAY_FOLDERS]
+        late = self._late_keys(arrived, open_days) if open_days else None
+        extended = self._retain(arrived, drop_id, days, open_days, late)
+        self._price(priced, drop_id, days, [day for day in extended if day in priced.folders], late)
+        self.flags.replace(priced.read(days), days, position=drop_id, arranged=True)
+
+    def _late_keys(self, arrived: DataFrame, days: list[str]) -> DataFrame:
+        """The listing keys and markets that arrive for ``days``, each with its lowest id."""
+        late = with_row_features(arrived.where(by_day(SNAPSHOT).isin(days)), self._config)
+        keys = late.groupBy(_hash_of(STORED_KEY).alias("key"), _hash_of(MARKET_KEY).alias("market"))
+        return broadcast_if_small(materialize(keys.agg(F.min("listing_id").alias("late_id"))))
+
+    def _retain(
+        self,
+        arrived: DataFrame,
+        drop_id: int,
+        days: list[str],
+        open_days: list[str],
+        late: DataFrame | None,
+    ) -> list[str]:
+        """Store the first row of each key, and return the days that kept all their stored rows.
+
+        Those are the ``open_days`` in which no late row can take the place of a stored one.
+        """
+        merged, extended = arrived.withColumn("_stays", F.lit(False)), []
+        if open_days:
+            keys = self.validated.read(open_days).select("listing_id", *STORED_KEY)
+            repeated = materialize(keys.join(late, _hash_of(STORED_KEY) == F.col("key")))
+            contested = self.validated.partitions_of(repeated.where("late_id <= listing_id"))
+            extended = [day for day in open_days if day not in contested]
+            # These stored rows win against their late copies, and need not be written again.
+            winners = repeated.where(by_day(SNAPSHOT).isin(extended))
+            winners = winners.selectExpr(*keys.columns, "true AS _stays")
+            merged = merged.unionByName(winners, allowMissingColumns=True)
+        rewritten = self.validated.read([day for day in days if day not in extended])
+        merged = rewritten.withColumn("_stays", F.lit(False)).unionByName(merged)
+        first = keep_first_in_order(merged, STORED_KEY, "listing_id").where("NOT _stays")
+        if extended:
+            self.validated.append_or_replace(first, extended, position=drop_id, arranged=True)
+        else:
+            self.validated.replace(first, position=drop_id, arranged=True)
+        return extended
+
+    def _price(
+        self,
+        priced: PartitionedTable,
+        drop_id: int,
+        days: list[str],
+        in_part: list[str],
+        late: DataFrame | None,
+    ) -> None:
+        """Bring ``days`` up to date. Of those ``in_part``, only the late markets have changed."""
+        listings = self.validated.read([day for day in days if day not in in_part])
+        unchanged = priced.read(in_part)
+        if in_part:
+            markets = late.select("market").distinct()
+            featured = with_row_features(self.validated.read(in_part), self._config)
+            changed = featured.join(markets, _hash_of(MARKET_KEY) == F.col("market"), "left_semi")
+            listings = listings.unionByName(materialize(changed.select(listings.columns)))
+            unchanged = unchanged.join(markets, "market", "left_anti")
+        place = {"extraction_day": F.to_date(SNAPSHOT), "market": _hash_of(MARKET_KEY)}
+        scored = score_listings(listings, self._config).withColumns(place)
+        current = scored.unionByName(unchanged, allowMissingColumns=True)
+        priced.replace(current.withColumn("last_drop_id", F.lit(drop_id)), days)

@@ -119,6 +119,20 @@ class PartitionedTable:
             others = {label: self.folders[label] for label in self.folders.keys() - set(partitions)}
             self._commit({**others, **written}, position)
 
+    def append_or_replace(
+        self,
+        rows: DataFrame,
+        append_to: Collection[str],
+        position: int | None = None,
+        arranged: bool = False,
+    ) -> None:
+        """Add rows to the partitions in ``append_to``, and replace the others they fall into."""
+        if not self.has_applied(position):
+            kept = {label: self.folders.get(label, ()) for label in append_to}
+            added = self._write(rows, arranged).items()
+            written = {label: [*kept.get(label, ()), name] for label, name in added}
+            self._commit({**self.folders, **written}, position)
+
     def _write(self, rows: DataFrame, arranged: bool) -> dict[str, str]:
         change = f"data/{uuid.uuid4().hex}"
         labelled = rows.to(self._schema).select("*", self._partition)
