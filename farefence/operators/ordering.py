@@ -81,16 +81,20 @@ def _with_slice(table: DataFrame, order: Order, chosen: Sequence[str]) -> DataFr
 
 
 def reduce_in_order(
-    rows: DataFrame, keys: Sequence[str], reduce: Callable[[DataFrame, Sequence[str]], DataFrame]
+    rows: DataFrame,
+    keys: Sequence[str],
+    reduce: Callable[[DataFrame, Sequence[str]], DataFrame],
+    size: int | None = None,
 ) -> DataFrame:
     """Group wide rows so that each task ends up with a short run of neighbouring keys.
 
     ``reduce`` turns the rows it is given into one per value of the columns it is given. They are
     shuffled once, no task sorts a whole input split, and the result can be stored as it lies. Only
     if one key fills a slice, or the slices are too many to list, are rows reduced first and
-    arranged afterwards. ``rows`` is counted and its keys are sampled beforehand.
+    arranged afterwards. The keys are sampled beforehand, and ``rows`` is counted unless its
+    ``size`` is given.
     """
-    size = rows.count()
+    size = rows.count() if size is None else size
     slices = tasks_for(rows.sparkSession, size)
     if slices == 1:
         return reduce(rows, keys)
@@ -101,9 +105,11 @@ def reduce_in_order(
     return reduce(sliced, [*keys, _SLICE]).drop(_SLICE)
 
 
-def keep_first_in_order(rows: DataFrame, keys: Sequence[str], order: str | Column) -> DataFrame:
+def keep_first_in_order(
+    rows: DataFrame, keys: Sequence[str], order: str | Column, size: int | None = None
+) -> DataFrame:
     """The rows of ``keep_first``, arranged as by ``reduce_in_order``."""
-    return reduce_in_order(rows, keys, lambda part, by: keep_first(part, by, order))
+    return reduce_in_order(rows, keys, lambda part, by: keep_first(part, by, order), size)
 
 
 def number_rows(table: DataFrame, order: Order, name: str, start: int = 1) -> DataFrame:

@@ -76,6 +76,7 @@ def validate_listings(
     *,
     seen: DataFrame | None = None,
     arranged: bool = False,
+    size: int | None = None,
 ) -> DataFrame:
     """The first usable row of every listing key, typed.
 
@@ -83,7 +84,8 @@ def validate_listings(
     the shuffle; by default all are carried. With ``scope``, say ``["drop_id"]``, only rows that
     agree in those columns are duplicates of each other. Keys that the typed listings in ``seen``
     already have are left out. ``arranged`` is for rows that will be stored: it costs a look at the
-    keys, and gives tasks of bounded size that each hold a run of ``scope`` and snapshots.
+    keys, and gives tasks of bounded size that each hold a run of ``scope`` and snapshots. The
+    ``size`` of ``raw``, if known, saves counting it for that.
     """
     if columns is not None:
         raw = select_existing(raw, ["listing_id", *scope, *LISTING_KEY, PRICE, *columns])
@@ -91,7 +93,7 @@ def validate_listings(
     turn = F.when(defect().isNull(), F.col("listing_id"))
     # Cells are typed first, because numbers and flags take less room in a shuffle than their text.
     typed, key = coerce_types(raw), [*scope, *STORED_KEY]
-    keep = keep_first_in_order if arranged else keep_first
+    keep = functools.partial(keep_first_in_order, size=size) if arranged else keep_first
     if seen is None:
         return keep(typed, key, turn)
     # A key that was seen has no turn either, but in a struct a null comes before every number.

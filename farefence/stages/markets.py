@@ -82,8 +82,12 @@ class Markets:
         key: Sequence[str] = MARKET_KEY,
         minute: str = "departure_mins",
         fan_out: int = SLOTS_PER_COMPETITOR,
+        size: int | None = None,
     ) -> Self:
-        """Group listings by ``key``, and measure the gaps between them along ``minute``."""
+        """Group listings by ``key``, and measure the gaps between them along ``minute``.
+
+        The listings are counted unless their ``size`` is given.
+        """
         listings = with_stand_ins(featured).withColumns(
             {
                 "market": F.struct(*key),
@@ -92,7 +96,8 @@ class Markets:
             }
         )
         many_own, many_competitors = find_hot_sides(listings, ["market"], F.col("is_own"), fan_out)
-        tasks = tasks_for(listings.sparkSession, listings.count() * fan_out // SLOTS_PER_COMPETITOR)
+        size = listings.count() if size is None else size
+        tasks = tasks_for(listings.sparkSession, size * fan_out // SLOTS_PER_COMPETITOR)
         return cls(listings, config, many_own, many_competitors, tasks=tasks)
 
     @property

@@ -119,13 +119,16 @@ def score_listings(
     config: PricingConfig = DEFAULTS,
     scope: Sequence[str] = (),
     carry: Sequence[str] = (),
+    size: int | None = None,
 ) -> DataFrame:
     """Take a stored table of validated listings through features, peers, flags and urgency.
 
     With ``scope``, say ``["drop_id"]``, peers must also agree in those columns, which prices many
-    independent inputs in one plan. ``carry`` names further listing columns to pass on.
+    independent inputs in one plan. ``carry`` names further listing columns to pass on. The table's
+    ``size``, if known, saves counting it.
     """
-    markets = Markets.of(with_row_features(validated, config), config, [*scope, *MARKET_KEY])
+    featured = with_row_features(validated, config)
+    markets = Markets.of(featured, config, [*scope, *MARKET_KEY], size=size)
     return score_markets(markets, [*scope, *carry])
 
 

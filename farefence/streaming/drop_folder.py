@@ -15,7 +15,7 @@ from functools import partial
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from farefence.analyses import file_accounts
@@ -23,6 +23,7 @@ from farefence.config import DEFAULTS, PricingConfig
 from farefence.operators.ordering import rank_within
 from farefence.operators.skew import find_hot_keys, join_lookup
 from farefence.schema import LISTING_TITLES, STAGE_INPUTS
+from farefence.session import unsorted_writes
 from farefence.sources.files import number_in_file_order, read_header, with_place_in_file
 from farefence.sources.filesystem import FileSystem
 from farefence.sources.literals import literal_frame
@@ -150,16 +151,20 @@ class DropFolder:
             return
         file, config = ["drop_id"], self._config
         with scratch_scope(self._spark):
-            records = self._records(batch, accepted)
-            validated = materialize(validate_listings(records, scope=file, arranged=True))
-            scored = materialize(urgency.score_listings(validated, config, file, ["file_name"]))
+            records, loaded = self._records(batch, accepted)
+            validated, kept = self._validated(records, loaded)
+            scored = urgency.score_listings(validated, config, file, ["file_name"], size=kept)
+            scored = materialize(scored)
             order, large = urgency.priority_order(), find_hot_keys(scored, file)
             self.final.replace(rank_within(scored, file, order, "priority_rank", large))
             counts = materialize(file_accounts.count_rows(records, validated, scored, config))
             self._finish(self._describe(accepted).join(counts, "drop_id"), scored)
 
-    def _records(self, batch: DataFrame, deliveries: list[_Delivery]) -> DataFrame:
-        """The cells that pricing reads. Where a record brings no id, its line stands in."""
+    def _records(self, batch: DataFrame, deliveries: list[_Delivery]) -> tuple[DataFrame, int]:
+        """The cells that pricing reads, and the number of records.
+
+        Where a record brings no id, its line stands in.
+        """
         layouts = [
             (part, *delivery[:2], [_position(title, header) for title in _READ_TITLES.values()])
             for delivery in deliveries
@@ -175,15 +180,30 @@ class DropFolder:
             }
         )
         cells = (f"get(fields, positions[{n}]) AS {name}" for n, name in enumerate(_READ_TITLES))
+        written = Observation()
         records = materialize(
             join_lookup(lines, parts, ["part"], spread_by=["line"])
             .selectExpr("drop_id", "file_name", "_file", "_block", "line", *cells)
             .withColumn("listing_id", F.col("listing_id").try_cast("bigint"))
+            .observe(written, F.count("*").alias("rows"), F.count("listing_id").alias("ids"))
         )
-        if not records.where("listing_id IS NULL").isEmpty():
+        counts = written.get
+        if counts["ids"] < counts["rows"]:
             records = number_in_file_order(records, "line")
             records = records.withColumn("listing_id", F.coalesce("listing_id", "line"))
-        return records.drop("_file", "_block", "line")
+        return records.drop("_file", "_block", "line"), counts["rows"]
+
+    def _validated(self, records: DataFrame, size: int) -> tuple[DataFrame, int]:
+        """The stored listings of each file, and their number.
+
+        Ours get files of their own, so that the pass that needs only them can skip the others.
+        """
+        written, ours = Observation(), F.col("operator_name") == self._config.our_operator
+        first = validate_listings(records, scope=["drop_id"], arranged=True, size=size)
+        first = first.withColumn("ours", ours).observe(written, F.count("*").alias("rows"))
+        with unsorted_writes(first.sparkSession):
+            validated = materialize(first, partition_by="ours")
+        return validated.drop("ours"), written.get["rows"]
 
     def _finish(self, files: DataFrame, scored: DataFrame) -> None:
         """Report on some files. The notice comes last, and all before it may safely be redone."""
