@@ -1,10 +1,13 @@
 """Account for every row of a delivered file, and tell a priced file from one that gave nothing."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farefence.analyses import diagnostics, ingestion
 from farefence.config import PricingConfig
+from farefence.schema import LISTING_COLUMNS
 from farefence.stages.features import with_row_features
 from farefence.stages.ingest import coerce_types, defect
 
@@ -36,13 +39,18 @@ FIELDS = {"outcome": "string", **dict.fromkeys(_MEANINGS, "bigint")}
 
 
 def count_rows(
-    raw: DataFrame, validated: DataFrame, scored: DataFrame, config: PricingConfig
+    raw: DataFrame,
+    validated: DataFrame,
+    scored: DataFrame,
+    config: PricingConfig,
+    untyped: Sequence[str] = LISTING_COLUMNS,
 ) -> DataFrame:
     """Per ``drop_id`` with rows, what became of them in the given stages.
 
     The duplicates are the sound rows less the validated ones, so no listing key is shuffled again.
+    ``untyped`` names the columns of ``raw`` that still need ``coerce_types``.
     """
-    defects = coerce_types(raw).select("drop_id", defect().alias("defect"))
+    defects = coerce_types(raw, untyped).select("drop_id", defect().alias("defect"))
     loaded = defects.selectExpr(
         "drop_id",
         "1 AS raw_rows",

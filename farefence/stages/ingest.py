@@ -15,6 +15,8 @@ from farefence.sources.workspace import materialize
 
 LINEAGE_COLUMNS = ("listing_id", "drop_id")
 REJECTION_REASONS = ("bad_doj", "missing_price", "duplicate")
+# The cells that decide whether a row has a ``defect``.
+DEFECT_COLUMNS = ("doj", PRICE)
 
 _PARSERS = {
     "string": cells.parse_text,
@@ -77,6 +79,7 @@ def validate_listings(
     seen: DataFrame | None = None,
     arranged: bool = False,
     size: int | None = None,
+    untyped: Sequence[str] = LISTING_COLUMNS,
 ) -> DataFrame:
     """The first usable row of every listing key, typed.
 
@@ -85,14 +88,15 @@ def validate_listings(
     agree in those columns are duplicates of each other. Keys that the typed listings in ``seen``
     already have are left out. ``arranged`` is for rows that will be stored: it costs a look at the
     keys, and gives tasks of bounded size that each hold a run of ``scope`` and snapshots. The
-    ``size`` of ``raw``, if known, saves counting it for that.
+    ``size`` of ``raw``, if known, saves counting it for that. ``untyped`` names the columns that
+    still need ``coerce_types``.
     """
     if columns is not None:
         raw = select_existing(raw, ["listing_id", *scope, *LISTING_KEY, PRICE, *columns])
     # Defective rows lose their turn instead of being filtered, which would parse each date twice.
     turn = F.when(defect().isNull(), F.col("listing_id"))
     # Cells are typed first, because numbers and flags take less room in a shuffle than their text.
-    typed, key = coerce_types(raw), [*scope, *STORED_KEY]
+    typed, key = coerce_types(raw, untyped), [*scope, *STORED_KEY]
     keep = functools.partial(keep_first_in_order, size=size) if arranged else keep_first
     if seen is None:
         return keep(typed, key, turn)

@@ -30,12 +30,14 @@ from farefence.sources.literals import literal_frame
 from farefence.sources.outputs import CSV_DIALECT, OutputFolder
 from farefence.sources.workspace import materialize, scratch_scope
 from farefence.stages import urgency
-from farefence.stages.ingest import validate_listings
+from farefence.stages.ingest import DEFECT_COLUMNS, coerce_types, validate_listings
 from farefence.streaming.base import ANY_FILE_AGE
 
 _DELIVERY = r"(-?\d+)__(.*)"
 _IN_PROGRESS = "_archive/in_progress"
 _READ_TITLES = {"listing_id": "listing_id", **{name: LISTING_TITLES[name] for name in STAGE_INPUTS}}
+# Both validation and the row counts need the ``DEFECT_COLUMNS``, so records hold those typed.
+_UNTYPED = [name for name in STAGE_INPUTS if name not in DEFECT_COLUMNS]
 _FILE = "drop_id bigint, file_name string"
 _MISSING = "missing_columns array<string>"
 
@@ -157,7 +159,7 @@ class DropFolder:
             scored = materialize(scored)
             order, large = urgency.priority_order(), find_hot_keys(scored, file)
             self.final.replace(rank_within(scored, file, order, "priority_rank", large))
-            counts = materialize(file_accounts.count_rows(records, validated, scored, config))
+            counts = file_accounts.count_rows(records, validated, scored, config, _UNTYPED)
             self._finish(self._describe(accepted).join(counts, "drop_id"), scored)
 
     def _records(self, batch: DataFrame, deliveries: list[_Delivery]) -> tuple[DataFrame, int]:
@@ -185,6 +187,7 @@ class DropFolder:
             join_lookup(lines, parts, ["part"], spread_by=["line"])
             .selectExpr("drop_id", "file_name", "_file", "_block", "line", *cells)
             .withColumn("listing_id", F.col("listing_id").try_cast("bigint"))
+            .transform(coerce_types, DEFECT_COLUMNS)
             .observe(written, F.count("*").alias("rows"), F.count("listing_id").alias("ids"))
         )
         counts = written.get
@@ -199,7 +202,9 @@ class DropFolder:
         Ours get files of their own, so that the pass that needs only them can skip the others.
         """
         written, ours = Observation(), F.col("operator_name") == self._config.our_operator
-        first = validate_listings(records, scope=["drop_id"], arranged=True, size=size)
+        first = validate_listings(
+            records, scope=["drop_id"], arranged=True, size=size, untyped=_UNTYPED
+        )
         first = first.withColumn("ours", ours).observe(written, F.count("*").alias("rows"))
         with unsorted_writes(first.sparkSession):
             validated = materialize(first, partition_by="ours")

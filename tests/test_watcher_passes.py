@@ -9,6 +9,7 @@ from farefence.sources.outputs import OutputFolder
 from farefence.stages import urgency
 from farefence.streaming.drop_folder import DropFolder
 from tests.builders import csv_text, ours, rivals, scraped
+from tests.recording import written_plans
 
 
 def watch(session, tmp_path: Path, rows: list[dict]) -> DropFolder:
@@ -40,6 +41,19 @@ def test_listings_are_counted_as_they_are_stored_and_ours_lie_apart(spark, tmp_p
     assert final.collect() == [(1, 2, "OVERPRICED")]
 
 
+def test_accounts_parse_no_date_again_and_are_stored_in_one_step(spark, tmp_path):
+    # These broken and padded cells are made up for the test.
+    damage = [{}, {}, {"doj": " 20-03-2025\t"}, {"doj": None}, {"doj": "soon"}]
+    damage += [{"weighted_average_price": text} for text in (None, "inf")]
+    with written_plans("raw_rows") as plans:
+        watcher = watch(spark, tmp_path, [scraped(ours(), **cells) for cells in damage])
+    accounts = watcher.accounts.read().collect()
+    assert accounts == [(1, "a.csv", "no_peers", 7, 2, 2, 2, 1, 1, 0, 0, 0)]
+    assert "Union" in plans[0] and "regexp_replace" not in plans[0]
+    # One scratch table, and the published accounts.
+    assert len(plans) == 2
+
+
 @pytest.mark.parametrize("rows, outcome", [(0, "empty"), (2, "all_rejected")])
 def test_a_batch_without_a_usable_row_is_accounted_for(spark, tmp_path, rows, outcome):
     watcher = watch(spark, tmp_path, [scraped(ours(), doj=None)] * rows)
